@@ -21,6 +21,10 @@ from pyspark.sql.types import (
 )
 
 
+#: Marks a column whose default is the date the row is entered.
+TODAY = "today"
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """A reference from ``column`` to ``parent.parent_column``.
@@ -51,7 +55,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     limits: dict[str, int] = field(default_factory=dict)
-    defaults: tuple[str, ...] = ()
+    defaults: dict[str, object] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     copies_key: bool = False
 
@@ -130,7 +134,7 @@ READERS = TableSpec(
     required=("full_name",),
     unique=("email",),
     limits={"full_name": 100, "email": 100, "phone": 20},
-    defaults=("registration_date",),
+    defaults={"registration_date": TODAY},
 )
 
 BORROWINGS = TableSpec(
@@ -144,7 +148,7 @@ BORROWINGS = TableSpec(
         ("returned", BooleanType()),
     ),
     key="borrowing_id",
-    defaults=("borrow_date", "returned"),
+    defaults={"borrow_date": TODAY, "returned": False},
     foreign_keys=(
         ForeignKey("book_id", "books", "book_id", "cascade"),
         ForeignKey("reader_id", "readers", "reader_id", "cascade"),
