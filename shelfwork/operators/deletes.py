@@ -85,13 +85,18 @@ def purge(
         ]
     )
 
-    new = lib.with_tables(
-        authors=lib.authors.join(F.broadcast(gone_authors), "author_id", "left_anti"),
-        genres=lib.genres.join(F.broadcast(gone_genres), "genre_id", "left_anti"),
-        books=new_books,
-        readers=lib.readers.join(F.broadcast(gone_readers), "reader_id", "left_anti"),
-        borrowings=loans.join(gone_loans, "borrowing_id", "left_anti"),
-    )
+    changed = {}
+    if a_ids:
+        changed["authors"] = lib.authors.join(F.broadcast(gone_authors), "author_id", "left_anti")
+    if g_ids:
+        changed["genres"] = lib.genres.join(F.broadcast(gone_genres), "genre_id", "left_anti")
+    if a_ids or b_ids or g_ids:
+        changed["books"] = new_books
+    if r_ids:
+        changed["readers"] = lib.readers.join(F.broadcast(gone_readers), "reader_id", "left_anti")
+    if a_ids or b_ids or r_ids:
+        changed["borrowings"] = loans.join(gone_loans, "borrowing_id", "left_anti")
+    new = lib.with_tables(**changed)
     changes = union_all(
         [
             _changes(gone_authors, "authors", "author_id", "deleted"),
@@ -123,3 +128,36 @@ def delete_books(lib: Library, book_ids: Iterable[int]) -> tuple[Library, DataFr
 def delete_readers(lib: Library, reader_ids: Iterable[int]) -> tuple[Library, DataFrame]:
     """Remove readers with all their loans, which frees any book they held."""
     return purge(lib, reader_ids=reader_ids)
+
+
+DELETE_LOANS_SQL = """
+SELECT DISTINCT 'borrowings' AS "table", borrowing_id AS row_id, 'deleted' AS action
+FROM borrowings WHERE book_id IN (1, 2, 3)
+"""
+
+
+def _purge_sql(authors: str, genres: str, books: str, readers: str) -> str:
+    """Reference SQL of :func:`purge` for literal id lists (``NULL`` for none)."""
+    return f"""
+WITH ga AS (SELECT DISTINCT author_id FROM authors WHERE author_id IN ({authors})),
+     gg AS (SELECT DISTINCT genre_id FROM genres WHERE genre_id IN ({genres})),
+     gr AS (SELECT DISTINCT reader_id FROM readers WHERE reader_id IN ({readers})),
+     gb AS (SELECT DISTINCT book_id FROM books WHERE book_id IN ({books}) OR author_id IN (SELECT author_id FROM ga)),
+     gl AS (SELECT DISTINCT borrowing_id FROM borrowings
+            WHERE book_id IN (SELECT book_id FROM gb) OR reader_id IN (SELECT reader_id FROM gr)),
+     sn AS (SELECT DISTINCT book_id FROM books
+            WHERE genre_id IN (SELECT genre_id FROM gg) AND book_id NOT IN (SELECT book_id FROM gb))
+SELECT 'authors' AS "table", author_id AS row_id, 'deleted' AS action FROM ga
+UNION ALL SELECT 'genres', genre_id, 'deleted' FROM gg
+UNION ALL SELECT 'books', book_id, 'deleted' FROM gb
+UNION ALL SELECT 'readers', reader_id, 'deleted' FROM gr
+UNION ALL SELECT 'borrowings', borrowing_id, 'deleted' FROM gl
+UNION ALL SELECT 'books', book_id, 'set_null' FROM sn
+"""
+
+
+DELETE_AUTHORS_SQL = _purge_sql("1, 2", "NULL", "NULL", "NULL")
+DELETE_GENRES_SQL = _purge_sql("NULL", "1", "NULL", "NULL")
+DELETE_BOOKS_SQL = _purge_sql("NULL", "NULL", "1, 2", "NULL")
+DELETE_READERS_SQL = _purge_sql("NULL", "NULL", "NULL", "1, 2")
+CASCADE_DELETE_SQL = _purge_sql("3", "2", "10", "2")

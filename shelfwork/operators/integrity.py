@@ -151,3 +151,80 @@ def integrity_audit(lib: Library) -> DataFrame:
             parts.append(foreign_key_violations(lib, spec))
     parts.append(single_open_loan_violations(lib))
     return union_all(parts).distinct()
+
+
+CHECK_NOT_NULL_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'genres' AS "table", 'not_null' AS rule, 'genre_id' AS "column", genre_id AS row_id FROM genres WHERE genre_id IS NULL
+  UNION ALL SELECT 'genres', 'not_null', 'name', genre_id FROM genres WHERE name IS NULL
+  UNION ALL SELECT 'authors', 'not_null', 'author_id', author_id FROM authors WHERE author_id IS NULL
+  UNION ALL SELECT 'authors', 'not_null', 'name', author_id FROM authors WHERE name IS NULL
+  UNION ALL SELECT 'books', 'not_null', 'book_id', book_id FROM books WHERE book_id IS NULL
+  UNION ALL SELECT 'books', 'not_null', 'title', book_id FROM books WHERE title IS NULL
+  UNION ALL SELECT 'readers', 'not_null', 'reader_id', reader_id FROM readers WHERE reader_id IS NULL
+  UNION ALL SELECT 'readers', 'not_null', 'full_name', reader_id FROM readers WHERE full_name IS NULL
+  UNION ALL SELECT 'borrowings', 'not_null', 'borrowing_id', borrowing_id FROM borrowings WHERE borrowing_id IS NULL
+)
+"""
+
+CHECK_LENGTH_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'genres' AS "table", 'length' AS rule, 'name' AS "column", genre_id AS row_id FROM genres WHERE length(rtrim(name, ' ')) > 50
+  UNION ALL SELECT 'authors', 'length', 'name', author_id FROM authors WHERE length(rtrim(name, ' ')) > 100
+  UNION ALL SELECT 'authors', 'length', 'country', author_id FROM authors WHERE length(rtrim(country, ' ')) > 50
+  UNION ALL SELECT 'books', 'length', 'title', book_id FROM books WHERE length(rtrim(title, ' ')) > 200
+  UNION ALL SELECT 'books', 'length', 'isbn', book_id FROM books WHERE length(rtrim(isbn, ' ')) > 20
+  UNION ALL SELECT 'readers', 'length', 'full_name', reader_id FROM readers WHERE length(rtrim(full_name, ' ')) > 100
+  UNION ALL SELECT 'readers', 'length', 'email', reader_id FROM readers WHERE length(rtrim(email, ' ')) > 100
+  UNION ALL SELECT 'readers', 'length', 'phone', reader_id FROM readers WHERE length(rtrim(phone, ' ')) > 20
+)
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH g AS (SELECT DISTINCT * FROM genres), a AS (SELECT DISTINCT * FROM authors), b AS (SELECT DISTINCT * FROM books),
+     r AS (SELECT DISTINCT * FROM readers), l AS (SELECT DISTINCT * FROM borrowings)
+SELECT DISTINCT * FROM (
+  SELECT 'genres' AS "table", 'unique' AS rule, 'genre_id' AS "column", genre_id AS row_id FROM g
+    WHERE genre_id IN (SELECT genre_id FROM g WHERE genre_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'genres', 'unique', 'name', genre_id FROM g
+    WHERE name IN (SELECT name FROM g WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'authors', 'unique', 'author_id', author_id FROM a
+    WHERE author_id IN (SELECT author_id FROM a WHERE author_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'books', 'unique', 'book_id', book_id FROM b
+    WHERE book_id IN (SELECT book_id FROM b WHERE book_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'books', 'unique', 'isbn', book_id FROM b
+    WHERE isbn IN (SELECT isbn FROM b WHERE isbn IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'readers', 'unique', 'reader_id', reader_id FROM r
+    WHERE reader_id IN (SELECT reader_id FROM r WHERE reader_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'readers', 'unique', 'email', reader_id FROM r
+    WHERE email IN (SELECT email FROM r WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'borrowings', 'unique', 'borrowing_id', borrowing_id FROM l
+    WHERE borrowing_id IN (SELECT borrowing_id FROM l WHERE borrowing_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+)
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'books' AS "table", 'foreign_key' AS rule, 'author_id' AS "column", book_id AS row_id FROM books b
+    WHERE author_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM authors a WHERE a.author_id = b.author_id)
+  UNION ALL SELECT 'books', 'foreign_key', 'genre_id', book_id FROM books b
+    WHERE genre_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM genres g WHERE g.genre_id = b.genre_id)
+  UNION ALL SELECT 'borrowings', 'foreign_key', 'book_id', borrowing_id FROM borrowings l
+    WHERE book_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM books b WHERE b.book_id = l.book_id)
+  UNION ALL SELECT 'borrowings', 'foreign_key', 'reader_id', borrowing_id FROM borrowings l
+    WHERE reader_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM readers r WHERE r.reader_id = l.reader_id)
+)
+"""
+
+SINGLE_OPEN_LOAN_VIOLATIONS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM borrowings WHERE returned = false)
+SELECT 'borrowings' AS "table", 'single_open_loan' AS rule, 'book_id' AS "column", borrowing_id AS row_id FROM o
+WHERE book_id IN (SELECT book_id FROM o WHERE book_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+"""
+
+INTEGRITY_AUDIT_SQL = f"""
+SELECT DISTINCT * FROM (
+  {CHECK_NOT_NULL_SQL} UNION ALL {CHECK_LENGTH_SQL} UNION ALL ({CHECK_UNIQUE_SQL})
+  UNION ALL {CHECK_FOREIGN_KEYS_SQL} UNION ALL ({SINGLE_OPEN_LOAN_VIOLATIONS_SQL})
+)
+"""

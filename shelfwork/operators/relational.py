@@ -8,10 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.schema import TableSpec
+from shelfwork.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's reliable checkpoint folder.
+
+    Cuts the lineage (loops stay small plans) and fixes the rows of
+    expressions that depend on partitioning, so every later use sees the same
+    rows even if executors are lost and tasks rerun.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def one_copy(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Keep one copy of rows repeated in full.
 
@@ -67,8 +79,8 @@ def dense_ids(df: DataFrame, order_col: str, start: int, id_col: str, partitions
         df.repartitionByRange(n, order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    staged = materialize(staged)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     sizes = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

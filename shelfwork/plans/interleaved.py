@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import utc_date
-from shelfwork.operators.relational import dense_ids, flag_in, max_key, one_copy
+from shelfwork.operators.relational import dense_ids, flag_in, materialize, max_key, one_copy
 from shelfwork.plans.workflows import close_loans, open_loans_of
 from shelfwork.schema import BORROWINGS, CHECKOUT_REQUESTS, RETURN_REQUESTS
 from shelfwork.sources.tables import Library, conform
@@ -43,6 +43,8 @@ _BEFORE_ALL = -(2**63)
 @dataclass(frozen=True)
 class InterleavedResult:
     outcomes: DataFrame  # kind, seq, status, borrowing_id
+    opened: DataFrame  # loans opened by ok checkouts (borrowings rows, still open)
+    closes: DataFrame  # borrowing_id, return_date of every loan closed by the log
     borrowings: DataFrame  # the loan table after the whole log
     rounds: int  # guesses of the new-id mapping needed
 
@@ -55,18 +57,17 @@ def _chains(valid: DataFrame, start: DataFrame, closes: DataFrame) -> DataFrame:
     ``closes`` (seq, free_from) says when the loan opened by checkout ``seq`` is
     returned. Returns (seq, book_id) of the ok checkouts.
     """
-    frontier = start.checkpoint(eager=True)
+    frontier = materialize(start)
     taken = []
     while not frontier.isEmpty():
-        nxt = (
+        nxt = materialize(
             valid.join(frontier, "book_id")
             .where(F.col("seq") > F.col("free_from"))
             .groupBy("book_id")
             .agg(F.min("seq").alias("seq"))
-            .checkpoint(eager=True)
         )
         taken.append(nxt)
-        frontier = nxt.join(closes, "seq").select("book_id", "free_from").checkpoint(eager=True)
+        frontier = materialize(nxt.join(closes, "seq").select("book_id", "free_from"))
     if not taken:
         return valid.limit(0).select("seq", "book_id")
     out = taken[0]
@@ -75,19 +76,30 @@ def _chains(valid: DataFrame, start: DataFrame, closes: DataFrame) -> DataFrame:
     return out.select("seq", "book_id")
 
 
-def interleaved_desk_log(lib: Library, checkout_requests: DataFrame, return_requests: DataFrame, max_rounds: int = 10_000) -> InterleavedResult:
-    """Apply checkout and return requests together in ascending seq order."""
+def interleaved_desk_log(
+    lib: Library,
+    checkout_requests: DataFrame,
+    return_requests: DataFrame,
+    start_after: int | None = None,
+    max_rounds: int = 10_000,
+) -> InterleavedResult:
+    """Apply checkout and return requests together in ascending seq order.
+
+    New loans are numbered after ``start_after`` (default: the largest loan id
+    of ``lib``); a caller whose table holds only the open loans passes the
+    largest id ever given.
+    """
     loans = one_copy(lib.borrowings, BORROWINGS)
-    first_new = max_key(loans, "borrowing_id")
+    first_new = max_key(loans, "borrowing_id") if start_after is None else start_after
 
     # Checkouts: validity never changes during the log.
     co = one_copy(checkout_requests, CHECKOUT_REQUESTS).select("seq", "requested_at", "book_id", "reader_id")
     co = flag_in(co, lib.books.select("book_id"), "book_id", "_book")
-    co = flag_in(co, lib.readers.select("reader_id"), "reader_id", "_reader").checkpoint(eager=True)
-    valid = co.where(F.col("_book") & F.col("_reader")).select("seq", "book_id").checkpoint(eager=True)
+    co = materialize(flag_in(co, lib.readers.select("reader_id"), "reader_id", "_reader"))
+    valid = materialize(co.where(F.col("_book") & F.col("_reader")).select("seq", "book_id"))
 
     # Returns of loans that existed before the log: the first one closes an open loan.
-    rt = one_copy(return_requests, RETURN_REQUESTS).select("seq", "requested_at", "borrowing_id").checkpoint(eager=True)
+    rt = materialize(one_copy(return_requests, RETURN_REQUESTS).select("seq", "requested_at", "borrowing_id"))
     open_now = open_loans_of(loans).select("borrowing_id", "book_id")
     old_closes = (
         rt.join(open_now.select("borrowing_id"), "borrowing_id", "left_semi")
@@ -110,25 +122,24 @@ def interleaved_desk_log(lib: Library, checkout_requests: DataFrame, return_requ
     )
 
     # Returns that name ids above every existing loan may close loans opened in the log.
-    new_refs = rt.where(F.col("borrowing_id") > F.lit(first_new)).checkpoint(eager=True)
-    named = new_refs.select("borrowing_id").distinct().checkpoint(eager=True)
+    new_refs = materialize(rt.where(F.col("borrowing_id") > F.lit(first_new)))
+    named = materialize(new_refs.select("borrowing_id").distinct())
 
     mapping = named.limit(0).withColumn("opened_by", F.lit(0).cast("bigint"))
     rounds = 0
     while True:
         rounds += 1
-        closes_by_id = (
+        closes_by_id = materialize(
             new_refs.join(mapping, "borrowing_id")
             .where(F.col("seq") > F.col("opened_by"))
             .groupBy("borrowing_id", "opened_by")
             .agg(F.min(F.struct("seq", "requested_at")).alias("_c"))
             .select("borrowing_id", "opened_by", F.col("_c.seq").alias("close_seq"), F.col("_c.requested_at").alias("close_at"))
-            .checkpoint(eager=True)
         )
         closes = closes_by_id.select(F.col("opened_by").alias("seq"), F.col("close_seq").alias("free_from"))
         ok = _chains(valid, start, closes)
         numbered = dense_ids(ok.select("seq"), "seq", first_new, "borrowing_id")
-        new_mapping = numbered.join(named, "borrowing_id").select("borrowing_id", F.col("seq").alias("opened_by")).checkpoint(eager=True)
+        new_mapping = materialize(numbered.join(named, "borrowing_id").select("borrowing_id", F.col("seq").alias("opened_by")))
         settled = new_mapping.exceptAll(mapping).isEmpty() and mapping.exceptAll(new_mapping).isEmpty()
         mapping = new_mapping
         if settled or rounds >= max_rounds:
@@ -167,5 +178,6 @@ def interleaved_desk_log(lib: Library, checkout_requests: DataFrame, return_requ
     all_closes = old_closes.select("borrowing_id", "return_date").unionByName(
         closes_by_id.select("borrowing_id", utc_date(F.col("close_at")).alias("return_date"))
     )
-    table = close_loans(loans.unionByName(conform(opened, BORROWINGS)), all_closes)
-    return InterleavedResult(co_out.unionByName(rt_out), table, rounds)
+    opened = conform(opened, BORROWINGS)
+    table = close_loans(loans.unionByName(opened), all_closes)
+    return InterleavedResult(co_out.unionByName(rt_out), opened, all_closes, table, rounds)

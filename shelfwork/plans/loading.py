@@ -125,3 +125,15 @@ def incremental_append(lib: Library, spec: TableSpec, batch: DataFrame, today: C
     ).distinct()
     accepted = staged.join(bad.select(F.col("row_id").alias(spec.key)).distinct(), spec.key, "left_anti")
     return existing.unionByName(accepted), bad.select("table", "row_id", "rule", "column")
+
+
+APPLY_DEFAULTS_SQL = """
+SELECT seq, book_id, reader_id, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS borrow_date,
+       CAST(NULL AS DATE) AS return_date, false AS returned
+FROM (SELECT DISTINCT * FROM checkout_requests)
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT seq, (SELECT max(reader_id) FROM readers) + row_number() OVER (ORDER BY seq) AS reader_id
+FROM (SELECT DISTINCT seq FROM reader_requests)
+"""

@@ -327,3 +327,86 @@ def add_books(lib: Library, requests: DataFrame, start_after: dict[str, int] | N
         new_books,
     )
 
+
+
+CHECKOUT_BOOKS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM checkout_requests),
+     o AS (SELECT DISTINCT book_id FROM borrowings WHERE returned = false AND book_id IS NOT NULL),
+     f AS (SELECT r.seq, r.book_id,
+                  EXISTS (SELECT 1 FROM books b WHERE b.book_id = r.book_id) AS known_book,
+                  EXISTS (SELECT 1 FROM readers d WHERE d.reader_id = r.reader_id) AS known_reader,
+                  EXISTS (SELECT 1 FROM o WHERE o.book_id = r.book_id) AS out
+           FROM r),
+     w AS (SELECT min(seq) AS seq FROM f WHERE known_book AND known_reader AND NOT out GROUP BY book_id),
+     s AS (SELECT f.seq, CASE WHEN NOT known_book THEN 'book_not_found' WHEN NOT known_reader THEN 'reader_not_found'
+                              WHEN w.seq IS NULL THEN 'already_on_loan' ELSE 'ok' END AS status
+           FROM f LEFT JOIN w ON w.seq = f.seq)
+SELECT seq, status,
+       CASE WHEN status = 'ok' THEN (SELECT max(borrowing_id) FROM borrowings)
+            + row_number() OVER (PARTITION BY status ORDER BY seq) END AS borrowing_id
+FROM s
+"""
+
+RETURN_BOOKS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM return_requests),
+     o AS (SELECT DISTINCT borrowing_id FROM borrowings WHERE returned = false),
+     w AS (SELECT min(r.seq) AS seq FROM r JOIN o ON o.borrowing_id = r.borrowing_id GROUP BY r.borrowing_id)
+SELECT r.seq, CASE WHEN w.seq IS NOT NULL THEN 'ok' ELSE 'no_op' END AS status
+FROM r LEFT JOIN w ON w.seq = r.seq
+"""
+
+ADD_READERS_SQL = """
+WITH q AS (SELECT DISTINCT * FROM reader_requests),
+     f AS (SELECT seq,
+                  full_name IS NOT NULL AND length(rtrim(full_name, ' ')) <= 100
+                  AND coalesce(length(rtrim(email, ' ')) <= 100, true)
+                  AND coalesce(length(rtrim(phone, ' ')) <= 20, true) AS valid,
+                  CASE WHEN length(email) > 100 THEN substr(email, 1, 100) ELSE email END AS email
+           FROM q),
+     c AS (SELECT f.*, EXISTS (SELECT 1 FROM readers d WHERE d.email = f.email) AS taken FROM f),
+     w AS (SELECT min(seq) AS seq FROM c WHERE valid AND NOT taken AND email IS NOT NULL GROUP BY email
+           UNION ALL SELECT seq FROM c WHERE valid AND email IS NULL),
+     s AS (SELECT c.seq, CASE WHEN NOT valid THEN 'invalid' WHEN w.seq IS NULL THEN 'duplicate_email' ELSE 'ok' END AS status
+           FROM c LEFT JOIN w ON w.seq = c.seq)
+SELECT seq, status,
+       CASE WHEN status = 'ok' THEN (SELECT max(reader_id) FROM readers)
+            + row_number() OVER (PARTITION BY status ORDER BY seq) END AS reader_id
+FROM s
+"""
+
+RESOLVE_AUTHORS_SQL = """
+WITH n AS (SELECT CASE WHEN length(author_name) > 100 THEN substr(author_name, 1, 100) ELSE author_name END AS name,
+                  min(seq) AS seq
+           FROM (SELECT DISTINCT * FROM book_requests)
+           WHERE author_name IS NOT NULL AND length(rtrim(author_name, ' ')) <= 100 GROUP BY 1),
+     h AS (SELECT name, min(author_id) AS author_id FROM authors GROUP BY name)
+SELECT n.name, h.author_id, false AS created FROM n JOIN h ON h.name = n.name
+UNION ALL
+SELECT n.name, (SELECT max(author_id) FROM authors) + row_number() OVER (ORDER BY n.seq), true
+FROM n WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.name = n.name)
+"""
+
+RESOLVE_GENRES_SQL = """
+WITH n AS (SELECT CASE WHEN length(genre_name) > 50 THEN substr(genre_name, 1, 50) ELSE genre_name END AS name,
+                  min(seq) AS seq
+           FROM (SELECT DISTINCT * FROM book_requests)
+           WHERE genre_name IS NOT NULL AND length(rtrim(genre_name, ' ')) <= 50 GROUP BY 1),
+     h AS (SELECT name, min(genre_id) AS genre_id FROM genres GROUP BY name)
+SELECT n.name, h.genre_id, false AS created FROM n JOIN h ON h.name = n.name
+UNION ALL
+SELECT n.name, (SELECT max(genre_id) FROM genres) + row_number() OVER (ORDER BY n.seq), true
+FROM n WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.name = n.name)
+"""
+
+ADD_BOOKS_SQL = """
+WITH s AS (SELECT seq,
+                  CASE WHEN title IS NOT NULL AND length(rtrim(title, ' ')) <= 200
+                        AND author_name IS NOT NULL AND length(rtrim(author_name, ' ')) <= 100
+                        AND genre_name IS NOT NULL AND length(rtrim(genre_name, ' ')) <= 50
+                       THEN 'ok' ELSE 'invalid' END AS status
+           FROM (SELECT DISTINCT * FROM book_requests))
+SELECT seq, status,
+       CASE WHEN status = 'ok' THEN (SELECT max(book_id) FROM books)
+            + row_number() OVER (PARTITION BY status ORDER BY seq) END AS book_id
+FROM s
+"""

@@ -78,6 +78,22 @@ def _struct(*cols: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in cols])
 
 
+_SIMPLE_TYPES = {
+    "BIGINT": LongType,
+    "INT": IntegerType,
+    "STRING": StringType,
+    "DATE": DateType,
+    "TIMESTAMP": TimestampType,
+    "BOOLEAN": BooleanType,
+}
+
+
+def columns(text: str) -> StructType:
+    """A nullable schema from ``"name TYPE, ..."`` without needing a session."""
+    pairs = [part.split() for part in text.split(",")]
+    return _struct(*[(name, _SIMPLE_TYPES[kind.upper()]()) for name, kind in pairs])
+
+
 GENRES = TableSpec(
     name="genres",
     schema=_struct(("genre_id", LongType()), ("name", StringType())),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings the plans rely on: adaptive execution re-plans joins from real sizes,
@@ -30,3 +32,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if path:
         return path
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, making a scratch one only in local mode.
+
+    On a cluster the folder must be shared by all executors, so it has to be
+    named in ``spark.checkpoint.dir``; a machine-local folder is used only when
+    Spark runs in local mode and none is set.
+    """
+    path = checkpoint_dir(spark)
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    path = tempfile.mkdtemp(prefix="shelfwork-checkpoints-")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
