@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import fits
-from shelfwork.operators.relational import is_false, one_copy, union_all
+from shelfwork.operators.relational import one_copy, union_all
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, TableSpec
 from shelfwork.sources.tables import Library
 
@@ -125,7 +125,7 @@ def check_foreign_keys(lib: Library) -> DataFrame:
 
 def single_open_loan_violations(lib: Library) -> DataFrame:
     """Every open loan of a book that has more than one open loan."""
-    open_rows = one_copy(lib.borrowings.where(is_false(F.col("returned"))), BORROWINGS)
+    open_rows = one_copy(lib.borrowings.where(F.col("returned") == F.lit(False)), BORROWINGS)
     crowded = (
         open_rows.where(F.col("book_id").isNotNull())
         .groupBy("book_id")

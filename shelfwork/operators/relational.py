@@ -105,7 +105,3 @@ def flag_in(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     marks = keys.select(on).where(F.col(on).isNotNull()).distinct().withColumn(flag, F.lit(True))
     return df.join(marks, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
-
-def is_false(col: Column) -> Column:
-    """True only for false; null is neither true nor false."""
-    return F.coalesce(col == F.lit(False), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import contains_pattern
-from shelfwork.operators.relational import child_counts, is_false, one_copy, single_row
+from shelfwork.operators.relational import child_counts, one_copy, single_row
 from shelfwork.schema import BORROWINGS
 from shelfwork.sources.tables import Library
 
@@ -31,7 +31,7 @@ def _genre_names(lib: Library) -> DataFrame:
 
 def open_loan_rows(lib: Library) -> DataFrame:
     """Distinct loans not yet returned (a null ``returned`` is not open)."""
-    return one_copy(lib.borrowings.where(is_false(F.col("returned"))), BORROWINGS)
+    return one_copy(lib.borrowings.where(F.col("returned") == F.lit(False)), BORROWINGS)
 
 
 BOOK_CATALOG_SQL = """

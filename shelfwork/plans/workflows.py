@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import cut, fits, utc_date
-from shelfwork.operators.relational import dense_ids, flag_in, is_false, max_key, one_copy
+from shelfwork.operators.relational import dense_ids, flag_in, max_key, one_copy
 from shelfwork.schema import (
     AUTHORS,
     BOOK_REQUESTS,
@@ -42,7 +42,7 @@ from shelfwork.sources.tables import Library, conform
 
 def open_loans_of(borrowings: DataFrame) -> DataFrame:
     """Distinct loans with ``returned = false`` (null is not open)."""
-    return one_copy(borrowings.where(is_false(F.col("returned"))), BORROWINGS)
+    return one_copy(borrowings.where(F.col("returned") == F.lit(False)), BORROWINGS)
 
 
 def _winners(candidates: DataFrame, contest: str) -> DataFrame:
