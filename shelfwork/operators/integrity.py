@@ -54,28 +54,39 @@ def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     return _flag_columns(df, spec, "length", {c: ~fits(F.col(c), n) for c, n in spec.limits.items()})
 
 
+def differing_values(df: DataFrame, by: str) -> DataFrame:
+    """Values of ``by`` held by at least two rows that differ somewhere.
+
+    One aggregation: the least and greatest whole row per value differ exactly
+    when two distinct rows share it, so rows repeated in full count once without
+    a separate distinct over the table.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return (
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select(by)
+    )
+
+
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of one table sharing a value of a unique column with another row.
 
     Rows repeated in full count as one row. Nulls never collide; an empty
     string is a value like any other.
     """
-    rows = df.dropDuplicates()
     key = spec.key
-    out = [
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(key).alias("column"), F.col(key).cast("bigint").alias("row_id"))
-    ]
-    for col in spec.unique:
-        shared = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        out.append(
-            rows.join(shared.select(col), col, "left_semi").select(
-                F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(col).alias("column"), F.col(key).cast("bigint").alias("row_id")
-            )
+
+    def rows(col: str, found: DataFrame) -> DataFrame:
+        return found.select(
+            F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(col).alias("column"), F.col(key).cast("bigint").alias("row_id")
         )
+
+    out = [rows(key, differing_values(df, key))]
+    for col in spec.unique:
+        out.append(rows(col, df.join(differing_values(df, col), col, "left_semi")))
     return union_all(out)
 
 

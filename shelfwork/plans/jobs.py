@@ -193,9 +193,7 @@ def bulk_load_job(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Load the five raw tables; write the kept tables and the quarantine."""
     store = _store(spark, "bulk_load", out)
     if not store.has("quarantine"):
-        kept, quarantine = L.bulk_load(read_library(spark, tables))
-        for name, df in kept.items():
-            store.write(f"tables/{name}", df)
+        _, quarantine = L.bulk_load(read_library(spark, tables), persist=store.write)
         store.write("quarantine", quarantine)
     return store.read("quarantine")
 

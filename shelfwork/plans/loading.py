@@ -8,12 +8,14 @@ children, so a child referring to a rejected parent is rejected too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import cut
-from shelfwork.operators.integrity import foreign_key_violations, length_violations, not_null_violations
-from shelfwork.operators.relational import dense_ids, max_key, union_all
+from shelfwork.operators.integrity import differing_values, foreign_key_violations, length_violations, not_null_violations
+from shelfwork.operators.relational import dense_ids, materialize, max_key, union_all
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, TODAY, TableSpec
 from shelfwork.sources.tables import Library, conform
 
@@ -61,11 +63,9 @@ def _rejections(df: DataFrame, spec: TableSpec, lib: Library, kept: dict[str, Da
     key = spec.key
     parts = [not_null_violations(df, spec), length_violations(df, spec)]
     parts.append(
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(key).alias("column"), F.col(key).cast("bigint").alias("row_id"))
+        differing_values(df, key).select(
+            F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(key).alias("column"), F.col(key).cast("bigint").alias("row_id")
+        )
     )
     for col in spec.unique:
         first = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(key).alias("_first"))
@@ -79,7 +79,11 @@ def _rejections(df: DataFrame, spec: TableSpec, lib: Library, kept: dict[str, Da
     return union_all(parts)
 
 
-def bulk_load(raw: Library) -> tuple[Library, DataFrame]:
+def _checkpointed(name: str, df: DataFrame) -> DataFrame:
+    return materialize(df)
+
+
+def bulk_load(raw: Library, persist: Callable[[str, DataFrame], DataFrame] = _checkpointed) -> tuple[Library, DataFrame]:
     """Validate five raw tables; return the kept tables and the quarantine.
 
     Rows repeated in full are kept once. A row is rejected for each rule it
@@ -88,17 +92,22 @@ def bulk_load(raw: Library) -> tuple[Library, DataFrame]:
     them); a unique value also held by a row of lower id; a reference naming no
     kept parent row. The quarantine has one row per rejected row and rule:
     ``(table, row_id, rule, column)``.
+
+    Tables are handled parents first, and each table's rejections and kept rows
+    go through ``persist(name, df)`` (by default a checkpoint; a job passes its
+    own writer) before children refer to them, so no plan recomputes a parent.
     """
     kept: dict[str, DataFrame] = {}
     rejected = []
     for spec in LIBRARY_TABLES:
-        rows = conform(raw.table(spec.name), spec).dropDuplicates()
-        bad = _rejections(rows, spec, raw, kept)
+        rows = conform(raw.table(spec.name), spec)
+        bad = persist(f"rejected/{spec.name}", _rejections(rows, spec, raw, kept).distinct())
         rejected.append(bad)
         bad_keys = bad.where(F.col("row_id").isNotNull()).select(F.col("row_id").alias(spec.key)).distinct()
-        clean = rows.where(F.col(spec.key).isNotNull()).join(bad_keys, spec.key, "left_anti")
-        kept[spec.name] = clean.select(*[(cut(F.col(c), spec.limits[c]) if c in spec.limits else F.col(c)).alias(c) for c in spec.columns])
-    quarantine = union_all(rejected).distinct().select("table", "row_id", "rule", "column")
+        clean = rows.where(F.col(spec.key).isNotNull()).join(bad_keys, spec.key, "left_anti").dropDuplicates([spec.key])
+        stored = clean.select(*[(cut(F.col(c), spec.limits[c]) if c in spec.limits else F.col(c)).alias(c) for c in spec.columns])
+        kept[spec.name] = persist(f"tables/{spec.name}", stored)
+    quarantine = union_all(rejected).select("table", "row_id", "rule", "column")
     return Library(**kept), quarantine
 
 
