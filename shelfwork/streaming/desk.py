@@ -57,10 +57,19 @@ def run_until_drained(stream: DataFrame, checkpoint: str, handle: Callable[[Data
     query.awaitTermination()
 
 
+#: Every this many micro-batches, each job's per-batch outputs are merged into one
+#: snapshot, so a batch reads at most this many small outputs plus one snapshot.
+COMPACT_EVERY = 16
+
+
 class _BatchedJob:
-    """Shared bookkeeping: committed per-batch outputs under one store."""
+    """Shared bookkeeping: committed per-batch outputs under one store.
 
-    outputs: tuple[str, ...] = ()
+    Batch ``b`` writes ``batches/<b>/<name>``. After every :data:`COMPACT_EVERY`
+    batches, ``compacted/<b>/<name>`` holds the union of that output over all
+    batches up to ``b``; reading the state before a batch takes the latest
+    snapshot before it and the few batch outputs since.
+    """
 
     def __init__(self, spark: SparkSession, tables: str, out: str):
         self.spark = spark
@@ -71,18 +80,26 @@ class _BatchedJob:
     def _done(self, batch_id: int) -> bool:
         return self.store.has(f"batches/{batch_id:012d}/outcomes")
 
+    def _ids(self, folder: str) -> list[int]:
+        root = f"{self.store.root}/{folder}"
+        fs, path_cls = self.store._fs, self.store._Path
+        if not fs.exists(path_cls(root)):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(path_cls(root)) if s.getPath().getName().isdigit())
+
     def _earlier(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         """Union of output ``name`` committed by batches before ``batch_id``."""
         paths = []
-        root = f"{self.store.root}/batches"
-        fs, path_cls = self.store._fs, self.store._Path
-        if fs.exists(path_cls(root)):
-            for status in fs.listStatus(path_cls(root)):
-                base = status.getPath().getName()
-                if base.isdigit() and int(base) < batch_id:
-                    committed = self.store.committed_path(f"batches/{base}/{name}")
-                    if committed:
-                        paths.append(committed)
+        after = -1
+        snapshots = [c for c in self._ids("compacted") if c < batch_id and self.store.has(f"compacted/{c:012d}/{name}")]
+        if snapshots:
+            after = snapshots[-1]
+            paths.append(self.store.committed_path(f"compacted/{after:012d}/{name}"))
+        for b in self._ids("batches"):
+            if after < b < batch_id:
+                committed = self.store.committed_path(f"batches/{b:012d}/{name}")
+                if committed:
+                    paths.append(committed)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -90,6 +107,10 @@ class _BatchedJob:
     def _commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         for name, df in outputs.items():
             self.store.write(f"batches/{batch_id:012d}/{name}", df)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for name, df in outputs.items():
+                merged = self._earlier(name, batch_id + 1, df.schema)
+                self.store.write(f"compacted/{batch_id:012d}/{name}", merged.coalesce(max(1, merged.rdd.getNumPartitions() // 8)))
 
     def outcomes(self, schema: StructType) -> DataFrame:
         return self._earlier("outcomes", 2**62, schema)
@@ -207,24 +228,13 @@ class OpenLoansLive(_BatchedJob):
         self.base_max = max_key(self.lib.borrowings, "borrowing_id")
 
     def _state(self, batch_id: int) -> tuple[DataFrame, int]:
-        earlier = [int(b) for b in self._batch_ids() if int(b) < batch_id]
+        earlier = [b for b in self._ids("batches") if b < batch_id and self._done(b)]
         if not earlier:
             return self.base_open, self.base_max
         last = f"batches/{max(earlier):012d}"
         top = self.store.read(f"{last}/top").first()[0]
         return self.store.read(f"{last}/open", BORROWINGS.schema), int(top)
 
-    def _batch_ids(self) -> list[str]:
-        root = f"{self.store.root}/batches"
-        fs, path_cls = self.store._fs, self.store._Path
-        if not fs.exists(path_cls(root)):
-            return []
-        return [
-            s.getPath().getName()
-            for s in fs.listStatus(path_cls(root))
-            if s.getPath().getName().isdigit() and self.store.has(f"batches/{s.getPath().getName()}/outcomes")
-        ]
-
     def process(self, batch, batch_id):
         open_now, top = self._state(batch_id)
         co = batch.where(F.col("kind") == "checkout").select("seq", "requested_at", "book_id", "reader_id")
@@ -241,10 +251,10 @@ class OpenLoansLive(_BatchedJob):
         }
 
     def listing(self) -> DataFrame:
-        ids = self._batch_ids()
-        if not ids:
+        done = [b for b in self._ids("batches") if self._done(b)]
+        if not done:
             return R.open_loans(self.lib.with_tables(borrowings=self.base_open))
-        return self.store.read(f"batches/{max(int(b) for b in ids):012d}/listing")
+        return self.store.read(f"batches/{max(done):012d}/listing")
 
 
 class TrafficWindows(_BatchedJob):

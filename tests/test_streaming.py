@@ -89,3 +89,12 @@ def test_traffic_stream_equals_batch(spark, scratch):
     got = _run_in_two_goes(merged, scratch, lambda src, out: S.desk_traffic_windows(spark, FOLDER, src, out))
     expected = T.desk_traffic_windows(logs)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_many_batches_with_compacted_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
+    reqs = read_table(spark, FOLDER, "checkout_requests")
+    _arrive(reqs, f"{scratch}/in", 0, 7, parts=7)
+    got = S.checkout_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    expected = W.checkout_books(read_library(spark, FOLDER), reqs).outcomes
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
