@@ -126,6 +126,7 @@ def interleaved_desk_log(
     named = materialize(new_refs.select("borrowing_id").distinct())
 
     mapping = named.limit(0).withColumn("opened_by", F.lit(0).cast("bigint"))
+    ok = None
     rounds = 0
     while True:
         rounds += 1
@@ -137,11 +138,18 @@ def interleaved_desk_log(
             .select("borrowing_id", "opened_by", F.col("_c.seq").alias("close_seq"), F.col("_c.requested_at").alias("close_at"))
         )
         closes = closes_by_id.select(F.col("opened_by").alias("seq"), F.col("close_seq").alias("free_from"))
-        ok = _chains(valid, start, closes)
+        if ok is None:
+            ok = materialize(_chains(valid, start, closes))
+        else:
+            # Only copies whose checkouts gained or lost a mapped id can change their chain.
+            moved = changed.select(F.col("opened_by").alias("seq")).join(valid, "seq").select("book_id").distinct()
+            redo = _chains(valid.join(moved, "book_id", "left_semi"), start.join(moved, "book_id", "left_semi"), closes)
+            ok = materialize(ok.join(moved, "book_id", "left_anti").unionByName(redo))
         numbered = dense_ids(ok.select("seq"), "seq", first_new, "borrowing_id")
         new_mapping = materialize(numbered.join(named, "borrowing_id").select("borrowing_id", F.col("seq").alias("opened_by")))
-        settled = new_mapping.exceptAll(mapping).isEmpty() and mapping.exceptAll(new_mapping).isEmpty()
+        changed = materialize(new_mapping.exceptAll(mapping).unionByName(mapping.exceptAll(new_mapping)))
         mapping = new_mapping
+        settled = changed.isEmpty()
         if settled or rounds >= max_rounds:
             break
     if not settled:
