@@ -27,7 +27,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def one_copy(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Keep one copy of rows repeated in full.
 
-    When the table's contract says rows equal in their key are copies, dropping
+    When the table promises that rows equal in their key are copies, dropping
     duplicates on the key alone is the same and leaves the result hash-partitioned
     on the key, which later joins and aggregations on it reuse without a shuffle.
     """

@@ -45,7 +45,7 @@ class TableSpec:
 
     ``key`` is the first column: the generated primary key of a library table, or
     the desk sequence number of a request log. ``copies_key`` is true when two rows
-    equal in ``key`` are, by the table's contract, full copies of each other, so
+    equal in ``key`` are, as the table promises, full copies of each other, so
     keeping one row per key is the same as keeping one copy of repeated rows.
     """
 
