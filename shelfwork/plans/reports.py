@@ -371,3 +371,71 @@ WHERE book_id IS NOT NULL GROUP BY book_id HAVING count(*) > 1
 def check_single_open_loan(lib: Library) -> DataFrame:
     """Books out on more than one open loan at once (the book need not exist)."""
     return child_counts(open_loan_rows(lib), "book_id", "open_loans").where(F.col("open_loans") > 1)
+
+
+OVERDUE_LOANS_SQL = """
+SELECT l.borrowing_id, l.book_id, b.title, l.reader_id, r.full_name AS reader, r.email, l.borrow_date,
+       CAST(DATE '2027-01-01' - l.borrow_date - 30 AS INTEGER) AS days_overdue
+FROM (SELECT DISTINCT * FROM borrowings WHERE returned = false) l
+JOIN books b ON b.book_id = l.book_id JOIN readers r ON r.reader_id = l.reader_id
+WHERE l.borrow_date < DATE '2027-01-01' - INTERVAL 30 DAY
+ORDER BY days_overdue DESC, l.borrowing_id
+"""
+
+
+def overdue_loans(lib: Library, as_of: str = "2027-01-01", loan_days: int = 30) -> DataFrame:
+    """Open loans kept longer than ``loan_days`` as of ``as_of``, for reminders.
+
+    One row per open loan of an existing copy and reader whose borrow date is
+    more than ``loan_days`` days before ``as_of``: who has it, how to reach them,
+    and how many days past the loan period it is. Most overdue first. Loans with
+    no borrow date cannot be judged and are left out.
+    """
+    day = F.lit(as_of).cast("date")
+    late = F.datediff(day, F.col("borrow_date")) - F.lit(int(loan_days))
+    return (
+        open_loan_rows(lib)
+        .where(F.col("borrow_date") < F.date_sub(day, int(loan_days)))
+        .select("borrowing_id", "book_id", "reader_id", "borrow_date")
+        .join(lib.books.select("book_id", "title"), "book_id")
+        .join(lib.readers.select("reader_id", F.col("full_name").alias("reader"), "email"), "reader_id")
+        .select("borrowing_id", "book_id", "title", "reader_id", "reader", "email", "borrow_date", late.alias("days_overdue"))
+        .orderBy(F.desc("days_overdue"), "borrowing_id")
+    )
+
+
+READER_ACTIVITY_SQL = """
+SELECT r.reader_id, r.full_name, count(l.borrowing_id) AS loans,
+       count(l.borrowing_id) FILTER (WHERE l.returned = false) AS open_loans,
+       min(l.borrow_date) AS first_borrowed, max(l.borrow_date) AS last_borrowed
+FROM readers r LEFT JOIN (SELECT DISTINCT * FROM borrowings) l ON l.reader_id = r.reader_id
+GROUP BY r.reader_id, r.full_name
+"""
+
+
+def reader_activity(lib: Library) -> DataFrame:
+    """Per reader: loans taken, loans still out, first and last borrow date.
+
+    Loans are aggregated per reader before the join, so a reader holding a large
+    share of all loans (a reading-room card) is combined map-side; readers with no
+    loans show 0 and null dates.
+    """
+    per_reader = (
+        one_copy(lib.borrowings, BORROWINGS)
+        .where(F.col("reader_id").isNotNull())
+        .groupBy("reader_id")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.count(F.when(F.col("returned") == F.lit(False), F.lit(1))).alias("open_loans"),
+            F.min("borrow_date").alias("first_borrowed"),
+            F.max("borrow_date").alias("last_borrowed"),
+        )
+    )
+    return lib.readers.select("reader_id", "full_name").join(per_reader, "reader_id", "left").select(
+        "reader_id",
+        "full_name",
+        F.coalesce("loans", F.lit(0)).alias("loans"),
+        F.coalesce("open_loans", F.lit(0)).alias("open_loans"),
+        "first_borrowed",
+        "last_borrowed",
+    )

@@ -131,3 +131,11 @@ def assign_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Dense reader ids for every distinct sign-up request, after the largest id."""
     reqs = one_copy(read_table(spark, tables, "reader_requests"), READER_REQUESTS).select("seq")
     return _assign_ids(reqs, read_table(spark, tables, "readers"), "reader_id").select("seq", "reader_id")
+
+
+def overdue_loans(spark: SparkSession, tables: str, as_of: str = "2027-01-01", loan_days: int = 30) -> DataFrame:
+    return R.overdue_loans(read_library(spark, tables), as_of, loan_days)
+
+
+def reader_activity(spark: SparkSession, tables: str) -> DataFrame:
+    return R.reader_activity(read_library(spark, tables))

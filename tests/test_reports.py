@@ -26,6 +26,8 @@ CASES = [
     (R.listing_totals, R.LISTING_TOTALS_SQL),
     (R.book_availability, R.BOOK_AVAILABILITY_SQL),
     (R.check_single_open_loan, R.CHECK_SINGLE_OPEN_LOAN_SQL),
+    (R.overdue_loans, R.OVERDUE_LOANS_SQL),
+    (R.reader_activity, R.READER_ACTIVITY_SQL),
 ]
 
 
@@ -109,3 +111,10 @@ def test_author_search_ignores_case_including_yo(spark):
     assert [r.book_id for r in R.books_by_author(lib, "ёлкин").collect()] == [1]
     assert [r.book_id for r in R.books_by_author(lib, "СЕМЁН").collect()] == [2]
     assert [r.book_id for r in R.books_by_author(lib, "").collect()] == [3, 2, 1]
+
+
+def test_overdue_golden(spark):
+    lib = library(spark)
+    got = [(r.borrowing_id, r.days_overdue) for r in R.overdue_loans(lib, "2024-11-15", 30).collect()]
+    # Open loans 2, 4, 6, 7 were borrowed more than 30 days before 2024-11-15; loan 8 was not.
+    assert got == [(2, 229), (4, 198), (6, 26), (7, 11)]
