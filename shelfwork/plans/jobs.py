@@ -305,3 +305,33 @@ UNION ALL SELECT 'return_requests' AS "table", (SELECT count(*) FROM return_requ
 UNION ALL SELECT 'book_requests' AS "table", (SELECT count(*) FROM book_requests) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM book_requests)) AS distinct_rows
 UNION ALL SELECT 'reader_requests' AS "table", (SELECT count(*) FROM reader_requests) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM reader_requests)) AS distinct_rows
 """
+
+DESK_DAY_RUN_SQL = """
+WITH rr AS (SELECT DISTINCT * FROM return_requests),
+     open0 AS (SELECT DISTINCT borrowing_id, book_id FROM borrowings WHERE returned = false),
+     closed AS (SELECT rr.borrowing_id, min(rr.seq) AS seq FROM rr JOIN open0 ON open0.borrowing_id = rr.borrowing_id
+                GROUP BY rr.borrowing_id),
+     ret AS (SELECT 'return' AS kind, rr.seq, CASE WHEN closed.seq IS NOT NULL THEN 'ok' ELSE 'no_op' END AS status,
+                    CAST(NULL AS BIGINT) AS new_id
+             FROM rr LEFT JOIN closed ON closed.seq = rr.seq),
+     cr AS (SELECT DISTINCT * FROM checkout_requests),
+     out1 AS (SELECT DISTINCT book_id FROM open0 WHERE book_id IS NOT NULL
+              AND borrowing_id NOT IN (SELECT borrowing_id FROM closed)),
+     f AS (SELECT cr.seq, cr.book_id,
+                  EXISTS (SELECT 1 FROM books b WHERE b.book_id = cr.book_id) AS known_book,
+                  EXISTS (SELECT 1 FROM readers d WHERE d.reader_id = cr.reader_id) AS known_reader,
+                  EXISTS (SELECT 1 FROM out1 WHERE out1.book_id = cr.book_id) AS is_out
+           FROM cr),
+     w AS (SELECT min(seq) AS seq FROM f WHERE known_book AND known_reader AND NOT is_out GROUP BY book_id),
+     s AS (SELECT f.seq, CASE WHEN NOT known_book THEN 'book_not_found' WHEN NOT known_reader THEN 'reader_not_found'
+                              WHEN w.seq IS NULL THEN 'already_on_loan' ELSE 'ok' END AS status
+           FROM f LEFT JOIN w ON w.seq = f.seq),
+     co AS (SELECT 'checkout' AS kind, seq, status,
+                   CASE WHEN status = 'ok' THEN (SELECT max(borrowing_id) FROM borrowings)
+                        + row_number() OVER (PARTITION BY status ORDER BY seq) END AS new_id
+            FROM s)
+SELECT * FROM ret
+UNION ALL SELECT * FROM co
+UNION ALL SELECT 'reader', seq, status, reader_id FROM (""" + W.ADD_READERS_SQL + """)
+UNION ALL SELECT 'book', seq, status, book_id FROM (""" + W.ADD_BOOKS_SQL + """)
+"""

@@ -146,3 +146,69 @@ ASSIGN_IDS_SQL = """
 SELECT seq, (SELECT max(reader_id) FROM readers) + row_number() OVER (ORDER BY seq) AS reader_id
 FROM (SELECT DISTINCT seq FROM reader_requests)
 """
+
+
+BULK_LOAD_SQL = """
+WITH g AS (SELECT DISTINCT * FROM genres),
+rg AS (
+  SELECT 'genres' AS "table", genre_id AS row_id, 'not_null' AS rule, 'genre_id' AS "column" FROM g WHERE genre_id IS NULL
+  UNION ALL SELECT 'genres', genre_id, 'not_null', 'name' FROM g WHERE name IS NULL
+  UNION ALL SELECT 'genres', genre_id, 'length', 'name' FROM g WHERE length(rtrim(name, ' ')) > 50
+  UNION ALL SELECT 'genres', genre_id, 'unique', 'genre_id' FROM g
+    WHERE genre_id IN (SELECT genre_id FROM g WHERE genre_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'genres', genre_id, 'unique', 'name' FROM g x
+    WHERE name IS NOT NULL AND EXISTS (SELECT 1 FROM g y WHERE y.name = x.name AND y.genre_id < x.genre_id)
+),
+kg AS (SELECT * FROM g WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT row_id FROM rg WHERE row_id IS NOT NULL)),
+a AS (SELECT DISTINCT * FROM authors),
+ra AS (
+  SELECT 'authors' AS "table", author_id AS row_id, 'not_null' AS rule, 'author_id' AS "column" FROM a WHERE author_id IS NULL
+  UNION ALL SELECT 'authors', author_id, 'not_null', 'name' FROM a WHERE name IS NULL
+  UNION ALL SELECT 'authors', author_id, 'length', 'name' FROM a WHERE length(rtrim(name, ' ')) > 100
+  UNION ALL SELECT 'authors', author_id, 'length', 'country' FROM a WHERE length(rtrim(country, ' ')) > 50
+  UNION ALL SELECT 'authors', author_id, 'unique', 'author_id' FROM a
+    WHERE author_id IN (SELECT author_id FROM a WHERE author_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+),
+ka AS (SELECT * FROM a WHERE author_id IS NOT NULL AND author_id NOT IN (SELECT row_id FROM ra WHERE row_id IS NOT NULL)),
+b AS (SELECT DISTINCT * FROM books),
+rb AS (
+  SELECT 'books' AS "table", book_id AS row_id, 'not_null' AS rule, 'book_id' AS "column" FROM b WHERE book_id IS NULL
+  UNION ALL SELECT 'books', book_id, 'not_null', 'title' FROM b WHERE title IS NULL
+  UNION ALL SELECT 'books', book_id, 'length', 'title' FROM b WHERE length(rtrim(title, ' ')) > 200
+  UNION ALL SELECT 'books', book_id, 'length', 'isbn' FROM b WHERE length(rtrim(isbn, ' ')) > 20
+  UNION ALL SELECT 'books', book_id, 'unique', 'book_id' FROM b
+    WHERE book_id IN (SELECT book_id FROM b WHERE book_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'books', book_id, 'unique', 'isbn' FROM b x
+    WHERE isbn IS NOT NULL AND EXISTS (SELECT 1 FROM b y WHERE y.isbn = x.isbn AND y.book_id < x.book_id)
+  UNION ALL SELECT 'books', book_id, 'foreign_key', 'author_id' FROM b
+    WHERE author_id IS NOT NULL AND author_id NOT IN (SELECT author_id FROM ka)
+  UNION ALL SELECT 'books', book_id, 'foreign_key', 'genre_id' FROM b
+    WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT genre_id FROM kg)
+),
+kb AS (SELECT * FROM b WHERE book_id IS NOT NULL AND book_id NOT IN (SELECT row_id FROM rb WHERE row_id IS NOT NULL)),
+r AS (SELECT DISTINCT * FROM readers),
+rr AS (
+  SELECT 'readers' AS "table", reader_id AS row_id, 'not_null' AS rule, 'reader_id' AS "column" FROM r WHERE reader_id IS NULL
+  UNION ALL SELECT 'readers', reader_id, 'not_null', 'full_name' FROM r WHERE full_name IS NULL
+  UNION ALL SELECT 'readers', reader_id, 'length', 'full_name' FROM r WHERE length(rtrim(full_name, ' ')) > 100
+  UNION ALL SELECT 'readers', reader_id, 'length', 'email' FROM r WHERE length(rtrim(email, ' ')) > 100
+  UNION ALL SELECT 'readers', reader_id, 'length', 'phone' FROM r WHERE length(rtrim(phone, ' ')) > 20
+  UNION ALL SELECT 'readers', reader_id, 'unique', 'reader_id' FROM r
+    WHERE reader_id IN (SELECT reader_id FROM r WHERE reader_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'readers', reader_id, 'unique', 'email' FROM r x
+    WHERE email IS NOT NULL AND EXISTS (SELECT 1 FROM r y WHERE y.email = x.email AND y.reader_id < x.reader_id)
+),
+kr AS (SELECT * FROM r WHERE reader_id IS NOT NULL AND reader_id NOT IN (SELECT row_id FROM rr WHERE row_id IS NOT NULL)),
+l AS (SELECT DISTINCT * FROM borrowings),
+rl AS (
+  SELECT 'borrowings' AS "table", borrowing_id AS row_id, 'not_null' AS rule, 'borrowing_id' AS "column" FROM l WHERE borrowing_id IS NULL
+  UNION ALL SELECT 'borrowings', borrowing_id, 'unique', 'borrowing_id' FROM l
+    WHERE borrowing_id IN (SELECT borrowing_id FROM l WHERE borrowing_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'borrowings', borrowing_id, 'foreign_key', 'book_id' FROM l
+    WHERE book_id IS NOT NULL AND book_id NOT IN (SELECT book_id FROM kb)
+  UNION ALL SELECT 'borrowings', borrowing_id, 'foreign_key', 'reader_id' FROM l
+    WHERE reader_id IS NOT NULL AND reader_id NOT IN (SELECT reader_id FROM kr)
+)
+SELECT DISTINCT * FROM (SELECT * FROM rg UNION ALL SELECT * FROM ra UNION ALL SELECT * FROM rb
+                        UNION ALL SELECT * FROM rr UNION ALL SELECT * FROM rl)
+"""

@@ -65,3 +65,21 @@ def test_table_sink_refuses_existing_folder(spark, scratch):
 def test_table_scan_counts(spark):
     got = {r.table: (r.rows, r.distinct_rows) for r in jobs.table_scan(spark, FOLDER).collect()}
     assert len(got) == 9 and all(rows >= distinct > 0 for rows, distinct in got.values())
+
+
+def test_bulk_load_matches_reference_sql(spark, scratch):
+    from conftest import canon, duck, odd_dir
+
+    from shelfwork.plans.loading import BULK_LOAD_SQL
+
+    folder = odd_dir()
+    got = jobs.bulk_load_job(spark, folder, out=scratch).collect()
+    assert canon(got) == canon(duck(folder).sql(BULK_LOAD_SQL).fetchall())
+
+
+def test_desk_day_run_matches_reference_sql(spark, scratch):
+    from conftest import canon, duck, odd_dir
+
+    folder = odd_dir()
+    got = jobs.desk_day_run(spark, folder, out=scratch).collect()
+    assert canon(got) == canon(duck(folder).sql(jobs.DESK_DAY_RUN_SQL).fetchall())
