@@ -42,6 +42,14 @@ class OutputStore:
                 found.append(int(base[8:]))
         return sorted(found)
 
+    def numbered(self, folder: str) -> list[int]:
+        """Numeric names of the entries directly under ``folder``, ascending."""
+        path = f"{self.root}/{folder}"
+        if not self._exists(path):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
+        return sorted(int(n) for n in names if n.isdigit())
+
     def committed_path(self, name: str) -> str | None:
         """Folder of the committed attempt of ``name``, or None."""
         for k in self._attempts(name):

@@ -81,11 +81,7 @@ class _BatchedJob:
         return self.store.has(f"batches/{batch_id:012d}/outcomes")
 
     def _ids(self, folder: str) -> list[int]:
-        root = f"{self.store.root}/{folder}"
-        fs, path_cls = self.store._fs, self.store._Path
-        if not fs.exists(path_cls(root)):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(path_cls(root)) if s.getPath().getName().isdigit())
+        return self.store.numbered(folder)
 
     def _earlier(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         """Union of output ``name`` committed by batches before ``batch_id``."""
