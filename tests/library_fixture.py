@@ -1,4 +1,6 @@
-"""A small hand-built library with invented names, and helpers to build frames.
+"""A small hand-built library, and helpers to build frames.
+
+All names, titles, e-mail addresses and phone numbers are made up for the tests.
 
 The numbers (ids, years, pages, dates) form a small catalog whose expected
 report results are worked out by hand in the tests.
