@@ -111,6 +111,21 @@ def bulk_load(raw: Library, persist: Callable[[str, DataFrame], DataFrame] = _ch
     return Library(**kept), quarantine
 
 
+def _append_unique_violations(existing: DataFrame, staged: DataFrame, spec: TableSpec) -> list[DataFrame]:
+    """Appended rows whose key or unique value is already stored or comes earlier in the batch."""
+    key = spec.key
+    out = []
+    for col in spec.unique_columns:
+        held = existing.select(col).where(F.col(col).isNotNull()).distinct()
+        first = staged.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(key).alias("_first"))
+        again = staged.join(first, col).where(F.col(key) > F.col("_first")).drop("_first")
+        clash = staged.join(held, col, "left_semi").unionByName(again)
+        out.append(
+            clash.select(F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(col).alias("column"), F.col(key).cast("bigint").alias("row_id"))
+        )
+    return out
+
+
 def incremental_append(lib: Library, spec: TableSpec, batch: DataFrame, today: Column, order_col: str) -> tuple[DataFrame, DataFrame]:
     """Append a later batch to one table, continuing its id sequence.
 
@@ -129,6 +144,7 @@ def incremental_append(lib: Library, spec: TableSpec, batch: DataFrame, today: C
         [
             not_null_violations(staged, spec),
             length_violations(staged, spec),
+            *_append_unique_violations(existing, staged, spec),
             *([foreign_key_violations(lib.with_tables(**{spec.name: staged}), spec)] if spec.foreign_keys else []),
         ]
     ).distinct()

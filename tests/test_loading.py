@@ -82,3 +82,15 @@ def test_incremental_append_continues_ids_and_refers_to_earlier_rows(spark):
     assert sorted(added) == [9, 10]
     assert added[10].book_id == 12 and added[10].borrow_date == dt.date(2025, 1, 1) and added[10].returned is False
     assert [tuple(r) for r in bad.collect()] == [("borrowings", 11, "foreign_key", "book_id")]
+
+
+def test_incremental_append_rejects_values_already_taken(spark):
+    lib = library(spark)
+    # Names and e-mail addresses below are made up for the test.
+    batch = spark.createDataFrame(
+        [(1, "Новый", "anna@example.org", None), (2, "Другой", "fresh@example.org", None), (3, "Третий", "fresh@example.org", None)],
+        "seq bigint, full_name string, email string, phone string",
+    )
+    table, bad = L.incremental_append(lib, SPECS["readers"], batch, F.lit(dt.date(2025, 1, 1)), "seq")
+    assert sorted(tuple(r) for r in bad.collect()) == [("readers", 7, "unique", "email"), ("readers", 9, "unique", "email")]
+    assert sorted(r.reader_id for r in table.collect()) == [1, 2, 3, 4, 5, 6, 8]
