@@ -44,7 +44,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partitions: int, proper
 def round_trip_report(written: DataFrame, read_back: DataFrame, table: str) -> DataFrame:
     """One row: rows written, rows read, and whether they are equal as multisets."""
     spec = SPECS[table]
-    a = one_copy(conform(written, spec), spec)
+    a = conform(written, spec).dropDuplicates()
     b = conform(read_back, spec)
     missing = a.exceptAll(b).agg(F.count(F.lit(1)).alias("_m"))
     extra = b.exceptAll(a).agg(F.count(F.lit(1)).alias("_e"))

@@ -43,3 +43,16 @@ def test_store_reuses_committed_and_never_overwrites(spark, scratch):
     calls = []
     assert store.step("step", lambda: calls.append(1) or spark.range(5)).count() == 3
     assert calls == []
+
+
+def test_round_trip_report_compares_multisets(spark):
+    from library_fixture import library
+
+    from shelfwork.sources.jdbc import round_trip_report
+
+    lib = library(spark)
+    same = round_trip_report(lib.borrowings.unionByName(lib.borrowings), lib.borrowings, "borrowings").first()
+    assert (same.table, same.rows_written, same.rows_read, same.same) == ("borrowings", 8, 8, True)
+    changed = lib.readers.withColumn("full_name", F.concat("full_name", F.lit(" ")))
+    diff = round_trip_report(lib.readers, changed, "readers").first()
+    assert diff.same is False
