@@ -76,3 +76,44 @@ def test_random_single_kind_batches_equal_sequential(spark, log):
     assert {r.seq: (r.status, r.borrowing_id) for r in checkout_books(lib, co).outcomes.collect()} == expected
     expected, _ = M.returns(_rows(lib.borrowings), _rows(rt))
     assert {r.seq: r.status for r in return_books(lib, rt).outcomes.collect()} == expected
+
+
+# Made-up names and e-mail addresses; a few sit at or just over the length limits.
+NAMES = st.sampled_from([None, "", "Анна", "анна", "Анна ", "Ж" * 100, "Ж" * 101, "Ж" * 100 + "  "])
+EMAILS = st.sampled_from([None, "", "a@x", "A@x", "a@x ", "b@x", "e" * 101, "e" * 100 + " "])
+GENRES = st.sampled_from([None, "Роман", "роман", "Драма ", "Новый", "G" * 51, "G" * 50 + " "])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(NAMES, EMAILS), min_size=1, max_size=12))
+def test_random_signups_equal_sequential(spark, requests):
+    from shelfwork.plans.workflows import add_readers
+
+    lib = _library(spark, [])
+    lib = lib.with_tables(readers=spark.createDataFrame([(3, "r", "a@x", None, None), (9, "s", "", None, None)], SPECS["readers"].schema))
+    rows = [(seq, ts(1 + seq % 5), name, email, None) for seq, (name, email) in enumerate(requests, start=1)]
+    reqs = spark.createDataFrame(rows, SPECS["reader_requests"].schema)
+    res = add_readers(lib, reqs)
+    expected, new = M.signups(_rows(lib.readers), _rows(reqs))
+    assert {r.seq: (r.status, r.reader_id) for r in res.outcomes.collect()} == expected
+    assert sorted(tuple(r) for r in res.new_readers.collect()) == sorted(new)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(NAMES, NAMES, GENRES), min_size=1, max_size=12))
+def test_random_intake_equals_sequential(spark, requests):
+    from shelfwork.plans.workflows import add_books
+
+    lib = _library(spark, [])
+    lib = lib.with_tables(
+        authors=spark.createDataFrame([(4, "Анна", None, None), (2, "Анна", None, None)], SPECS["authors"].schema),
+        genres=spark.createDataFrame([(1, "Роман"), (5, "Драма")], SPECS["genres"].schema),
+    )
+    rows = [(seq, ts(1), title, author, genre, 2000, 10) for seq, (title, author, genre) in enumerate(requests, start=1)]
+    reqs = spark.createDataFrame(rows, SPECS["book_requests"].schema)
+    res = add_books(lib, reqs)
+    expected, authors, genres, books = M.intake(_rows(lib.authors), _rows(lib.genres), _rows(lib.books), _rows(reqs))
+    assert {r.seq: (r.status, r.book_id) for r in res.outcomes.collect()} == expected
+    assert sorted(tuple(r) for r in res.new_authors.collect()) == sorted(authors)
+    assert sorted(tuple(r) for r in res.new_genres.collect()) == sorted(genres)
+    assert sorted(tuple(r) for r in res.new_books.collect()) == sorted(books)
