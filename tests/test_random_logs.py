@@ -117,3 +117,36 @@ def test_random_intake_equals_sequential(spark, requests):
     assert sorted(tuple(r) for r in res.new_authors.collect()) == sorted(authors)
     assert sorted(tuple(r) for r in res.new_genres.collect()) == sorted(genres)
     assert sorted(tuple(r) for r in res.new_books.collect()) == sorted(books)
+
+
+@st.composite
+def raw_tables(draw):
+    small = st.integers(1, 4)
+    maybe = lambda s: st.one_of(st.none(), s)
+    text = st.sampled_from([None, "", "x", "y", "Ж" * 51, "Ж" * 50 + " "])
+    return {
+        "genres": draw(st.lists(st.tuples(maybe(small), text), max_size=5)),
+        "authors": draw(st.lists(st.tuples(maybe(small), text, st.none(), text), max_size=5)),
+        "books": draw(st.lists(st.tuples(maybe(small), text, maybe(small), maybe(small), st.none(), st.none(), text), max_size=6)),
+        "readers": draw(st.lists(st.tuples(maybe(small), text, text, st.none(), st.none()), max_size=5)),
+        "borrowings": draw(st.lists(st.tuples(maybe(small), maybe(small), maybe(small), st.none(), st.none(), st.none()), max_size=6)),
+    }
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw_tables())
+def test_random_bulk_load_matches_reference_sql(spark, tables):
+    import tempfile
+
+    from conftest import canon, duck
+
+    from shelfwork.plans.loading import BULK_LOAD_SQL, bulk_load
+    from shelfwork.sources.tables import read_library, table_path
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SPECS[name].schema).coalesce(1).write.parquet(table_path(folder, name))
+    for name in ("checkout_requests", "return_requests", "book_requests", "reader_requests"):
+        spark.createDataFrame([], SPECS[name].schema).write.parquet(table_path(folder, name))
+    _, quarantine = bulk_load(read_library(spark, folder))
+    assert canon(quarantine.collect()) == canon(duck(folder).sql(BULK_LOAD_SQL).fetchall())
