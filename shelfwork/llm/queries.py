@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, source_mixing
+from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, source_mixing, toxicity
 from shelfwork.llm.tables import read
 
 
@@ -21,3 +21,13 @@ def source_mixing_report(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_overlap_report(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document consists of benchmark passages."""
     return benchmark_overlap.contamination_report(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def language_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document."""
+    return language_id.language_report(read(spark, tables, "documents"))
+
+
+def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is."""
+    return toxicity.toxicity_report(read(spark, tables, "documents"), read(spark, tables, "labels"))
