@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, source_mixing, toxicity
+from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, source_mixing, toxicity
 from shelfwork.llm.tables import read
 
 
@@ -31,3 +31,8 @@ def language_report(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
     """How toxic each document is."""
     return toxicity.toxicity_report(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers."""
+    return personal_data.personal_data_report(read(spark, tables, "documents"))
