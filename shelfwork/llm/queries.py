@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, source_mixing, toxicity
+from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, similar_texts, source_mixing, toxicity
 from shelfwork.llm.tables import read
 
 
@@ -36,3 +36,8 @@ def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Where documents hold e-mail and IP addresses, card and phone numbers."""
     return personal_data.personal_data_report(read(spark, tables, "documents"))
+
+
+def similarity_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents with nearly the same text."""
+    return similar_texts.similarity_report(read(spark, tables, "documents"))
