@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, similar_texts, source_mixing, toxicity
+from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, repeated_passages, similar_texts, source_mixing, toxicity
 from shelfwork.llm.tables import read
 
 
@@ -41,3 +41,8 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
 def similarity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return similar_texts.similarity_report(read(spark, tables, "documents"))
+
+
+def repeated_passage_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document repeat passages that occur earlier."""
+    return repeated_passages.repeated_passage_report(read(spark, tables, "documents"))
