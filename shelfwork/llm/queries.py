@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, personal_data, repeated_passages, similar_texts, source_mixing, toxicity
+from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, language_model, personal_data, repeated_passages, similar_texts, source_mixing, toxicity
 from shelfwork.llm.tables import read
 
 
@@ -46,3 +46,8 @@ def similarity_report(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document repeat passages that occur earlier."""
     return repeated_passages.repeated_passage_report(read(spark, tables, "documents"))
+
+
+def language_model_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each document is under a model of the collection's language."""
+    return language_model.language_model_report(read(spark, tables, "documents"))
