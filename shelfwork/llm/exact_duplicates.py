@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm import bloom
 from shelfwork.llm.tables import stored
 
-MAX_BITS = 1 << 29
-_BITMAP_BITS = 32768
 _KEY, _CHARS, _REPEATED = "_content_key", "_content_chars", "_content_repeated"
 
 
@@ -41,31 +40,10 @@ def _with_keys(docs: DataFrame) -> DataFrame:
     })
 
 
-def _cells(bitmaps: int) -> tuple[Column, list[Column]]:
-    h = F.xxhash64(_KEY)
-    positions = [F.shiftrightunsigned(h, by).bitwiseAND(F.lit(_BITMAP_BITS - 1)) for by in (20, 40)]
-    return F.pmod(h, F.lit(bitmaps)), positions
-
-
 def _flag_repeats(keyed: DataFrame, keys: DataFrame, max_bits: int) -> DataFrame:
     """``keyed`` with a column that is false only for rows whose content occurs once in ``keys``."""
-    wanted = min(max_bits, 16 * max(1, keys.count()))
-    bitmaps = max(1, -(-wanted // _BITMAP_BITS))
-    which, positions = _cells(bitmaps)
-    hit_again = (
-        keys.select(which.alias("_bitmap"), F.explode(F.array_distinct(F.array(*positions))).alias("_position"))
-        .groupBy("_bitmap", "_position").count()
-        .where("count > 1")
-    )
-    bloom = hit_again.groupBy("_bitmap").agg(F.bitmap_construct_agg("_position").alias("_bits"))
-
-    def is_set(position: Column) -> Column:
-        byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        return F.getbit(byte, (position % 8).cast("int")) == 1
-
-    tested = keyed.withColumn("_bitmap", which).join(F.broadcast(bloom), "_bitmap", "left")
-    both = is_set(positions[0]) & is_set(positions[1])
-    return tested.withColumn(_REPEATED, F.coalesce(both, F.lit(False))).drop("_bitmap", "_bits")
+    bitmaps = bloom.bitmaps_for(keys.count(), max_bits)
+    return bloom.flag(keyed, F.col(_KEY), bloom.build(keys, F.col(_KEY), bitmaps, repeated_only=True), bitmaps, _REPEATED)
 
 
 def _best_rows(repeated: DataFrame) -> DataFrame:
@@ -77,7 +55,7 @@ def _best_rows(repeated: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_report(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def duplicate_report(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFrame:
     """For every row: the row of its group that stays, the group's size and the content's SHA-256."""
     keyed = stored(_with_keys(docs.select("doc_id", "text")).drop("text"), "content-keys")
     flagged = _flag_repeats(keyed, keyed, max_bits)
@@ -98,7 +76,7 @@ def duplicate_report(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
-def drop_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def drop_duplicates(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept."""
     keyed = _with_keys(docs)
     keys = stored(keyed.select("doc_id", _KEY, _CHARS), "content-keys")

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwork.llm import bloom
 from shelfwork.llm.graph import components
 from shelfwork.llm.tables import stored
 from shelfwork.llm.words import hash_words, mix64, runs, slices
@@ -153,7 +154,10 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, pe
     members = stored(members.join(clusters, F.col("key") == F.col("node")).select("key", "doc_id", "size", "component"), "cluster-members")
     parts = members.groupBy("component").agg(F.ceil(F.sum("size") / PART_TOKENS).cast("int").alias("parts"))
     members = members.join(parts, "component").select(F.col("doc_id").alias("_doc_id"), "key", "component", "parts")
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id", "doc_id")
+    # Most texts are in no cluster; a Bloom filter keeps them out of the shuffle.
+    bitmaps = bloom.bitmaps_for(members.count())
+    likely = bloom.flag(docs.select("doc_id", "text"), F.col("doc_id"), bloom.build(members, F.col("_doc_id"), bitmaps), bitmaps, "_likely")
+    texts = likely.where("_likely").drop("_likely").join(members, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id", "doc_id")
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     texts = texts.withColumn("_part", part).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     texts = texts.withColumns({"part_a": F.least("_part", "_other"), "part_b": F.greatest("_part", "_other")})

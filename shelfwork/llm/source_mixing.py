@@ -148,3 +148,23 @@ def mixing_report(docs: DataFrame, **options) -> DataFrame:
     size = sources.select(F.col("source").alias("_of"), "source_size", "target")
     rows = placed.join(taken, own, "left").join(size, F.col("source").eqNullSafe(F.col("_of")))
     return rows.select("doc_id", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: ``docs`` (all columns) with ``text`` cut to what a slot takes of it.
+
+    ``shard``, ``position`` and ``first`` (the first word's place in the document) order the
+    pieces. Each document needs an id of its own; a null id takes no part.
+    """
+    _, _, mix = mixture(docs.where("doc_id is not null"), **options)
+    pieces = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("shard", "position", "first", "words")).alias("_pieces"))
+
+    def cut(words: Column) -> Column:
+        part = lambda p: F.array_join(F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")), " ")
+        return F.transform("_pieces", lambda p: F.struct(part(p).alias("text"), p["shard"].alias("shard"), p["position"].alias("position"), p["first"].alias("first")))
+
+    # The words are bound once for all pieces of a document.
+    words = F.array(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)))
+    taken = docs.join(pieces, F.col("doc_id") == F.col("_id")).withColumn("_piece", F.explode(F.flatten(F.transform(words, cut))))
+    kept = [F.col("_piece.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    return taken.select(*kept, "_piece.shard", "_piece.position", "_piece.first")
