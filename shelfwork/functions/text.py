@@ -6,6 +6,8 @@ stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,23 +36,9 @@ def utc_date(ts: Column) -> Column:
 def contains_pattern(term: str) -> str:
     """The LIKE pattern ``'%' || term || '%'`` with the term's escapes made explicit.
 
-    In the term, ``%`` and ``_`` are wildcards and a backslash makes the next
-    character literal. A backslash before an ordinary character is dropped (that
-    character is literal anyway), and a trailing lone backslash is a literal
-    backslash. The result uses ``\\`` as escape character, Spark's default.
+    ``%`` and ``_`` are wildcards and a backslash makes the next character literal; one that
+    ends the term so makes the closing ``%`` literal. A backslash before an ordinary character
+    is dropped (that character is literal anyway). The result uses ``\\`` as escape character,
+    Spark's default.
     """
-    out = []
-    i = 0
-    while i < len(term):
-        ch = term[i]
-        if ch == "\\":
-            if i + 1 < len(term):
-                nxt = term[i + 1]
-                out.append("\\" + nxt if nxt in "%_\\" else nxt)
-                i += 2
-                continue
-            out.append("\\\\")
-        else:
-            out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "%_\\" else m[1], f"%{term}%", flags=re.DOTALL)

@@ -81,7 +81,6 @@ def interleaved_desk_log(
     checkout_requests: DataFrame,
     return_requests: DataFrame,
     start_after: int | None = None,
-    max_rounds: int = 10_000,
 ) -> InterleavedResult:
     """Apply checkout and return requests together in ascending seq order.
 
@@ -149,11 +148,8 @@ def interleaved_desk_log(
         new_mapping = materialize(numbered.join(named, "borrowing_id").select("borrowing_id", F.col("seq").alias("opened_by")))
         changed = materialize(new_mapping.exceptAll(mapping).unionByName(mapping.exceptAll(new_mapping)))
         mapping = new_mapping
-        settled = changed.isEmpty()
-        if settled or rounds >= max_rounds:
+        if changed.isEmpty():
             break
-    if not settled:
-        raise RuntimeError(f"new-loan mapping did not settle in {max_rounds} rounds")
 
     # Outcomes of checkouts.
     co_out = co.join(numbered, "seq", "left").select(

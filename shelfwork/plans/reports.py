@@ -195,10 +195,13 @@ def prolific_authors(lib: Library, more_than: int = 1) -> DataFrame:
 
 
 EARLIEST_BOOKS_SQL = """
-SELECT a.author_id, a.name, b.book_id, b.title, b.year_published
-FROM books b JOIN authors a ON a.author_id = b.author_id
-WHERE b.year_published = (SELECT min(b2.year_published) FROM books b2 WHERE b2.author_id = b.author_id)
-ORDER BY b.year_published, a.author_id, b.book_id
+WITH placed AS (
+  SELECT author_id, book_id, title, year_published, rank() OVER (PARTITION BY author_id ORDER BY year_published) AS place
+  FROM books WHERE year_published IS NOT NULL
+)
+SELECT author_id, name, book_id, title, year_published
+FROM placed JOIN authors USING (author_id) WHERE place = 1
+ORDER BY year_published, author_id, book_id
 """
 
 

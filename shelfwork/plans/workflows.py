@@ -239,7 +239,7 @@ def get_or_create(table: DataFrame, key: str, offered: DataFrame, fill: dict[str
 
 
 def _offered_names(requests: DataFrame, column: str, limit: int) -> DataFrame:
-    return requests.where(fits(F.col(column), limit)).select(cut(F.col(column), limit).alias("name"), "seq")
+    return requests.where(F.char_length(column) <= limit).select(F.col(column).alias("name"), "seq")
 
 
 def resolve_authors(lib: Library, requests: DataFrame) -> Resolution:
@@ -375,10 +375,10 @@ FROM s
 """
 
 RESOLVE_AUTHORS_SQL = """
-WITH n AS (SELECT CASE WHEN length(author_name) > 100 THEN substr(author_name, 1, 100) ELSE author_name END AS name,
+WITH n AS (SELECT author_name AS name,
                   min(seq) AS seq
            FROM (SELECT DISTINCT * FROM book_requests)
-           WHERE author_name IS NOT NULL AND length(rtrim(author_name, ' ')) <= 100 GROUP BY 1),
+           WHERE length(author_name) <= 100 GROUP BY 1),
      h AS (SELECT name, min(author_id) AS author_id FROM authors GROUP BY name)
 SELECT n.name, h.author_id, false AS created FROM n JOIN h ON h.name = n.name
 UNION ALL
@@ -387,10 +387,10 @@ FROM n WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.name = n.name)
 """
 
 RESOLVE_GENRES_SQL = """
-WITH n AS (SELECT CASE WHEN length(genre_name) > 50 THEN substr(genre_name, 1, 50) ELSE genre_name END AS name,
+WITH n AS (SELECT genre_name AS name,
                   min(seq) AS seq
            FROM (SELECT DISTINCT * FROM book_requests)
-           WHERE genre_name IS NOT NULL AND length(rtrim(genre_name, ' ')) <= 50 GROUP BY 1),
+           WHERE length(genre_name) <= 50 GROUP BY 1),
      h AS (SELECT name, min(genre_id) AS genre_id FROM genres GROUP BY name)
 SELECT n.name, h.genre_id, false AS created FROM n JOIN h ON h.name = n.name
 UNION ALL

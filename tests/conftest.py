@@ -8,6 +8,7 @@ import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
+os.environ["PYTHONPATH"] = os.pathsep.join([str(ROOT), os.environ.get("PYTHONPATH", "")])  # for Spark's Python workers
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 DATA = os.environ["TEST_DATA_DIR"]

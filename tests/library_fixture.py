@@ -1,9 +1,10 @@
-"""A small hand-built library, and helpers to build frames.
+"""A small library made for the tests, and helpers to build frames.
 
-All names, titles, e-mail addresses and phone numbers are made up for the tests.
-
-The numbers (ids, years, pages, dates) form a small catalog whose expected
-report results are worked out by hand in the tests.
+It holds the cases that reports and jobs must tell apart: two authors with the same name
+and country, one without books, copies that tie for an author's earliest year, books without
+author, genre, year or page count, genres without books, and loans that are open, closed,
+or neither (``returned`` is null). Ids have gaps. All names, titles, e-mail addresses and
+phone numbers are made up.
 """
 
 import datetime as dt
@@ -14,50 +15,36 @@ from shelfwork.sources.tables import Library
 D = dt.date
 
 AUTHORS = [
-    (1, "Иван Петров", 1828, "Россия"),
-    (2, "Мария Смирнова", 1821, "Россия"),
-    (3, "Олег Тихонов", 1799, "Россия"),
-    (4, "George Harlow", 1903, "Великобритания"),
-    (5, "Ernest Vale", 1899, "США"),
-    (6, "Николай Гоголев", 1809, "Россия"),
-    (7, "Михаил Булатов", 1891, "Россия"),
-    (8, "Gabriel Marquez Ruiz", 1927, "Колумбия"),
-    (9, "Рэй Бредли", 1920, "США"),
-    (10, "Антон Чеков", 1860, "Россия"),
+    (3, "Вера Лунина", 1961, "Россия"),
+    (4, "Вера Лунина", 1983, "Россия"),
+    (8, "Tom Ashby", None, None),
+    (9, "Ильдар Сафин", 1975, "Казахстан"),
+    (15, "Нина Орлик", 1940, "Беларусь"),
 ]
-GENRES = [(1, "Роман"), (2, "Рассказ"), (3, "Антиутопия"), (4, "Драма"), (5, "Повесть"),
-          (6, "Научная фантастика"), (7, "Магический реализм"), (8, "Поэзия"), (9, "Эссе")]
+GENRES = [(2, "Сказка"), (5, "Детектив"), (6, "Очерк"), (11, "Фэнтези"), (12, "Сказка ")]
 BOOKS = [
-    (1, "Война и покой", 1, 1, 1867, 1225, None),
-    (2, "Анна Каренова", 1, 1, 1877, 864, None),
-    (3, "Преступление", 2, 4, 1866, 672, None),
-    (4, "1984-й", 4, 3, 1949, 328, None),
-    (5, "Старик и залив", 5, 2, 1934, 256, None),
-    (6, "Мёртвые души", 6, 4, 1833, 320, "978-5-00-000006-1"),
-    (7, "Мастер", 7, 1, 1967, 480, "978-5-00-000007-1"),
-    (8, "Сто лет", 8, 7, 1986, 1138, "978-5-00-000008-1"),
-    (9, "451 градус", 9, 6, 1954, 1216, "978-5-00-000009-1"),
-    (10, "Вишнёвый сад", 10, 2, 1892, 307, "978-5-00-000010-1"),
-    (11, "Нос", 6, 5, 1834, 64, "978-5-00-000011-1"),
-    (12, "Любовь во время", 8, 7, 1977, 447, "978-5-00-000012-1"),
+    (21, "Лестница вниз", 3, 5, 1999, 210, None),
+    (22, "Лестница вниз", 3, 5, 1999, 210, "made-up-a"),
+    (30, "Чай с мятой", 4, 2, None, 95, None),
+    (31, "Quiet Harbour", 8, 6, 2011, None, None),
+    (32, "Сто ступеней", 9, 5, 2004, 333, "made-up-b"),
+    (40, "Без подписи", None, 2, 1987, 150, None),
+    (41, "Ключ", 9, None, 2004, 48, None),
+    (42, "Ничей двор", 4, 6, 2015, 72, "made-up-c"),
 ]
 READERS = [
-    (1, "Анна Иванова", "anna@example.org", "+70000000001", D(2024, 1, 1)),
-    (2, "Пётр Сидоров", "petr@example.org", "+70000000002", D(2024, 1, 2)),
-    (3, "Елена Кузнецова", "elena@example.org", "+70000000003", D(2024, 1, 3)),
-    (4, "Дмитрий Попов", "dmitry@example.org", "+70000000004", D(2024, 1, 4)),
-    (5, "Ольга Васильева", "olga@example.org", "+70000000005", D(2024, 1, 5)),
-    (6, "Сергей Новиков", "sergey@example.org", "+70000000006", D(2024, 1, 6)),
+    (2, "Лев Громов", "lev@example.org", "+70000000011", D(2019, 3, 4)),
+    (5, "Ида Шмель", None, None, D(2020, 10, 30)),
+    (6, "Марк Седых", "mark@example.org", None, None),
+    (9, "Уна Рой", "una@example.org", "+70000000012", D(2022, 7, 19)),
 ]
 BORROWINGS = [
-    (1, 1, 1, D(2024, 1, 15), D(2024, 2, 15), True),
-    (2, 3, 2, D(2024, 3, 1), None, False),
-    (3, 2, 3, D(2024, 2, 10), D(2024, 3, 10), True),
-    (4, 4, 4, D(2024, 4, 1), None, False),
-    (5, 6, 5, D(2024, 5, 15), D(2024, 6, 15), True),
-    (6, 7, 6, D(2024, 9, 20), None, False),
-    (7, 8, 3, D(2024, 10, 5), None, False),
-    (8, 9, 4, D(2024, 11, 1), None, False),
+    (101, 21, 2, D(2025, 2, 3), D(2025, 2, 20), True),
+    (102, 22, 5, D(2025, 3, 10), None, False),
+    (105, 31, 5, D(2025, 4, 1), None, None),
+    (106, 32, 9, D(2025, 5, 5), D(2025, 5, 30), True),
+    (110, 32, 6, D(2025, 6, 15), None, False),
+    (111, 40, 2, None, None, False),
 ]
 
 
@@ -72,14 +59,13 @@ def library(spark, **override):
 
 
 def base_library(spark):
-    """Only the first part of the catalog (the first load of the seed)."""
+    """The rows that were there before the last authors and their books."""
     return library(
         spark,
-        authors=AUTHORS[:5],
-        genres=GENRES[:5],
-        books=BOOKS[:5],
+        authors=AUTHORS[:3],
+        books=BOOKS[:4],
         readers=READERS[:2],
-        borrowings=BORROWINGS[:2],
+        borrowings=BORROWINGS[:3],
     )
 
 

@@ -31,28 +31,29 @@ def test_changes_match_reference_sql(spark, run, sql):
 
 def test_golden_deletes(spark):
     lib = library(spark)
-    new, _ = D.delete_loans(lib, [3])
-    assert sorted(r.borrowing_id for r in new.borrowings.collect()) == [1, 3, 4, 5, 6, 7, 8]
-    assert new.books.count() == 12
-    new, changes = D.delete_authors(lib, [8])
-    assert sorted((r.table, r.row_id) for r in changes.collect()) == [("authors", 8), ("books", 8), ("books", 12), ("borrowings", 7)]
-    new, changes = D.delete_genres(lib, [1])
-    cleared = sorted(r.book_id for r in new.books.collect() if r.genre_id is None)
-    assert cleared == [1, 2, 7] and new.books.count() == 12
-    new, _ = D.delete_books(lib, [1])
-    assert 1 not in {r.borrowing_id for r in new.borrowings.collect()}
-    new, changes = D.delete_readers(lib, [4])
-    assert sorted(r.row_id for r in changes.collect() if r.table == "borrowings") == [4, 8]
+    new, _ = D.delete_loans(lib, [32])
+    assert sorted(r.borrowing_id for r in new.borrowings.collect()) == [101, 102, 105, 111]
+    assert new.books.count() == 8
+    new, changes = D.delete_authors(lib, [9])
+    assert sorted((r.table, r.row_id) for r in changes.collect()) == [("authors", 9), ("books", 32), ("books", 41), ("borrowings", 106), ("borrowings", 110)]
+    new, changes = D.delete_genres(lib, [5])
+    assert sorted(r.book_id for r in new.books.collect() if r.genre_id is None) == [21, 22, 32, 41]
+    assert new.books.count() == 8
+    new, _ = D.delete_books(lib, [31])
+    assert 105 not in {r.borrowing_id for r in new.borrowings.collect()}
+    new, changes = D.delete_readers(lib, [5])
+    assert sorted(r.row_id for r in changes.collect() if r.table == "borrowings") == [102, 105]
 
 
 def test_null_keys_survive_and_deleted_wins(spark):
-    books = [(1, "a", 1, 2, 1, 1, None), (2, "b", None, 2, 1, 1, None), (3, "c", 2, None, 1, 1, None)]
-    loans = [(1, None, 1, None, None, False), (2, 1, None, None, None, False), (3, 2, 2, None, None, True)]
+    books = [(1, "a", 3, 2, 1, 1, None), (2, "b", None, 2, 1, 1, None), (3, "c", 4, None, 1, 1, None)]
+    loans = [(1, None, 2, None, None, False), (2, 1, None, None, None, False), (3, 2, 5, None, None, True), (4, None, None, None, None, True)]
     lib = library(spark, books=books, borrowings=loans)
-    new, changes = D.purge(lib, author_ids=[1], genre_ids=[2], reader_ids=[1])
+    new, changes = D.purge(lib, author_ids=[3], genre_ids=[2], reader_ids=[2])
     got = sorted((r.table, r.row_id, r.action) for r in changes.collect())
     assert got == [
-        ("authors", 1, "deleted"), ("books", 1, "deleted"), ("books", 2, "set_null"),
-        ("borrowings", 1, "deleted"), ("borrowings", 2, "deleted"), ("genres", 2, "deleted"), ("readers", 1, "deleted"),
+        ("authors", 3, "deleted"), ("books", 1, "deleted"), ("books", 2, "set_null"),
+        ("borrowings", 1, "deleted"), ("borrowings", 2, "deleted"), ("genres", 2, "deleted"), ("readers", 2, "deleted"),
     ]
     assert sorted(r.book_id for r in new.books.collect()) == [2, 3]
+    assert sorted(r.borrowing_id for r in new.borrowings.collect()) == [3, 4]

@@ -12,7 +12,7 @@ def test_contains_pattern():
     assert contains_pattern("ов") == "%ов%"
     assert contains_pattern("a\\%") == "%a\\%%"
     assert contains_pattern("\\a") == "%a%"
-    assert contains_pattern("end\\") == "%end\\\\%"
+    assert contains_pattern("end\\") == "%end\\%"
     assert contains_pattern("") == "%%"
 
 
@@ -52,7 +52,7 @@ def test_round_trip_report_compares_multisets(spark):
 
     lib = library(spark)
     same = round_trip_report(lib.borrowings.unionByName(lib.borrowings), lib.borrowings, "borrowings").first()
-    assert (same.table, same.rows_written, same.rows_read, same.same) == ("borrowings", 8, 8, True)
+    assert (same.table, same.rows_written, same.rows_read, same.same) == ("borrowings", 6, 6, True)
     changed = lib.readers.withColumn("full_name", F.concat("full_name", F.lit(" ")))
     diff = round_trip_report(lib.readers, changed, "readers").first()
     assert diff.same is False

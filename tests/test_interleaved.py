@@ -34,26 +34,26 @@ def test_returns_of_loans_opened_in_the_log_shift_later_ids(spark):
     lib = library(spark)
     co = spark.createDataFrame(
         [
-            (1, ts(1), 1, 1),   # ok -> loan 9
-            (3, ts(1), 1, 2),   # copy out -> already_on_loan
-            (4, ts(1), 5, 2),   # ok -> loan 10
-            (6, ts(2), 1, 3),   # copy 1 freed by seq 5 -> loan 11
-            (8, ts(2), 3, 1),   # copy 3 freed by seq 7 -> loan 12
-            (10, ts(3), 1, 4),  # copy 1 freed again by seq 9 -> loan 13
-            (12, ts(3), 5, 5),  # copy 5 still out (loan 10 returned only at 14)
+            (1, ts(1), 21, 2),   # ok -> loan 112
+            (3, ts(1), 21, 5),   # copy out -> already_on_loan
+            (4, ts(1), 30, 5),   # ok -> loan 113
+            (6, ts(2), 21, 6),   # copy 21 freed by seq 5 -> loan 114
+            (8, ts(2), 22, 2),   # copy 22 freed by seq 7 -> loan 115
+            (10, ts(3), 21, 9),  # copy 21 freed again by seq 9 -> loan 116
+            (12, ts(3), 30, 2),  # copy 30 still out (loan 113 returned only at 14)
         ],
         SPECS["checkout_requests"].schema,
     )
     rt = spark.createDataFrame(
         [
-            (2, ts(1), 10),   # names a loan not opened yet -> no_op
-            (5, ts(1), 9),    # closes loan 9 (opened at seq 1)
-            (7, ts(2), 2),    # closes existing loan 2 (copy 3)
-            (9, ts(2), 11),   # closes loan 11
-            (11, ts(3), 9),   # loan 9 already closed -> no_op
-            (13, ts(3), 13),  # closes loan 13
-            (14, ts(4), 10),  # closes loan 10
-            (15, ts(4), 99),  # unknown -> no_op
+            (2, ts(1), 113),   # names a loan not opened yet -> no_op
+            (5, ts(1), 112),   # closes loan 112 (opened at seq 1)
+            (7, ts(2), 102),   # closes existing loan 102 (copy 22)
+            (9, ts(2), 114),   # closes loan 114
+            (11, ts(3), 112),  # loan 112 already closed -> no_op
+            (13, ts(3), 116),  # closes loan 116
+            (14, ts(4), 113),  # closes loan 113
+            (15, ts(4), 999),  # unknown -> no_op
         ],
         SPECS["return_requests"].schema,
     )
@@ -62,9 +62,9 @@ def test_returns_of_loans_opened_in_the_log_shift_later_ids(spark):
 
 
 def test_copies_with_two_open_loans_wait_for_both(spark):
-    loans = [(1, 1, 1, dt.date(2024, 1, 1), None, False), (2, 1, 2, dt.date(2024, 1, 2), None, False)]
+    loans = [(1, 21, 2, dt.date(2024, 1, 1), None, False), (2, 21, 5, dt.date(2024, 1, 2), None, False)]
     lib = library(spark, borrowings=loans)
-    co = spark.createDataFrame([(2, ts(1), 1, 3), (4, ts(1), 1, 3)], SPECS["checkout_requests"].schema)
+    co = spark.createDataFrame([(2, ts(1), 21, 6), (4, ts(1), 21, 6)], SPECS["checkout_requests"].schema)
     rt = spark.createDataFrame([(1, ts(1), 1), (3, ts(1), 2)], SPECS["return_requests"].schema)
     res = check(lib, co, rt)
     assert {r.seq: r.status for r in res.outcomes.collect()} == {1: "ok", 2: "already_on_loan", 3: "ok", 4: "ok"}

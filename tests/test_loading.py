@@ -45,52 +45,52 @@ def test_dense_ids_over_many_partitions(spark):
 def test_bulk_load_quarantines_each_broken_rule(spark):
     raw = library(
         spark,
-        authors=AUTHORS + [(11, None, None, None), (12, "Ж" * 100 + "  ", None, None)],
-        genres=GENRES + [(10, "Роман")],
-        books=BOOKS + [(13, "x", 11, 1, None, None, "978-5-00-000006-1"), (14, "y", 1, 10, None, None, None), (14, "z", 1, 1, None, None, None)],
-        readers=READERS + [(7, "Копия", "anna@example.org", None, None)],
-        borrowings=BORROWINGS + BORROWINGS[:1] + [(9, 13, 1, None, None, False), (10, 1, 7, None, None, True)],
+        authors=AUTHORS + [(30, None, None, None), (31, "Ж" * 100 + "  ", None, None)],
+        genres=GENRES + [(13, "Сказка")],
+        books=BOOKS + [(50, "x", 30, 2, None, None, "made-up-a"), (51, "y", 3, 13, None, None, None), (51, "z", 3, 2, None, None, None)],
+        readers=READERS + [(12, "Копия", "lev@example.org", None, None)],
+        borrowings=BORROWINGS + BORROWINGS[:1] + [(120, 50, 2, None, None, False), (121, 21, 12, None, None, True)],
     )
     kept, quarantine = L.bulk_load(raw)
     got = sorted(tuple(r) for r in quarantine.collect())
     assert got == sorted([
-        ("authors", 11, "not_null", "name"),
-        ("genres", 10, "unique", "name"),
-        ("books", 13, "unique", "isbn"),
-        ("books", 13, "foreign_key", "author_id"),
-        ("books", 14, "unique", "book_id"),
-        ("books", 14, "foreign_key", "genre_id"),
-        ("readers", 7, "unique", "email"),
-        ("borrowings", 9, "foreign_key", "book_id"),
-        ("borrowings", 10, "foreign_key", "reader_id"),
+        ("authors", 30, "not_null", "name"),
+        ("genres", 13, "unique", "name"),
+        ("books", 50, "unique", "isbn"),
+        ("books", 50, "foreign_key", "author_id"),
+        ("books", 51, "unique", "book_id"),
+        ("books", 51, "foreign_key", "genre_id"),
+        ("readers", 12, "unique", "email"),
+        ("borrowings", 120, "foreign_key", "book_id"),
+        ("borrowings", 121, "foreign_key", "reader_id"),
     ])
-    assert kept.borrowings.count() == 8
-    assert {r.author_id: r.name for r in kept.authors.collect()}[12] == "Ж" * 100
+    assert kept.borrowings.count() == 6
+    assert {r.author_id: r.name for r in kept.authors.collect()}[31] == "Ж" * 100
 
 
 def test_incremental_append_continues_ids_and_refers_to_earlier_rows(spark):
     lib = base_library(spark)
-    later = spark.createDataFrame([a for a in AUTHORS[5:]], "pos bigint, name string, birth_year int, country string")
+    later = spark.createDataFrame([a for a in AUTHORS[3:]], "pos bigint, name string, birth_year int, country string")
     authors, bad = L.incremental_append(lib, SPECS["authors"], later, F.lit(dt.date(2025, 1, 1)), "pos")
-    assert {r.author_id: r.name for r in authors.collect()} == {a[0]: a[1] for a in AUTHORS}
+    assert {r.author_id: r.name for r in authors.collect()} == {**{a[0]: a[1] for a in AUTHORS[:3]}, 9: "Ильдар Сафин", 10: "Нина Орлик"}
     assert bad.count() == 0
     # Loans arrive without ids and dates and refer to copies and readers of both parts.
     full = library(spark)
-    batch = spark.createDataFrame([(1, 1, 2), (2, 12, 6), (3, 99, 1)], "seq bigint, book_id bigint, reader_id bigint")
+    batch = spark.createDataFrame([(1, 21, 2), (2, 42, 9), (3, 99, 2)], "seq bigint, book_id bigint, reader_id bigint")
     table, bad = L.incremental_append(full, LOANS, batch, F.lit(dt.date(2025, 1, 1)), "seq")
-    added = {r.borrowing_id: r for r in table.collect() if r.borrowing_id > 8}
-    assert sorted(added) == [9, 10]
-    assert added[10].book_id == 12 and added[10].borrow_date == dt.date(2025, 1, 1) and added[10].returned is False
-    assert [tuple(r) for r in bad.collect()] == [("borrowings", 11, "foreign_key", "book_id")]
+    added = {r.borrowing_id: r for r in table.collect() if r.borrowing_id > 111}
+    assert sorted(added) == [112, 113]
+    assert added[113].book_id == 42 and added[113].borrow_date == dt.date(2025, 1, 1) and added[113].returned is False
+    assert [tuple(r) for r in bad.collect()] == [("borrowings", 114, "foreign_key", "book_id")]
 
 
 def test_incremental_append_rejects_values_already_taken(spark):
     lib = library(spark)
     # Names and e-mail addresses below are made up for the test.
     batch = spark.createDataFrame(
-        [(1, "Новый", "anna@example.org", None), (2, "Другой", "fresh@example.org", None), (3, "Третий", "fresh@example.org", None)],
+        [(1, "Новый", "lev@example.org", None), (2, "Другой", "fresh@example.org", None), (3, "Третий", "fresh@example.org", None)],
         "seq bigint, full_name string, email string, phone string",
     )
     table, bad = L.incremental_append(lib, SPECS["readers"], batch, F.lit(dt.date(2025, 1, 1)), "seq")
-    assert sorted(tuple(r) for r in bad.collect()) == [("readers", 7, "unique", "email"), ("readers", 9, "unique", "email")]
-    assert sorted(r.reader_id for r in table.collect()) == [1, 2, 3, 4, 5, 6, 8]
+    assert sorted(tuple(r) for r in bad.collect()) == [("readers", 10, "unique", "email"), ("readers", 12, "unique", "email")]
+    assert sorted(r.reader_id for r in table.collect()) == [2, 5, 6, 9, 11]

@@ -52,25 +52,22 @@ def test_ordered_reports_come_back_in_order(spark):
 
 def test_golden_fixture(spark):
     lib = library(spark)
-    assert [r.book_id for r in R.book_catalog(lib).collect()] == list(range(1, 13))
-    assert [r.book_count for r in R.genre_book_counts(lib).collect()] == [3, 2, 1, 2, 1, 1, 2, 0, 0]
-    assert [r.book_count for r in R.author_book_counts(lib).collect()] == [2, 1, 0, 1, 1, 2, 1, 2, 1, 1]
-    assert [r.borrowing_id for r in R.open_loans(lib).collect()] == [2, 4, 6, 7, 8]
-    prolific = R.prolific_authors(lib).collect()
-    assert sorted(r.name for r in prolific) == sorted(["Иван Петров", "Николай Гоголев", "Gabriel Marquez Ruiz"])
-    assert {r.book_count for r in prolific} == {2}
-    assert [r.book_id for r in R.earliest_books(lib).collect()] == [6, 3, 1, 10, 5, 4, 9, 7, 12]
-    ranking = R.author_ranking(lib).collect()
-    assert len(ranking) == 10 and ranking[-1].name == "Олег Тихонов" and ranking[-1].book_count == 0
+    # Book 40 has no author and book 41 no genre.
+    assert [r.book_id for r in R.book_catalog(lib).collect()] == [21, 22, 30, 31, 32, 42]
+    assert [r.book_count for r in R.genre_book_counts(lib).collect()] == [2, 3, 2, 0, 0]
+    assert [r.book_count for r in R.author_book_counts(lib).collect()] == [2, 2, 1, 2, 0]
+    assert [r.borrowing_id for r in R.open_loans(lib).collect()] == [102, 110, 111]
+    # The namesakes count as one pair of name and country.
+    assert [(r.name, r.book_count) for r in R.prolific_authors(lib).collect()] == [("Вера Лунина", 4), ("Ильдар Сафин", 2)]
+    assert [r.book_id for r in R.earliest_books(lib).collect()] == [21, 22, 32, 41, 31, 42]
+    assert [r.book_count for r in R.author_ranking(lib).collect()] == [4, 2, 1, 0]
     stats = R.library_stats(lib).first()
-    assert (stats.books, stats.authors, stats.readers, stats.genres, stats.borrowed) == (12, 10, 6, 9, 5)
-    assert str(stats.avg_pages) == "609.8"
-    assert sorted(r.book_id for r in R.books_by_genre_id(lib, 7).collect()) == [8, 12]
+    assert (stats.books, stats.authors, stats.readers, stats.genres, stats.borrowed) == (8, 5, 4, 5, 3)
+    assert str(stats.avg_pages) == "159.7"  # 1118 pages over the 7 books that have a count
+    assert sorted(r.book_id for r in R.books_by_genre_id(lib, 5).collect()) == [21, 22, 32]
 
 
 def test_mean_rounds_once_half_away_from_zero(spark):
-    from library_fixture import BOOKS
-
     # 1000 pages over 20001 books is 0.04999..., which must round to 0.0, not 0.1.
     rows = [(i, f"t{i}", 1, 1, 2000, 0, None) for i in range(1, 20001)] + [(20001, "x", 1, 1, 2000, 1000, None)]
     lib = library(spark, books=rows)
@@ -78,18 +75,17 @@ def test_mean_rounds_once_half_away_from_zero(spark):
     lib = library(spark, books=[(1, "a", 1, 1, 1, 1, None), (2, "b", 1, 1, 1, 2, None), (3, "c", 1, 1, 1, None, None)])
     assert str(R.library_stats(lib).first().avg_pages) == "1.5"
     assert R.library_stats(library(spark, books=[(1, "a", 1, 1, 1, None, None)])).first().avg_pages is None
-    assert BOOKS
 
 
 def test_search_terms_are_values_not_sql(spark):
     rows = [
-        (1, "Ветер", 1, 1, 1900, 10, None),
-        (2, "ветер's end; DROP", 1, 1, 1901, 10, None),
-        (3, "100% ветер", 1, 1, 1902, 10, None),
-        (4, "a_b", 1, 1, 1903, 10, None),
-        (5, "axb", 1, 1, 1904, 10, None),
-        (6, None, 1, 1, 1905, 10, None),
-        (7, "back\\slash", 1, 1, 1906, 10, None),
+        (1, "Ветер", 3, 2, 1900, 10, None),
+        (2, "ветер's end; DROP", 3, 2, 1901, 10, None),
+        (3, "100% ветер", 3, 2, 1902, 10, None),
+        (4, "a_b", 3, 2, 1903, 10, None),
+        (5, "axb", 3, 2, 1904, 10, None),
+        (6, None, 3, 2, 1905, 10, None),
+        (7, "back\\slash", 3, 2, 1906, 10, None),
     ]
     lib = library(spark, books=rows)
     ids = lambda term: sorted(r.book_id for r in R.books_by_title(lib, term).collect())
@@ -102,6 +98,9 @@ def test_search_terms_are_values_not_sql(spark):
     assert ids("\\\\") == [7]
     assert ids("k\\s") == []
     assert ids("k\\\\s") == [7]
+    # A closing backslash makes the wildcard after the term a plain percent sign.
+    rows = [(1, "end%", 3, 2, 1900, 10, None), (2, "end\\x", 3, 2, 1900, 10, None)]
+    assert [r.book_id for r in R.books_by_title(library(spark, books=rows), "end\\").collect()] == [1]
 
 
 def test_author_search_ignores_case_including_yo(spark):
@@ -115,6 +114,6 @@ def test_author_search_ignores_case_including_yo(spark):
 
 def test_overdue_golden(spark):
     lib = library(spark)
-    got = [(r.borrowing_id, r.days_overdue) for r in R.overdue_loans(lib, "2024-11-15", 30).collect()]
-    # Open loans 2, 4, 6, 7 were borrowed more than 30 days before 2024-11-15; loan 8 was not.
-    assert got == [(2, 229), (4, 198), (6, 26), (7, 11)]
+    got = [(r.borrowing_id, r.days_overdue) for r in R.overdue_loans(lib, "2025-08-01", 30).collect()]
+    # Loan 102 was due on 9 April and loan 110 on 15 July; loan 111 has no date.
+    assert got == [(102, 114), (110, 17)]
