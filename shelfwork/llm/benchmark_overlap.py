@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm.tables import set_aside
 from shelfwork.llm.words import slices
 
 WINDOW = 13
@@ -175,4 +176,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones."""
-    return contamination(docs, benchmark).where(~F.col("contaminated")).select(docs.columns)
+    rows, restored = set_aside(docs, "text")
+    return restored(contamination(rows, benchmark).where(~F.col("contaminated")))

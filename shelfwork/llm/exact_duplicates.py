@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm import bloom
-from shelfwork.llm.tables import stored
+from shelfwork.llm.tables import set_aside, stored
 
 _KEY, _CHARS, _REPEATED = "_content_key", "_content_chars", "_content_repeated"
 
@@ -78,7 +78,8 @@ def duplicate_report(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFra
 
 def drop_duplicates(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept."""
-    keyed = _with_keys(docs)
+    rows, restored = set_aside(docs, "doc_id", "text")
+    keyed = _with_keys(rows)
     keys = stored(keyed.select("doc_id", _KEY, _CHARS), "content-keys")
     flagged = _flag_repeats(keyed, keys, max_bits)
     stay = _best_rows(_flag_repeats(keys, keys, max_bits).where(_REPEATED)).select(F.col(_KEY).alias("_stay_key"), "keep_id")
@@ -87,4 +88,4 @@ def drop_duplicates(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFram
         .join(stay, (F.col(_KEY) == F.col("_stay_key")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
         .dropDuplicates([_KEY])
     )
-    return flagged.where(~F.col(_REPEATED)).select(docs.columns).unionByName(repeated.select(docs.columns))
+    return restored(flagged.where(~F.col(_REPEATED)).unionByName(repeated))

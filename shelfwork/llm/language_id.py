@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm.tables import set_aside
 from shelfwork.llm.words import slices
 
 CELLS = 1 << 16
@@ -217,4 +218,5 @@ def language_report(docs: DataFrame, **options) -> DataFrame:
 def drop_undetermined(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without those that have no language."""
     model = fit(docs.where(~held_out(F.col("doc_id"), 4, 2)), **options)
-    return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    rows, restored = set_aside(docs, "text")
+    return restored(identify(rows, model).where(F.col("lang_pred") != UNDETERMINED))

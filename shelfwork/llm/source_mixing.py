@@ -89,7 +89,7 @@ def deal(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     order = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     decks = stored(decks.withColumn("_first", F.coalesce(F.sum("_slots").over(order), F.lit(0))), "source-decks")
     total = decks.agg(F.coalesce(F.sum("_slots"), F.lit(0))).first()[0]
-    slots = spark.range(total).withColumn("_card", _permuted(F.col("id"), F.lit(total), F.lit(seed)))
+    slots = spark.range(total).withColumn("_card", _permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed)))
     pages = decks.withColumn("_page", F.explode(F.sequence(F.floor(F.col("_first") / _PAGE), F.floor((F.col("_first") + F.col("_slots") - 1) / _PAGE))))
     dealt = slots.withColumn("_page", F.floor(F.col("_card") / _PAGE)).join(pages, "_page")
     dealt = dealt.where((F.col("_card") >= F.col("_first")) & (F.col("_card") < F.col("_first") + F.col("_slots")))
@@ -154,7 +154,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: ``docs`` (all columns) with ``text`` cut to what a slot takes of it.
 
     ``shard``, ``position`` and ``first`` (the first word's place in the document) order the
-    pieces. Each document needs an id of its own; a null id takes no part.
+    pieces, and replace columns of these names. Each document needs an id of its own; a null id
+    takes no part.
     """
     _, _, mix = mixture(docs.where("doc_id is not null"), **options)
     pieces = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("shard", "position", "first", "words")).alias("_pieces"))
@@ -166,5 +167,6 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     # The words are bound once for all pieces of a document.
     words = F.array(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)))
     taken = docs.join(pieces, F.col("doc_id") == F.col("_id")).withColumn("_piece", F.explode(F.flatten(F.transform(words, cut))))
-    kept = [F.col("_piece.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    own = ("shard", "position", "first")
+    kept = [F.col("_piece.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in own]
     return taken.select(*kept, "_piece.shard", "_piece.position", "_piece.first")

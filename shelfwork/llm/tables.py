@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwork.session import ensure_checkpoint_dir
 
@@ -23,3 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def set_aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all but the ``needed`` columns renamed, and a function that restores names and order.
+
+    An operator that adds columns of its own so can't clash with columns it only passes on.
+    """
+    names = {c: f"_aside_{k}" for k, c in enumerate(docs.columns) if c not in needed}
+    return docs.withColumnsRenamed(names), lambda out: out.select([F.col(names.get(c, c)).alias(c) for c in docs.columns])

@@ -116,7 +116,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
                 hit = np.flatnonzero(weights[cells])
                 pairs = np.unique(owners[hit] * CELLS + cells[hit])
                 total = np.bincount(pairs // CELLS, weights[pairs % CELLS], part.num_rows) + weights[CELLS]
-                yield pa.RecordBatch.from_arrays([*(part[n] for n in names), pa.array(1 / (1 + np.exp(-np.maximum(total, -700))))], [*names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*(part[n] for n in names), pa.array(np.exp(-np.logaddexp(0, -total)))], [*names, "toxicity"])
 
     return docs.mapInArrow(rate, docs.withColumn("toxicity", F.lit(0.0)).schema)
 
