@@ -95,7 +95,9 @@ def purge(
     if r_ids:
         changed["readers"] = lib.readers.join(F.broadcast(gone_readers), "reader_id", "left_anti")
     if a_ids or b_ids or r_ids:
-        changed["borrowings"] = loans.join(gone_loans, "borrowing_id", "left_anti")
+        # Null keys name no removed row, so their loans stay.
+        kept = loans.join(gone_books, "book_id", "left_anti").join(F.broadcast(gone_readers), "reader_id", "left_anti")
+        changed["borrowings"] = kept.select(loans.columns)
     new = lib.with_tables(**changed)
     changes = union_all(
         [

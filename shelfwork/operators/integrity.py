@@ -57,13 +57,14 @@ def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 def differing_values(df: DataFrame, by: str) -> DataFrame:
     """Values of ``by`` held by at least two rows that differ somewhere.
 
-    One aggregation: the least and greatest whole row per value differ exactly
-    when two distinct rows share it, so rows repeated in full count once without
-    a separate distinct over the table.
+    Values are counted first, on their column alone. Only rows whose value repeats
+    are compared in full: two distinct ones share it exactly when the least and
+    greatest row differ, so rows repeated in full count once.
     """
+    repeated = df.where(F.col(by).isNotNull()).groupBy(by).count().where("count > 1").select(by)
     row = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.where(F.col(by).isNotNull())
+        df.join(repeated, by, "left_semi")
         .groupBy(by)
         .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
