@@ -22,7 +22,9 @@ from shelfwork.operators import integrity as I
 from shelfwork.plans import loading as L
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
+from shelfwork.plans.circulation import unmet_demand
 from shelfwork.plans.interleaved import interleaved_desk_log
+from shelfwork.plans.merging import merge_authors
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, SPECS
 from shelfwork.session import ensure_checkpoint_dir
 from shelfwork.sources.store import OutputStore
@@ -186,6 +188,26 @@ def interleaved_desk_log_job(spark: SparkSession, tables: str, out: str | None =
     return store.read("outcomes")
 
 
+def unmet_demand_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Settle the merged desk log, then report the works readers were refused."""
+    store = _store(spark, "unmet_demand", out)
+    lib = read_library(spark, tables)
+    asked = read_table(spark, tables, "checkout_requests")
+    log = store.step("outcomes", lambda: interleaved_desk_log(lib, asked, read_table(spark, tables, "return_requests")).outcomes)
+    return store.step("demand", lambda: unmet_demand(lib, asked, log))
+
+
+def merge_authors_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Merge authors entered more than once; write authors and books; return the removed ids."""
+    store = _store(spark, "merge_authors", out)
+    if not store.has("merged"):
+        new, merged = merge_authors(read_library(spark, tables))
+        store.write("tables/authors", new.authors)
+        store.write("tables/books", new.books)
+        store.write("merged", merged)
+    return store.read("merged")
+
+
 # ---------------------------------------------------------------- loading and audit
 
 

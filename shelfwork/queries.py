@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators import integrity as I
+from shelfwork.plans import circulation as C
 from shelfwork.plans import estimates as E
 from shelfwork.plans import reports as R
 from shelfwork.plans.loading import apply_defaults as _apply_defaults
@@ -139,3 +140,11 @@ def overdue_loans(spark: SparkSession, tables: str, as_of: str = "2027-01-01", l
 
 def reader_activity(spark: SparkSession, tables: str) -> DataFrame:
     return R.reader_activity(read_library(spark, tables))
+
+
+def also_borrowed(spark: SparkSession, tables: str, top: int = 10, min_readers: int = 2) -> DataFrame:
+    return C.also_borrowed(read_library(spark, tables), top, min_readers)
+
+
+def circulation_history(spark: SparkSession, tables: str) -> DataFrame:
+    return C.circulation_history(read_library(spark, tables))
