@@ -39,6 +39,9 @@ from shelfwork.sources.tables import Library, conform
 
 _BEFORE_ALL = -(2**63)
 
+#: Requests for one copy are dealt to so many tasks.
+COPY_PARTS = 16
+
 
 @dataclass(frozen=True)
 class InterleavedResult:
@@ -57,11 +60,13 @@ def _chains(valid: DataFrame, start: DataFrame, closes: DataFrame) -> DataFrame:
     ``closes`` (seq, free_from) says when the loan opened by checkout ``seq`` is
     returned. Returns (seq, book_id) of the ok checkouts.
     """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)))
+    valid = valid.withColumn("part", F.pmod("seq", F.lit(COPY_PARTS)).cast("int"))
     frontier = materialize(start)
     taken = []
     while not frontier.isEmpty():
         nxt = materialize(
-            valid.join(frontier, "book_id")
+            valid.join(frontier.withColumn("part", parts), ["book_id", "part"])
             .where(F.col("seq") > F.col("free_from"))
             .groupBy("book_id")
             .agg(F.min("seq").alias("seq"))

@@ -37,13 +37,8 @@ from shelfwork.sources.tables import read_library
 
 
 def request_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of requests from Parquet files arriving under ``source``, deduplicated by seq."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .dropDuplicates(["seq"])
-    )
+    """A stream of requests from Parquet files arriving under ``source`` in seq order."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def run_until_drained(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -57,20 +52,25 @@ def run_until_drained(stream: DataFrame, checkpoint: str, handle: Callable[[Data
     query.awaitTermination()
 
 
-#: Every this many micro-batches, each job's per-batch outputs are merged into one
-#: snapshot, so a batch reads at most this many small outputs plus one snapshot.
-COMPACT_EVERY = 16
+#: So many outputs of consecutive micro-batches are merged into one, so many of those again, and so on.
+MERGE_EVERY = 16
 
 
 class _BatchedJob:
     """Shared bookkeeping: committed per-batch outputs under one store.
 
-    Batch ``b`` writes ``batches/<b>/<name>``. After every :data:`COMPACT_EVERY`
-    batches, ``compacted/<b>/<name>`` holds the union of that output over all
-    batches up to ``b``; reading the state before a batch takes the latest
-    snapshot before it and the few batch outputs since.
+    Batch ``b`` writes ``batches/<b>/<name>``. Outputs named in ``state`` are read
+    again by later batches; they are merged in levels, so a row is rewritten once
+    per level and a batch reads a number of outputs that grows with the logarithm
+    of its own. ``outcomes`` is written last and marks the batch as done.
+
+    Files must arrive in seq order. A request at or below the highest settled seq
+    is a repeated delivery and changes nothing; one that was never handled before
+    raises an error, since its turn has passed.
     """
 
+    state: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, tables: str, out: str):
         self.spark = spark
         self.lib = read_library(spark, tables)
@@ -78,49 +78,90 @@ class _BatchedJob:
         self.checkpoint = f"{out}/checkpoint"
 
     def _done(self, batch_id: int) -> bool:
-        return self.store.has(f"batches/{batch_id:012d}/outcomes")
-
-    def _ids(self, folder: str) -> list[int]:
-        return self.store.numbered(folder)
-
-    def _earlier(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
-        """Union of output ``name`` committed by batches before ``batch_id``."""
-        paths = []
-        after = -1
-        snapshots = [c for c in self._ids("compacted") if c < batch_id and self.store.has(f"compacted/{c:012d}/{name}")]
-        if snapshots:
-            after = snapshots[-1]
-            paths.append(self.store.committed_path(f"compacted/{after:012d}/{name}"))
-        for b in self._ids("batches"):
-            if after < b < batch_id:
-                committed = self.store.committed_path(f"batches/{b:012d}/{name}")
-                if committed:
-                    paths.append(committed)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.store.has(f"{_folder(0, batch_id)}/outcomes")
 
-    def _commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        for name, df in outputs.items():
-            self.store.write(f"batches/{batch_id:012d}/{name}", df)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            for name, df in outputs.items():
-                merged = self._earlier(name, batch_id + 1, df.schema)
-                self.store.write(f"compacted/{batch_id:012d}/{name}", merged.coalesce(max(1, merged.rdd.getNumPartitions() // 8)))
+    def _next(self) -> int:
+        """The number of the first batch that isn't done."""
+        begun = self.store.numbered("batches")
+        return begun[-1] + self._done(begun[-1]) if begun else 0
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _earlier(self, name: str, before: int, schema: StructType) -> DataFrame:
+        """Union of state output ``name`` over the batches below ``before``."""
+        return self._read([self.store.committed_path(f"{b}/{name}") for b in _blocks(before)], schema)
+
+    def _all(self, name: str, schema: StructType) -> DataFrame:
+        return self._earlier(name, self._next(), schema)
 
     def outcomes(self, schema: StructType) -> DataFrame:
-        return self._earlier("outcomes", 2**62, schema)
+        """Outcomes of every batch; they are never merged."""
+        return self._read([self.store.committed_path(f"{_folder(0, b)}/outcomes") for b in range(self._next())], schema)
+
+    def _commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        outcomes = outputs.pop("outcomes")
+        for name, df in outputs.items():
+            self.store.write(f"{_folder(0, batch_id)}/{name}", df)
+        level, size = 1, MERGE_EVERY
+        while (batch_id + 1) % size == 0:
+            start, step = batch_id + 1 - size, size // MERGE_EVERY
+            for name in ("settled", *self.state):
+                parts = [self.store.committed_path(f"{_folder(level - 1, b)}/{name}") for b in range(start, batch_id + 1, step)]
+                merged = self._read(parts, outputs[name].schema)
+                self.store.write(f"{_folder(level, start)}/{name}", merged.coalesce(max(1, merged.rdd.getNumPartitions() // 8)))
+            level, size = level + 1, size * MERGE_EVERY
+        self.store.write(f"{_folder(0, batch_id)}/outcomes", outcomes)
+
+    def _new(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The rows not handled by earlier batches, and the highest seq settled so far."""
+        settled = self._earlier("settled", batch_id, SETTLED_SCHEMA).agg(F.max("seq")).first()[0]
+        if settled is None:
+            return rows, None
+        repeated = rows.where(F.col("seq") <= settled).select("seq")
+        low, high = repeated.agg(F.min("seq"), F.max("seq")).first()
+        if low is not None:
+            handled = self.outcomes(SETTLED_SCHEMA).where(F.col("seq").between(low, high))
+            missed = repeated.join(handled, "seq", "left_anti").first()
+            if missed:
+                raise ValueError(f"request {missed.seq} arrived after request {settled} was settled; files must arrive in seq order")
+        return rows.where(F.col("seq") > settled), settled
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):
             return
-        rows = materialize(batch)
-        self._commit(batch_id, self.process(rows, batch_id))
+        rows, settled = self._new(materialize(batch.dropDuplicates(["seq"])), batch_id)
+        top = rows.agg(F.coalesce(F.max("seq"), F.lit(settled).cast("bigint")).alias("seq"))
+        self._commit(batch_id, {"settled": top} | self.process(rows, batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         raise NotImplementedError
 
 
+def _folder(level: int, start: int) -> str:
+    return f"batches/{start:012d}" if level == 0 else f"merged-{level}/{start:012d}"
+
+
+def _blocks(before: int) -> list[str]:
+    """Folders that together hold the batches below ``before``, the largest first."""
+    size, level = 1, 0
+    while size * MERGE_EVERY <= before:
+        size, level = size * MERGE_EVERY, level + 1
+    found, start = [], 0
+    while start < before:
+        while start + size > before:
+            size, level = size // MERGE_EVERY, level - 1
+        found.append(_folder(level, start))
+        start += size
+    return found
+
+
+def _asked(table: DataFrame, key: str, batch: DataFrame, batch_key: str | None = None) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in the batch, so that only these are shuffled later."""
+    return table.join(batch.select(F.col(batch_key or key).alias(key)).distinct(), key, "left_semi").select(table.columns)
+
+
+SETTLED_SCHEMA = columns("seq BIGINT")
 OUTCOME_SCHEMAS = {
     "checkout": columns("seq BIGINT, status STRING, borrowing_id BIGINT"),
     "return": columns("seq BIGINT, status STRING"),
@@ -132,6 +173,8 @@ OUTCOME_SCHEMAS = {
 class CheckoutStream(_BatchedJob):
     """Checkout requests as they arrive; loans appended once per ok."""
 
+    state = ("new_loans",)
+
     def __init__(self, spark, tables, out):
         super().__init__(spark, tables, out)
         self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
@@ -140,37 +183,46 @@ class CheckoutStream(_BatchedJob):
     def process(self, batch, batch_id):
         opened = self._earlier("new_loans", batch_id, BORROWINGS.schema)
         start = max(self.base_max, max_key(opened, "borrowing_id"))
-        lib = self.lib.with_tables(borrowings=self.base_open.unionByName(opened))
+        lib = self.lib.with_tables(
+            books=_asked(self.lib.books, "book_id", batch),
+            readers=_asked(self.lib.readers, "reader_id", batch),
+            borrowings=_asked(self.base_open.unionByName(opened), "book_id", batch),
+        )
         res = W.checkout_books(lib, batch, start_after=start)
         return {"new_loans": res.new_loans, "outcomes": res.outcomes}
 
     def loans(self) -> DataFrame:
         """The loan table: the stored loans plus every loan the stream opened."""
-        return self.lib.borrowings.unionByName(self._earlier("new_loans", 2**62, BORROWINGS.schema))
+        return self.lib.borrowings.unionByName(self._all("new_loans", BORROWINGS.schema))
 
 
 class ReturnStream(_BatchedJob):
     """Return requests as they arrive; each open loan closed once."""
 
+    state = ("closures",)
+
     def __init__(self, spark, tables, out):
         super().__init__(spark, tables, out)
         self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
 
     def process(self, batch, batch_id):
         closed = self._earlier("closures", batch_id, columns("borrowing_id BIGINT, seq BIGINT, return_date DATE"))
-        still_open = self.base_open.join(closed.select("borrowing_id"), "borrowing_id", "left_anti")
+        named = _asked(self.base_open, "borrowing_id", batch)
+        still_open = named.join(closed.select("borrowing_id"), "borrowing_id", "left_anti")
         res = W.return_books(self.lib.with_tables(borrowings=still_open), batch)
         return {"closures": res.closures, "outcomes": res.outcomes}
 
     def loans(self) -> DataFrame:
         """The loan table with every closure of the stream merged in."""
-        closed = self._earlier("closures", 2**62, columns("borrowing_id BIGINT, seq BIGINT, return_date DATE"))
+        closed = self._all("closures", columns("borrowing_id BIGINT, seq BIGINT, return_date DATE"))
         return W.close_loans(self.lib.borrowings, closed)
 
 
 class SignupStream(_BatchedJob):
     """Sign-ups as they arrive; an e-mail is taken once across all batches."""
 
+    state = ("new_readers",)
+
     def __init__(self, spark, tables, out):
         super().__init__(spark, tables, out)
         self.base_emails = materialize(self.lib.readers.select("email").where(F.col("email").isNotNull()).distinct())
@@ -179,17 +231,19 @@ class SignupStream(_BatchedJob):
     def process(self, batch, batch_id):
         added = self._earlier("new_readers", batch_id, READERS.schema)
         start = max(self.base_max, max_key(added, "reader_id"))
-        lib = self.lib.with_tables(readers=self.base_emails)
-        res = W.add_readers(lib, batch, taken=added.select("email"), start_after=start)
+        lib = self.lib.with_tables(readers=_asked(self.base_emails, "email", batch))
+        res = W.add_readers(lib, batch, taken=_asked(added.select("email"), "email", batch), start_after=start)
         return {"new_readers": res.new_readers, "outcomes": res.outcomes}
 
     def readers(self) -> DataFrame:
-        return self.lib.readers.unionByName(self._earlier("new_readers", 2**62, READERS.schema))
+        return self.lib.readers.unionByName(self._all("new_readers", READERS.schema))
 
 
 class BookIntakeStream(_BatchedJob):
     """New copies as they arrive; an author or genre is created on first use only."""
 
+    state = ("new_authors", "new_genres", "new_books")
+
     def __init__(self, spark, tables, out):
         super().__init__(spark, tables, out)
         self.base_max = {name: max_key(self.lib.table(name), SPECS[name].key) for name in ("authors", "genres", "books")}
@@ -205,57 +259,52 @@ class BookIntakeStream(_BatchedJob):
 
     def table(self, name: str) -> DataFrame:
         spec = SPECS[name]
-        return self.lib.table(name).unionByName(self._earlier(f"new_{name}", 2**62, spec.schema))
-
-
-LIVE_OUTCOME_SCHEMA = columns("kind STRING, seq BIGINT, status STRING, borrowing_id BIGINT")
+        return self.lib.table(name).unionByName(self._all(f"new_{name}", spec.schema))
 
 
 class OpenLoansLive(_BatchedJob):
     """Checkouts and returns as one stream; the open-loan listing kept current.
 
-    The state after each batch is the set of open loans (a small part of the
-    loan table) and the largest loan id given so far.
+    Each batch writes only the loans it opened and closed. Titles and names are
+    joined when the listing is read.
     """
 
+    state = ("opened", "closed")
+
     def __init__(self, spark, tables, out):
         super().__init__(spark, tables, out)
         self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
         self.base_max = max_key(self.lib.borrowings, "borrowing_id")
 
-    def _state(self, batch_id: int) -> tuple[DataFrame, int]:
-        earlier = [b for b in self._ids("batches") if b < batch_id and self._done(b)]
-        if not earlier:
-            return self.base_open, self.base_max
-        last = f"batches/{max(earlier):012d}"
-        top = self.store.read(f"{last}/top").first()[0]
-        return self.store.read(f"{last}/open", BORROWINGS.schema), int(top)
-
     def process(self, batch, batch_id):
-        open_now, top = self._state(batch_id)
+        opened = self._earlier("opened", batch_id, BORROWINGS.schema)
+        closed = self._earlier("closed", batch_id, CLOSED_SCHEMA)
+        known = self.base_open.unionByName(opened)
+        concerned = _asked(known, "book_id", batch).unionByName(_asked(known, "borrowing_id", batch)).dropDuplicates(["borrowing_id"])
+        lib = self.lib.with_tables(
+            books=_asked(self.lib.books, "book_id", batch),
+            readers=_asked(self.lib.readers, "reader_id", batch),
+            borrowings=materialize(concerned.join(closed, "borrowing_id", "left_anti")),
+        )
         co = batch.where(F.col("kind") == "checkout").select("seq", "requested_at", "book_id", "reader_id")
         rt = batch.where(F.col("kind") == "return").select("seq", "requested_at", "borrowing_id")
-        res = interleaved_desk_log(self.lib.with_tables(borrowings=open_now), co, rt, start_after=top)
-        still_open = open_now.unionByName(res.opened).join(res.closes.select("borrowing_id"), "borrowing_id", "left_anti")
-        new_top = max(top, max_key(res.opened, "borrowing_id"))
-        listing = R.open_loans(self.lib.with_tables(borrowings=still_open))
-        return {
-            "open": still_open,
-            "top": self.spark.range(1).select(F.lit(new_top).cast("bigint").alias("top")),
-            "listing": listing,
-            "outcomes": res.outcomes,
-        }
+        res = interleaved_desk_log(lib, co, rt, start_after=max(self.base_max, max_key(opened, "borrowing_id")))
+        return {"opened": res.opened, "closed": res.closes.select("borrowing_id"), "outcomes": res.outcomes}
 
     def listing(self) -> DataFrame:
-        done = [b for b in self._ids("batches") if self._done(b)]
-        if not done:
-            return R.open_loans(self.lib.with_tables(borrowings=self.base_open))
-        return self.store.read(f"batches/{max(done):012d}/listing")
+        known = self.base_open.unionByName(self._all("opened", BORROWINGS.schema))
+        still_open = known.join(self._all("closed", CLOSED_SCHEMA), "borrowing_id", "left_anti")
+        return R.open_loans(self.lib.with_tables(borrowings=still_open))
+
+
+CLOSED_SCHEMA = columns("borrowing_id BIGINT")
 
 
 class TrafficWindows(_BatchedJob):
     """Hourly desk traffic from the merged stream, late requests apart."""
 
+    state = ("top", "counts")
+
     def process(self, batch, batch_id):
         tops = self._earlier("top", batch_id, columns("top TIMESTAMP"))
         prior_max = tops.agg(F.max("top")).first()[0]
@@ -268,7 +317,7 @@ class TrafficWindows(_BatchedJob):
         }
 
     def windows(self) -> DataFrame:
-        counts = self._earlier("counts", 2**62, columns("kind STRING, window_start TIMESTAMP, requests BIGINT, late BIGINT"))
+        counts = self._all("counts", columns("kind STRING, window_start TIMESTAMP, requests BIGINT, late BIGINT"))
         return counts.groupBy("kind", "window_start").agg(
             F.sum("requests").cast("bigint").alias("requests"), F.sum("late").cast("bigint").alias("late")
         )

@@ -91,10 +91,41 @@ def test_traffic_stream_equals_batch(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_many_batches_with_compacted_state(spark, scratch, monkeypatch):
-    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
-    reqs = read_table(spark, FOLDER, "checkout_requests")
-    _arrive(reqs, f"{scratch}/in", 0, 7, parts=7)
-    got = S.checkout_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
-    expected = W.checkout_books(read_library(spark, FOLDER), reqs).outcomes
+def test_many_batches_with_merged_state_and_a_stop_within_a_commit(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "MERGE_EVERY", 3)
+    reqs = read_table(spark, FOLDER, "return_requests")
+    _arrive(reqs, f"{scratch}/in", 0, 11, parts=11)
+    write = S.OutputStore.write
+
+    def stop_once(store, name, df):
+        if name == f"{S._folder(2, 0)}/closures":
+            monkeypatch.setattr(S.OutputStore, "write", write)
+            raise RuntimeError("stopped")
+        return write(store, name, df)
+
+    monkeypatch.setattr(S.OutputStore, "write", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    got = S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    expected = W.return_books(read_library(spark, FOLDER), reqs).outcomes
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_requests_out_of_order_are_refused(spark, scratch):
+    reqs = read_table(spark, FOLDER, "return_requests")
+    middle = reqs.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    reqs.where(F.col("seq") > middle).coalesce(1).write.parquet(f"{scratch}/in/part-0")
+    S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    reqs.where(F.col("seq") <= middle).coalesce(1).write.parquet(f"{scratch}/in/part-1")
+    with pytest.raises(Exception, match="seq order"):
+        S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+
+
+@pytest.mark.parametrize("before", [0, 1, 15, 16, 17, 272, 4099])
+def test_blocks_cover_every_batch_once(before):
+    covered = []
+    for block in S._blocks(before):
+        folder, start = block.split("/")
+        size = S.MERGE_EVERY ** (int(folder[7:]) if folder != "batches" else 0)
+        covered += range(int(start), int(start) + size)
+    assert covered == list(range(before)) and len(S._blocks(before)) <= 64
