@@ -5,8 +5,8 @@ the library's schema are checked here, as distributed queries that return
 violations as rows ``(table, rule, column, row_id)``. The same checks gate rows
 at load time and audit stored tables.
 
-Each check scans a table once per rule family: the failing columns of a row are
-collected into an array and exploded, rather than scanning once per column.
+Rules about single rows are checked in one scan of a table: the rules and columns
+that a row fails are collected into an array and exploded.
 Uniqueness and references are aggregates and anti joins, never windows, so a
 value shared by many rows (an empty e-mail, a hot key) is combined map-side.
 """
@@ -24,17 +24,16 @@ from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, TableSpec
 from shelfwork.sources.tables import Library
 
 
-def _flag_columns(df: DataFrame, spec: TableSpec, rule: str, failing: dict[str, Column]) -> DataFrame:
-    """One row per (row, column) whose condition in ``failing`` holds."""
-    if not failing:
+def _broken(df: DataFrame, spec: TableSpec, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """One row per row of ``df`` and (rule, column, condition) of ``rules`` that it fails, from one scan."""
+    if not rules:
         return _no_violations(df)
-    any_fails = reduce(lambda a, b: a | b, failing.values())
-    flagged = F.array_compact(F.array(*[F.when(cond, F.lit(col)) for col, cond in failing.items()]))
-    return df.where(any_fails).select(
-        F.lit(spec.name).alias("table"),
-        F.lit(rule).alias("rule"),
-        F.explode(flagged).alias("column"),
-        F.col(spec.key).cast("bigint").alias("row_id"),
+    any_fails = reduce(lambda a, b: a | b, [fails for _, _, fails in rules])
+    found = [F.when(fails, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column"))) for rule, col, fails in rules]
+    return (
+        df.where(any_fails)
+        .select(F.explode(F.array_compact(F.array(*found))).alias("_found"), F.col(spec.key).cast("bigint").alias("row_id"))
+        .select(F.lit(spec.name).alias("table"), "_found.rule", "_found.column", "row_id")
     )
 
 
@@ -44,14 +43,27 @@ def _no_violations(df: DataFrame) -> DataFrame:
     )
 
 
+def _null_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    return [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+
+
+def _length_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    return [("length", c, ~fits(F.col(c), n)) for c, n in spec.limits.items()]
+
+
 def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of one table with a null required column (the key included)."""
-    return _flag_columns(df, spec, "not_null", {c: F.col(c).isNull() for c in spec.not_null})
+    return _broken(df, spec, _null_rules(spec))
 
 
 def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of one table with text longer than its limit, trailing blanks aside."""
-    return _flag_columns(df, spec, "length", {c: ~fits(F.col(c), n) for c, n in spec.limits.items()})
+    return _broken(df, spec, _length_rules(spec))
+
+
+def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Both of the above, from one scan."""
+    return _broken(df, spec, _null_rules(spec) + _length_rules(spec))
 
 
 def differing_values(df: DataFrame, by: str) -> DataFrame:
@@ -158,7 +170,7 @@ def integrity_audit(lib: Library) -> DataFrame:
     parts = []
     for spec in LIBRARY_TABLES:
         df = lib.table(spec.name)
-        parts += [not_null_violations(df, spec), length_violations(df, spec), unique_violations(df, spec)]
+        parts += [row_violations(df, spec), unique_violations(df, spec)]
         if spec.foreign_keys:
             parts.append(foreign_key_violations(lib, spec))
     parts.append(single_open_loan_violations(lib))

@@ -230,15 +230,14 @@ def incremental_append_job(spark: SparkSession, tables: str, out: str | None = N
     """
     store = _store(spark, "incremental_append", out)
     lib = read_library(spark, tables)
-    if not store.has("appended"):
+    if not store.has("tables/borrowings"):
         batch = read_table(spark, tables, "checkout_requests").dropDuplicates(["seq"])
-        before = lib.borrowings
-        table, rejected = L.incremental_append(
+        accepted, rejected = L.incremental_append(
             lib, BORROWINGS, batch.select("seq", "book_id", "reader_id", "requested_at"), utc_date(F.col("requested_at")), "seq"
         )
-        written = store.write("tables/borrowings", table)
         store.write("rejected", rejected)
-        store.write("appended", written.join(before.select("borrowing_id"), "borrowing_id", "left_anti"))
+        appended = store.write("appended", accepted)
+        store.write("tables/borrowings", lib.borrowings.unionByName(appended))
     return store.read("appended")
 
 

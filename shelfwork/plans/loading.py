@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import cut
-from shelfwork.operators.integrity import differing_values, foreign_key_violations, length_violations, not_null_violations
+from shelfwork.operators.integrity import differing_values, foreign_key_violations, row_violations
 from shelfwork.operators.relational import dense_ids, materialize, max_key, union_all
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, TODAY, TableSpec
 from shelfwork.sources.tables import Library, conform
@@ -61,7 +61,7 @@ def assign_ids(rows: DataFrame, existing: DataFrame, key: str, order_col: str =
 
 def _rejections(df: DataFrame, spec: TableSpec, lib: Library, kept: dict[str, DataFrame]) -> DataFrame:
     key = spec.key
-    parts = [not_null_violations(df, spec), length_violations(df, spec)]
+    parts = [row_violations(df, spec)]
     parts.append(
         differing_values(df, key).select(
             F.lit(spec.name).alias("table"), F.lit("unique").alias("rule"), F.lit(key).alias("column"), F.col(key).cast("bigint").alias("row_id")
@@ -111,11 +111,11 @@ def bulk_load(raw: Library, persist: Callable[[str, DataFrame], DataFrame] = _ch
     return Library(**kept), quarantine
 
 
-def _append_unique_violations(existing: DataFrame, staged: DataFrame, spec: TableSpec) -> list[DataFrame]:
-    """Appended rows whose key or unique value is already stored or comes earlier in the batch."""
+def _append_unique_violations(existing: DataFrame, staged: DataFrame, spec: TableSpec, columns: list[str]) -> list[DataFrame]:
+    """Appended rows whose value in one of ``columns`` is already stored or comes earlier in the batch."""
     key = spec.key
     out = []
-    for col in spec.unique_columns:
+    for col in columns:
         held = existing.select(col).where(F.col(col).isNotNull()).distinct()
         first = staged.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(key).alias("_first"))
         again = staged.join(first, col).where(F.col(key) > F.col("_first")).drop("_first")
@@ -132,24 +132,22 @@ def incremental_append(lib: Library, spec: TableSpec, batch: DataFrame, today: C
     The batch may carry fewer columns than the table: its key is assigned after
     the table's largest key in ``order_col`` order, omitted columns get their
     defaults, and references are checked against the parent tables of ``lib``,
-    which may hold rows loaded earlier. Returns ``(table with accepted rows
-    appended, rejected rows as (table, row_id, rule, column))``.
+    which may hold rows loaded earlier. Returns ``(accepted rows, rejected rows as
+    (table, row_id, rule, column))``; the caller adds the accepted ones to the table.
     """
     existing = lib.table(spec.name)
     staged = fill_defaults(batch.withColumn("_today", today), spec, F.col("_today"), skip=(spec.key,))
+    unique = list(spec.unique_columns)
     if spec.key not in batch.columns:
+        unique.remove(spec.key)  # ids given here continue the sequence, so none is taken
         staged = assign_ids(staged, existing, spec.key, order_col)
     staged = conform(staged, spec)
-    bad = union_all(
-        [
-            not_null_violations(staged, spec),
-            length_violations(staged, spec),
-            *_append_unique_violations(existing, staged, spec),
-            *([foreign_key_violations(lib.with_tables(**{spec.name: staged}), spec)] if spec.foreign_keys else []),
-        ]
-    ).distinct()
+    broken = [row_violations(staged, spec), *_append_unique_violations(existing, staged, spec, unique)]
+    if spec.foreign_keys:
+        broken.append(foreign_key_violations(lib.with_tables(**{spec.name: staged}), spec))
+    bad = materialize(union_all(broken).distinct())
     accepted = staged.join(bad.select(F.col("row_id").alias(spec.key)).distinct(), spec.key, "left_anti")
-    return existing.unionByName(accepted), bad.select("table", "row_id", "rule", "column")
+    return accepted, bad.select("table", "row_id", "rule", "column")
 
 
 APPLY_DEFAULTS_SQL = """

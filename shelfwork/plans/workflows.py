@@ -10,7 +10,8 @@ not depend on the number of requests.
 
 Contests are aggregations combined map-side and the winners are joined back on
 ``seq``, which is unique, so a copy or an e-mail that thousands of requests ask
-for never lands whole in one task.
+for never lands whole in one task. Validated requests are checkpointed, so the joins
+behind them run once for the ids and the outcomes together.
 
 Workflows are pure: they return the outcome rows and the rows to add or
 replace; :mod:`shelfwork.plans.jobs` persists them.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import cut, fits, utc_date
-from shelfwork.operators.relational import dense_ids, flag_in, max_key, one_copy
+from shelfwork.operators.relational import dense_ids, flag_in, materialize, max_key, one_copy
 from shelfwork.schema import (
     AUTHORS,
     BOOK_REQUESTS,
@@ -45,16 +46,6 @@ def open_loans_of(borrowings: DataFrame) -> DataFrame:
     return one_copy(borrowings.where(F.col("returned") == F.lit(False)), BORROWINGS)
 
 
-def _winners(candidates: DataFrame, contest: str) -> DataFrame:
-    """``seq`` of the first candidate request per non-null ``contest`` value."""
-    return (
-        candidates.where(F.col(contest).isNotNull())
-        .groupBy(contest)
-        .agg(F.min("seq").alias("seq"))
-        .select("seq", F.lit(True).alias("_won"))
-    )
-
-
 def _mark(requests: DataFrame, seqs: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the request's seq is in ``seqs`` (unique seqs)."""
     return requests.join(seqs.select("seq", F.lit(True).alias(flag)), "seq", "left").withColumn(
@@ -71,6 +62,16 @@ class CheckoutResult:
     new_loans: DataFrame  # borrowings rows
 
 
+def checked_checkouts(lib: Library, requests: DataFrame) -> DataFrame:
+    """Every request with whether its copy exists (``_book``) and is out (``_out``), and its reader exists (``_reader``)."""
+    reqs = one_copy(requests, CHECKOUT_REQUESTS).select("seq", "requested_at", "book_id", "reader_id")
+    out_copies = open_loans_of(lib.borrowings).select("book_id")
+    copies = lib.books.select("book_id").where(F.col("book_id").isNotNull()).distinct()
+    state = flag_in(copies, out_copies, "book_id", "_out").withColumn("_book", F.lit(True))
+    r = reqs.join(state, "book_id", "left").withColumn("_book", F.coalesce("_book", F.lit(False)))
+    return flag_in(r, lib.readers.select("reader_id"), "reader_id", "_reader")
+
+
 def checkout_books(lib: Library, requests: DataFrame, start_after: int | None = None) -> CheckoutResult:
     """Open loans for checkout requests; reject unknown books, readers, copies out.
 
@@ -81,23 +82,18 @@ def checkout_books(lib: Library, requests: DataFrame, start_after: int | None =
     request, numbered after ``start_after`` (default: the largest loan id) in
     seq order.
     """
-    reqs = one_copy(requests, CHECKOUT_REQUESTS).select("seq", "requested_at", "book_id", "reader_id")
-    out_copies = open_loans_of(lib.borrowings).select("book_id")
-    copies = lib.books.select("book_id").where(F.col("book_id").isNotNull()).distinct()
-    state = flag_in(copies, out_copies, "book_id", "_out").withColumn("_book", F.lit(True))
-    r = reqs.join(state, "book_id", "left").withColumn("_book", F.coalesce("_book", F.lit(False)))
-    r = flag_in(r, lib.readers.select("reader_id"), "reader_id", "_reader")
-    valid = r.where(F.col("_book") & F.col("_reader") & ~F.col("_out"))
-    r = _mark(r, _winners(valid, "book_id").select("seq"), "_won")
-    status = (
-        F.when(~F.col("_book"), F.lit("book_not_found"))
-        .when(~F.col("_reader"), F.lit("reader_not_found"))
-        .when(~F.col("_won"), F.lit("already_on_loan"))
-        .otherwise(F.lit("ok"))
+    checked = materialize(checked_checkouts(lib, requests))
+    first = (
+        checked.where(F.col("_book") & F.col("_reader") & ~F.col("_out"))
+        .groupBy("book_id")
+        .agg(
+            F.min("seq").alias("seq"),
+            F.min_by("requested_at", "seq").alias("requested_at"),
+            F.min_by("reader_id", "seq").alias("reader_id"),
+        )
     )
-    r = r.withColumn("status", status)
     start = max_key(lib.borrowings, "borrowing_id") if start_after is None else start_after
-    ok = dense_ids(r.where(F.col("status") == "ok").select("seq", "requested_at", "book_id", "reader_id"), "seq", start, "borrowing_id")
+    ok = dense_ids(first, "seq", start, "borrowing_id")
     new_loans = conform(
         ok.select(
             "borrowing_id",
@@ -109,8 +105,14 @@ def checkout_books(lib: Library, requests: DataFrame, start_after: int | None =
         ),
         BORROWINGS,
     )
-    outcomes = r.select("seq", "status").join(ok.select("seq", "borrowing_id"), "seq", "left")
-    return CheckoutResult(outcomes.select("seq", "status", "borrowing_id"), new_loans)
+    status = (
+        F.when(~F.col("_book"), F.lit("book_not_found"))
+        .when(~F.col("_reader"), F.lit("reader_not_found"))
+        .when(F.col("borrowing_id").isNull(), F.lit("already_on_loan"))
+        .otherwise(F.lit("ok"))
+    )
+    outcomes = checked.join(ok.select("seq", "borrowing_id"), "seq", "left")
+    return CheckoutResult(outcomes.select("seq", status.alias("status"), "borrowing_id"), new_loans)
 
 
 # ---------------------------------------------------------------- returns
@@ -149,10 +151,10 @@ def return_books(lib: Library, requests: DataFrame) -> ReturnResult:
     reqs = one_copy(requests, RETURN_REQUESTS).select("seq", "requested_at", "borrowing_id")
     open_ids = open_loans_of(lib.borrowings).select("borrowing_id")
     eligible = reqs.join(open_ids, "borrowing_id", "left_semi")
-    closures = (
+    closures = materialize(
         eligible.groupBy("borrowing_id")
-        .agg(F.min(F.struct("seq", "requested_at")).alias("_first"))
-        .select("borrowing_id", F.col("_first.seq").alias("seq"), utc_date(F.col("_first.requested_at")).alias("return_date"))
+        .agg(F.min("seq").alias("seq"), F.min_by("requested_at", "seq").alias("requested_at"))
+        .select("borrowing_id", "seq", utc_date(F.col("requested_at")).alias("return_date"))
     )
     outcomes = _mark(reqs.select("seq"), closures, "_ok").select(
         "seq", F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("no_op")).alias("status")
@@ -194,19 +196,18 @@ def add_readers(lib: Library, requests: DataFrame, taken: DataFrame | None = Non
     claimed = lib.readers.select("email")
     if taken is not None:
         claimed = claimed.unionByName(taken.select("email"))
-    r = flag_in(reqs, claimed, "email", "_taken")
-    contenders = r.where(F.col("_valid") & ~F.col("_taken"))
-    winners = _winners(contenders, "email").select("seq").unionByName(contenders.where(F.col("email").isNull()).select("seq"))
-    r = _mark(r, winners, "_won")
-    status = (
-        F.when(~F.col("_valid"), F.lit("invalid")).when(~F.col("_won"), F.lit("duplicate_email")).otherwise(F.lit("ok"))
-    )
-    r = r.withColumn("status", status)
+    checked = materialize(flag_in(reqs, claimed, "email", "_taken"))
+    contenders = checked.where(F.col("_valid") & ~F.col("_taken"))
+    first = contenders.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("seq").alias("seq"))
+    accepted = contenders.join(first.select("seq"), "seq", "left_semi").unionByName(contenders.where(F.col("email").isNull()))
     start = max_key(lib.readers, "reader_id") if start_after is None else start_after
-    ok = dense_ids(r.where(F.col("status") == "ok").select("seq", "requested_at", "full_name", "email", "phone"), "seq", start, "reader_id")
+    ok = dense_ids(accepted.select("seq", "requested_at", "full_name", "email", "phone"), "seq", start, "reader_id")
     new_readers = conform(ok.withColumn("registration_date", utc_date(F.col("requested_at"))), READERS)
-    outcomes = r.select("seq", "status").join(ok.select("seq", "reader_id"), "seq", "left")
-    return SignupResult(outcomes.select("seq", "status", "reader_id"), new_readers)
+    status = (
+        F.when(~F.col("_valid"), F.lit("invalid")).when(F.col("reader_id").isNull(), F.lit("duplicate_email")).otherwise(F.lit("ok"))
+    )
+    outcomes = checked.join(ok.select("seq", "reader_id"), "seq", "left")
+    return SignupResult(outcomes.select("seq", status.alias("status"), "reader_id"), new_readers)
 
 
 # ---------------------------------------------------------------- get or create
@@ -228,7 +229,7 @@ def get_or_create(table: DataFrame, key: str, offered: DataFrame, fill: dict[str
     """
     held = table.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(key).alias(key))
     names = offered.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("seq").alias("seq"))
-    known = names.join(held, "name", "left")
+    known = materialize(names.join(held, "name", "left"))
     start = max_key(table, key) if start_after is None else start_after
     fresh = dense_ids(known.where(F.col(key).isNull()).select("name", "seq"), "seq", start, key)
     created = fresh.select(key, "name", *[v.alias(c) for c, v in fill.items()])
@@ -293,7 +294,7 @@ def add_books(lib: Library, requests: DataFrame, start_after: dict[str, int] | N
         & F.col("genre_name").isNotNull()
         & fits(F.col("genre_name"), 50)
     )
-    r = reqs.select(
+    checked = reqs.select(
         "seq",
         cut(F.col("title"), 200).alias("title"),
         cut(F.col("author_name"), 100).alias("author_name"),
@@ -302,6 +303,7 @@ def add_books(lib: Library, requests: DataFrame, start_after: dict[str, int] | N
         "pages",
         F.when(valid, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
     )
+    r = materialize(checked)
     ok = r.where(F.col("status") == "ok")
     authors = get_or_create(
         lib.authors,

@@ -7,13 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 #: Settings the plans rely on: adaptive execution re-plans joins from real sizes,
-#: splits skewed join partitions and coalesces small shuffle partitions.
+#: splits skewed join partitions and coalesces small shuffle partitions. Checkpoints
+#: that no plan refers to any more are removed.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -62,9 +62,11 @@ def test_table_sink_refuses_existing_folder(spark, scratch):
     assert raised
 
 
-def test_table_scan_counts(spark):
-    got = {r.table: (r.rows, r.distinct_rows) for r in jobs.table_scan(spark, FOLDER).collect()}
-    assert len(got) == 9 and all(rows >= distinct > 0 for rows, distinct in got.values())
+def test_table_scan_counts_every_row(spark):
+    from conftest import canon, duck, odd_dir
+
+    folder = odd_dir()
+    assert canon(jobs.table_scan(spark, folder).collect()) == canon(duck(folder).sql(jobs.TABLE_SCAN_SQL).fetchall())
 
 
 def test_bulk_load_matches_reference_sql(spark, scratch):

@@ -72,13 +72,13 @@ def test_incremental_append_continues_ids_and_refers_to_earlier_rows(spark):
     lib = base_library(spark)
     later = spark.createDataFrame([a for a in AUTHORS[3:]], "pos bigint, name string, birth_year int, country string")
     authors, bad = L.incremental_append(lib, SPECS["authors"], later, F.lit(dt.date(2025, 1, 1)), "pos")
-    assert {r.author_id: r.name for r in authors.collect()} == {**{a[0]: a[1] for a in AUTHORS[:3]}, 9: "Ильдар Сафин", 10: "Нина Орлик"}
+    assert {r.author_id: r.name for r in authors.collect()} == {9: "Ильдар Сафин", 10: "Нина Орлик"}
     assert bad.count() == 0
     # Loans arrive without ids and dates and refer to copies and readers of both parts.
     full = library(spark)
     batch = spark.createDataFrame([(1, 21, 2), (2, 42, 9), (3, 99, 2)], "seq bigint, book_id bigint, reader_id bigint")
-    table, bad = L.incremental_append(full, LOANS, batch, F.lit(dt.date(2025, 1, 1)), "seq")
-    added = {r.borrowing_id: r for r in table.collect() if r.borrowing_id > 111}
+    loans, bad = L.incremental_append(full, LOANS, batch, F.lit(dt.date(2025, 1, 1)), "seq")
+    added = {r.borrowing_id: r for r in loans.collect()}
     assert sorted(added) == [112, 113]
     assert added[113].book_id == 42 and added[113].borrow_date == dt.date(2025, 1, 1) and added[113].returned is False
     assert [tuple(r) for r in bad.collect()] == [("borrowings", 114, "foreign_key", "book_id")]
@@ -91,6 +91,6 @@ def test_incremental_append_rejects_values_already_taken(spark):
         [(1, "Новый", "lev@example.org", None), (2, "Другой", "fresh@example.org", None), (3, "Третий", "fresh@example.org", None)],
         "seq bigint, full_name string, email string, phone string",
     )
-    table, bad = L.incremental_append(lib, SPECS["readers"], batch, F.lit(dt.date(2025, 1, 1)), "seq")
+    readers, bad = L.incremental_append(lib, SPECS["readers"], batch, F.lit(dt.date(2025, 1, 1)), "seq")
     assert sorted(tuple(r) for r in bad.collect()) == [("readers", 10, "unique", "email"), ("readers", 12, "unique", "email")]
-    assert sorted(r.reader_id for r in table.collect()) == [2, 5, 6, 9, 11]
+    assert [r.reader_id for r in readers.collect()] == [11]

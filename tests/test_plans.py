@@ -2,8 +2,10 @@
 
 from conftest import scale_dir
 
+from shelfwork.operators.integrity import row_violations
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
+from shelfwork.schema import LIBRARY_TABLES
 from shelfwork.sources.tables import read_library, read_table
 
 
@@ -28,6 +30,11 @@ def test_open_loans_filter_is_pushed_to_the_scan(spark):
 
 def test_checkout_plan_has_no_python(spark):
     folder = scale_dir("sf0.001")
-    res = W.checkout_books(read_library(spark, folder), read_table(spark, folder, "checkout_requests"))
-    plan = _plan(res.outcomes)
+    plan = _plan(W.checked_checkouts(read_library(spark, folder), read_table(spark, folder, "checkout_requests")))
     assert "Python" not in plan
+
+
+def test_rules_about_single_rows_take_one_scan(spark):
+    lib = read_library(spark, scale_dir("sf0.001"))
+    for spec in LIBRARY_TABLES:
+        assert _plan(row_violations(lib.table(spec.name), spec)).count("FileScan") == 1
