@@ -12,8 +12,10 @@ ones together, and all but the first are marked. Equal strings of one batch are
 before the shuffle: only their first occurrence travels, so a passage that a third of all
 documents share sends a few strings a task.
 
-Null and empty texts have no words. Texts shorter than a window lose nothing. A null
-``doc_id`` sorts first. Rows that repeat an id are judged alike and don't remove each other.
+Null and empty texts have no words. Texts shorter than a window lose nothing. Rows that
+repeat both id and text are one document: they are judged alike and don't remove each other.
+Different texts under one id are documents of their own, in the order of their digests. So is
+every row with a null ``doc_id``; these sort first.
 """
 
 from __future__ import annotations
@@ -32,11 +34,9 @@ WINDOW = 20
 #: Bytes of text for each bucket.
 BUCKET_BYTES = 4 << 20
 _FIRST_ID = -(1 << 63)
-_TRAVEL = "bucket long, size long, ids array<long>, starts array<long>, packed binary, done_ids array<long>, done_from array<long>, done_to array<long>"
-_ARROW = pa.schema([
-    ("bucket", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("packed", pa.binary()),
-    ("done_ids", pa.list_(pa.int64())), ("done_from", pa.list_(pa.int64())), ("done_to", pa.list_(pa.int64())),
-])
+_LISTS = ("ids", "rows", "starts", "done_ids", "done_rows", "done_from", "done_to")
+_TRAVEL = "bucket long, size long, packed binary, " + ", ".join(f"{name} array<long>" for name in _LISTS)
+_ARROW = pa.schema([("bucket", pa.int64()), ("size", pa.int64()), ("packed", pa.binary()), *((name, pa.list_(pa.int64())) for name in _LISTS)])
 
 
 def smallest_in_reach(x: np.ndarray, reach: int) -> np.ndarray:
@@ -64,8 +64,8 @@ def super_kmers(hashes: np.ndarray, first: np.ndarray, window: int):
     return owner[at], at, many, least[at]
 
 
-def _packed(ids: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[dict]:
-    """Rows of ``_TRAVEL`` for some texts (words between single blanks)."""
+def _packed(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[dict]:
+    """Rows of ``_TRAVEL`` for some texts (words between single blanks); ``ids`` and ``rows`` together name a document."""
     array = pa.array(texts, pa.binary()).cast(pa.large_string())
     hashes, first, begins = hash_words(array)
     owner, at, many, least = super_kmers(hashes, first, window)
@@ -77,33 +77,38 @@ def _packed(ids: np.ndarray, texts: list[bytes], window: int, buckets: int) -> I
     inner = last < first[owner + 1]
     ends = np.where(inner, begins[np.minimum(last, len(begins) - 1)] - 1, text_ends[owner])
     starts, bucket = at - first[owner], (mix64(least) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((starts, ids[owner]))
-    seen: set[bytes] = set()
+    order = np.lexsort((starts, rows[owner], ids[owner]))
+    place = np.cumsum(np.r_[False, np.any([np.diff(x[order]) != 0 for x in (starts, rows[owner], ids[owner])], axis=0)])
+    seen: dict[bytes, int] = {}
     travels, settled = [], []
     strings = []
-    for k, a, b in zip(order.tolist(), begins[at[order]].tolist(), ends[order].tolist()):
+    for k, here, a, b in zip(order.tolist(), place.tolist(), begins[at[order]].tolist(), ends[order].tolist()):
         string = raw[a:b]
-        if string in seen:
-            settled.append(k)
-        else:
-            seen.add(string)
+        earliest = seen.get(string)
+        if earliest is None:
+            seen[string] = here
             travels.append(k)
             strings.append(string)
+        elif earliest != here:  # else it is the first occurrence again, in a repeated row
+            settled.append(k)
     del seen
-    none = {"done_ids": [], "done_from": [], "done_to": []}
+    none = dict.fromkeys(_LISTS, [])
     travels = np.array(travels)
     by_bucket = np.argsort(bucket[travels], kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[travels[by_bucket]])) + 1
     for part in np.split(by_bucket, cuts):
         own = travels[part]
         joined = b"\n".join([strings[k] for k in part])
-        yield {"bucket": int(bucket[own[0]]), "size": len(joined), "ids": ids[owner[own]], "starts": starts[own], "packed": pa.compress(joined, "zstd", asbytes=True), **none}
+        yield none | {
+            "bucket": int(bucket[own[0]]), "size": len(joined), "packed": pa.compress(joined, "zstd", asbytes=True),
+            "ids": ids[owner[own]], "rows": rows[owner[own]], "starts": starts[own],
+        }
     if settled:
         own = np.array(settled)
         own_ids, own_starts = ids[owner[own]], starts[own]
-        yield {
-            "bucket": int(own_ids[0] % buckets), "size": 0, "ids": [], "starts": [], "packed": b"",
-            "done_ids": own_ids, "done_from": own_starts, "done_to": own_starts + many[own] + window - 1,
+        yield none | {
+            "bucket": int(own_ids[0] % buckets), "size": 0, "packed": b"",
+            "done_ids": own_ids, "done_rows": rows[owner[own]], "done_from": own_starts, "done_to": own_starts + many[own] + window - 1,
         }
 
 
@@ -113,15 +118,15 @@ def _words(texts: pa.Array) -> list[bytes]:
 
 def repeated_ranges(table: pa.Table, window: int) -> pa.Table:
     """Word ranges ``[from, to)`` of documents that are covered by a bucket's repeated windows."""
-    out = [[c.combine_chunks().flatten().to_numpy(zero_copy_only=False)] for c in (table["done_ids"], table["done_from"], table["done_to"])]
-    ids, starts = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("ids", "starts"))
+    ids, rows, starts, *done = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in _LISTS)
+    out = [[c] for c in done]
     if len(ids):
         strings = []
         for size, packed in zip(table["size"].to_pylist(), table["packed"].to_pylist()):
             if size:
                 strings += pa.decompress(packed, size, "zstd", asbytes=True).split(b"\n")
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
+        order = np.lexsort((starts, rows, ids))
+        ids, rows, starts = ids[order], rows[order], starts[order]
         hashes, first, _ = hash_words(pa.array([strings[k] for k in order.tolist()], pa.binary()).cast(pa.large_string()))
         del strings
         owner = np.repeat(np.arange(len(ids)), np.diff(first))
@@ -134,16 +139,26 @@ def repeated_ranges(table: pa.Table, window: int) -> pa.Table:
         again = np.flatnonzero(earliest != places)
         here, there = places[again], earliest[again]
         word = lambda p: starts[owner[p]] + p - first[owner[p]]
-        real = (ids[owner[here]] != ids[owner[there]]) | (word(here) != word(there))
+        real = (ids[owner[here]] != ids[owner[there]]) | (rows[owner[here]] != rows[owner[there]]) | (word(here) != word(there))
         for k in range(window):
             real &= hashes[here + k] == hashes[there + k]
         here = here[real]
         if len(here):
             cut = np.r_[True, (np.diff(here) != 1) | (np.diff(owner[here]) != 0)]
             begin, end = here[cut], here[np.r_[cut[1:], True]]
-            for column, value in zip(out, (ids[owner[begin]], word(begin), word(end) + window)):
+            for column, value in zip(out, (ids[owner[begin]], rows[owner[begin]], word(begin), word(end) + window)):
                 column.append(value)
-    return pa.table({name: np.concatenate(c).astype(np.int64) for name, c in zip(("id", "from", "to"), out)})
+    return pa.table({name: np.concatenate(c).astype(np.int64) for name, c in zip(("id", "row", "from", "to"), out)})
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id`` and ``_row``, which name each row's document.
+
+    Rows with a null id are stored with their numbers, so that every later scan sees the same ones.
+    """
+    known = docs.where("doc_id is not null").withColumns({"_id": F.col("doc_id").cast("long"), "_row": F.xxhash64("text")})
+    unnamed = docs.where("doc_id is null").withColumns({"_id": F.lit(_FIRST_ID), "_row": F.monotonically_increasing_id()})
+    return known.unionByName(stored(unnamed, "rows-without-id"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -154,14 +169,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 12 << 20):
-                rows = _packed(part["id"].to_numpy(), _words(part["text"]), window, buckets)
-                for row in rows:
+                for row in _packed(part["_id"].to_numpy(), part["_row"].to_numpy(), _words(part["text"]), window, buckets):
                     yield pa.RecordBatch.from_pylist([row], _ARROW)
 
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST_ID))
-    packed = docs.select(own_id.alias("id"), "text").mapInArrow(pack, _TRAVEL)
-    ranges = packed.groupBy("bucket").applyInArrow(lambda table: repeated_ranges(table, window), "id long, from long, to long")
-    removed = stored(ranges, "repeated-ranges").groupBy("id").agg(F.collect_set(F.struct("from", "to")).alias("_removed"))
+    named = _named(docs)
+    packed = named.select("_id", "_row", "text").mapInArrow(pack, _TRAVEL)
+    ranges = packed.groupBy("bucket").applyInArrow(lambda table: repeated_ranges(table, window), "id long, row long, from long, to long")
+    removed = stored(ranges, "repeated-ranges").groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("from", "to")).alias("_removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +196,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     names = docs.columns
     schema = docs.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return docs.withColumn("_id", own_id).join(removed.withColumnRenamed("id", "_id"), "_id", "left").drop("_id").mapInArrow(cut, schema)
+    return named.join(removed, ["_id", "_row"], "left").drop("_id", "_row").mapInArrow(cut, schema)
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-from odd_documents import docs, empty, unique_docs
+from odd_documents import docs, empty, prose, unique_docs
 
 from shelfwork.llm import exact_duplicates, repeated_passages, similar_texts
 from shelfwork.llm.graph import components
@@ -72,19 +72,33 @@ def test_linked_joins_groups_through_a_later_set():
     assert similar_texts.linked(sets, 85).tolist() == [0, 0, 0, 3]
 
 
-def test_repeated_passages(unique_docs):
-    seen, want = set(), {}
-    for r in sorted(unique_docs.collect()):
-        own, gone = words(r.text), set()
+def brute_passages(rows):
+    """Words, removed words and digest of every row; equal rows with an id are one document."""
+    seen, found = set(), {}
+    for r in sorted(set((r.doc_id is not None, r.doc_id or 0, r.text or "") for r in rows)):
+        own, gone = words(r[2]), set()
         for k in range(len(own) - 19):
             window = tuple(own[k : k + 20])
             if window in seen:
                 gone.update(range(k, k + 20))
             seen.add(window)
         kept = " ".join(w for k, w in enumerate(own) if k not in gone)
-        want[r.doc_id] = (len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    found = repeated_passages.repeated_passage_report(unique_docs).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in found} == want
+        found[r] = (len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())
+    return Counter((r.doc_id, *found[r.doc_id is not None, r.doc_id or 0, r.text or ""]) for r in rows)
+
+
+def test_repeated_passages(unique_docs, docs):
+    for table in (unique_docs, docs, docs.coalesce(1)):  # a repeated row in another batch, and in the same one
+        assert Counter(map(tuple, repeated_passages.repeated_passage_report(table).collect())) == brute_passages(table.collect())
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    a, b, c, d = (prose(k, 60) for k in range(10, 14))
+    rows = [(None, a), (None, a), (None, b), (1, a), (2, c), (2, c), (3, c), (3, d)]
+    for parts in (1, 8):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = Counter((r.doc_id, r.text, r.kept_text) for r in repeated_passages.remove_repeats(table).collect())
+        assert found == Counter([(None, a, a), (None, a, ""), (None, b, b), (1, a, ""), (2, c, c), (2, c, c), (3, c, ""), (3, d, d)])
 
 
 def test_empty_tables(empty):
