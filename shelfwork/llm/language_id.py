@@ -59,8 +59,17 @@ SCRIPT_STARTS = np.array([
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point, whether it is a letter or a mark on one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+    """For every code point 2 for a letter, 1 for a mark that may stand on one, and 0 for all others."""
+    kinds = {"L": 2, "M": 1}
+    return np.fromiter((kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)), np.uint8, 0x110000)
+
+
+def _in_words(points: np.ndarray) -> np.ndarray:
+    """Which characters belong to words: runs of letters and marks with one letter at least."""
+    kind = _letters()[points]
+    begins = (kind > 0) & (np.r_[np.uint8(0), kind[:-1]] == 0)
+    spelled = np.r_[np.maximum.reduceat(kind, np.flatnonzero(begins)) == 2 if begins.any() else np.empty(0, bool), False]
+    return (kind > 0) & spelled[np.cumsum(begins) - 1]
 
 
 def _words(texts: pa.Array):
@@ -68,7 +77,7 @@ def _words(texts: pa.Array):
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
     lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     points = np.frombuffer("\n".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    letter = np.r_[_letters()[points], False]
+    letter = np.r_[_in_words(points), False]
     text_starts = np.r_[0, np.cumsum(lengths + 1)]
     kept = np.where(letter, np.r_[points, np.uint32(0)], 0).astype(np.uint32)
     before = np.r_[np.uint32(0), kept[:-1]]
