@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.llm import benchmark_overlap, exact_duplicates, language_id, language_model, personal_data, repeated_passages, similar_texts, source_mixing, toxicity
+from shelfwork.llm import benchmark_overlap, exact_duplicates, fill_in_middle, language_id, language_model, personal_data, repeated_passages, similar_texts, source_mixing, toxicity, word_pieces
 from shelfwork.llm.tables import read
 
 
@@ -51,3 +51,13 @@ def repeated_passage_report(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_report(spark: SparkSession, tables: str) -> DataFrame:
     """How probable each document is under a model of the collection's language."""
     return language_model.language_model_report(read(spark, tables, "documents"))
+
+
+def fill_in_middle_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is rearranged for training on filling in a missing middle."""
+    return fill_in_middle.fill_in_middle_report(read(spark, tables, "documents"))
+
+
+def token_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's tokens under a byte-pair vocabulary, and the text decoded from them, as digests."""
+    return word_pieces.token_report(read(spark, tables, "documents"))
