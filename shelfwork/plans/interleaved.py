@@ -4,24 +4,21 @@ When both logs are merged, a return can free a copy for a later checkout, and a
 return can name a loan that a checkout earlier in the same log opened. The
 result must equal handling the merged log one request at a time.
 
-Two facts make this a set computation instead of a loop over requests:
-
-* A copy's ok checkouts form a chain. The copy is free from some moment ``t``
-  (the start, or when its last open loan was closed); the next ok checkout is
-  the first valid checkout of that copy after ``t``; the copy is free again
-  from the first return that names the loan it opened. Each link of every
-  copy's chain is one ``min(seq)`` aggregation over all copies at once, so the
-  number of Spark jobs is the length of the longest chain, not the number of
-  requests, and a copy asked for by many requests is still combined map-side.
-
-* New loans are named by id, and the k-th ok checkout of the whole log gets id
-  ``max + k``. Which loan a return names is therefore only known once the
-  checkouts before it are settled. The plan guesses the mapping from new ids to
-  checkouts (first: no new loan is ever returned), computes all chains under the
-  guess, renumbers the ok checkouts, and repeats until the mapping of every id
-  that some return names is unchanged. A mapping that reproduces itself gives
-  exactly the one-at-a-time result, and each round settles at least the first
-  request where the previous guess went wrong, so the loop ends.
+This is a set computation instead of a loop over requests, because two things hold:
+
+* A copy is free from some moment on (the start, or when its last open loan is closed), and
+  the first valid checkout after it is ok, whatever happens elsewhere. So ok checkouts are
+  only ever added: one per copy at first, and one more each time a return of a new loan is
+  known to free its copy.
+
+* New loans are numbered in the order of their checkouts. An added checkout shifts the
+  numbers behind it, and with them the loans that later returns name, but nothing before it.
+
+Each round numbers the ok checkouts that aren't settled yet, looks up the loans that returns
+name, and finds the checkouts that these returns would make ok. All before the earliest such
+checkout is final: the numbers given there, and the returns of those loans. The next round
+starts from that point, so settled work is never done again. Every round but the last settles
+one return at least, and usually a great many.
 """
 
 from __future__ import annotations
@@ -32,15 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import utc_date
-from shelfwork.operators.relational import dense_ids, flag_in, materialize, max_key, one_copy
+from shelfwork.operators.relational import dense_ids, flag_in, materialize, max_key, one_copy, union_all
 from shelfwork.plans.workflows import close_loans, open_loans_of
 from shelfwork.schema import BORROWINGS, CHECKOUT_REQUESTS, RETURN_REQUESTS
 from shelfwork.sources.tables import Library, conform
 
-_BEFORE_ALL = -(2**63)
-
 #: Requests for one copy are dealt to so many tasks.
 COPY_PARTS = 16
+#: Results of so many rounds are stored as one.
+MERGE_ROUNDS = 16
 
 
 @dataclass(frozen=True)
@@ -49,36 +46,48 @@ class InterleavedResult:
     opened: DataFrame  # loans opened by ok checkouts (borrowings rows, still open)
     closes: DataFrame  # borrowing_id, return_date of every loan closed by the log
     borrowings: DataFrame  # the loan table after the whole log
-    rounds: int  # guesses of the new-id mapping needed
+    rounds: int  # times that unsettled checkouts were numbered
 
 
-def _chains(valid: DataFrame, start: DataFrame, closes: DataFrame) -> DataFrame:
-    """Ok checkouts of every copy's chain.
+def _new_loans(valid: DataFrame, first: DataFrame, returns: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame, int]:
+    """Loans opened by the log, those of them that it closes, and the rounds needed.
 
-    ``valid`` (seq, book_id) are checkouts of a known copy by a known reader;
-    ``start`` (book_id, free_from) says when each copy is first free;
-    ``closes`` (seq, free_from) says when the loan opened by checkout ``seq`` is
-    returned. Returns (seq, book_id) of the ok checkouts.
+    ``valid`` (seq, book_id) are checkouts of a known copy by a known reader, ``first`` those
+    of them that are ok without any return of a new loan, at most one per copy. ``returns``
+    (seq, requested_at, borrowing_id) name loans above ``last_id``. The results have columns
+    (borrowing_id, seq, book_id) and (borrowing_id, close_seq, close_at).
     """
     parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)))
-    valid = valid.withColumn("part", F.pmod("seq", F.lit(COPY_PARTS)).cast("int"))
-    frontier = materialize(start)
-    taken = []
-    while not frontier.isEmpty():
-        nxt = materialize(
-            valid.join(frontier.withColumn("part", parts), ["book_id", "part"])
-            .where(F.col("seq") > F.col("free_from"))
-            .groupBy("book_id")
-            .agg(F.min("seq").alias("seq"))
+    asked = valid.select(F.col("seq").alias("next_seq"), F.col("book_id").alias("_copy"), F.pmod("seq", F.lit(COPY_PARTS)).cast("int").alias("_part"))
+    opened, closed, waiting, rounds = [], [], first, 0
+    while True:
+        rounds += 1
+        numbered = dense_ids(waiting, "seq", last_id, "borrowing_id")
+        ends = (
+            returns.select("borrowing_id", F.col("seq").alias("close_seq"), "requested_at")
+            .join(numbered, "borrowing_id")
+            .where(F.col("close_seq") > F.col("seq"))
+            .groupBy("borrowing_id", "seq", "book_id")
+            .agg(F.min(F.struct("close_seq", "requested_at")).alias("end"))
+            .select("borrowing_id", "seq", "book_id", "end.close_seq", F.col("end.requested_at").alias("close_at"), parts.alias("part"))
         )
-        taken.append(nxt)
-        frontier = materialize(nxt.join(closes, "seq").select("book_id", "free_from"))
-    if not taken:
-        return valid.limit(0).select("seq", "book_id")
-    out = taken[0]
-    for t in taken[1:]:
-        out = out.unionByName(t)
-    return out.select("seq", "book_id")
+        frees = (F.col("_copy") == F.col("book_id")) & (F.col("_part") == F.col("part")) & (F.col("next_seq") > F.col("close_seq"))
+        ends = materialize(
+            ends.join(asked, frees, "left")
+            .groupBy("borrowing_id", "seq", "book_id", "close_seq", "close_at")
+            .agg(F.min("next_seq").alias("next_seq"))
+        )
+        horizon = ends.agg(F.min("next_seq")).first()[0]
+        if horizon is None:
+            return union_all([*opened, numbered]), union_all([*closed, ends]).select("borrowing_id", "close_seq", "close_at"), rounds
+        settled, sure = numbered.where(F.col("seq") < horizon), ends.where(F.col("seq") < horizon)
+        opened.append(settled)
+        closed.append(sure)
+        last_id = settled.agg(F.max("borrowing_id")).first()[0]
+        added = sure.where(F.col("next_seq").isNotNull()).select(F.col("next_seq").alias("seq"), "book_id")
+        waiting = numbered.where(F.col("seq") >= horizon).select("seq", "book_id").unionByName(added)
+        if rounds % MERGE_ROUNDS == 0:  # keeps the plan of the result short
+            opened, closed = [materialize(union_all(opened))], [materialize(union_all(closed))]
 
 
 def interleaved_desk_log(
@@ -117,44 +126,13 @@ def interleaved_desk_log(
     blocked = held.groupBy("book_id").agg(
         F.max("_closed_at").alias("_last"), F.max(F.col("_closed_at").isNull().cast("int")).alias("_never")
     )
-    start = (
-        valid.select("book_id")
-        .distinct()
-        .join(blocked, "book_id", "left")
-        .where(F.coalesce(F.col("_never"), F.lit(0)) == 0)
-        .select("book_id", F.coalesce(F.col("_last"), F.lit(_BEFORE_ALL)).alias("free_from"))
-    )
+    free = valid.join(blocked, "book_id", "left").where(F.col("_last").isNull() & F.col("_never").isNull() | (F.col("_never") == 0) & (F.col("seq") > F.col("_last")))
+    first = free.groupBy("book_id").agg(F.min("seq").alias("seq"))
 
     # Returns that name ids above every existing loan may close loans opened in the log.
     new_refs = materialize(rt.where(F.col("borrowing_id") > F.lit(first_new)))
-    named = materialize(new_refs.select("borrowing_id").distinct())
-
-    mapping = named.limit(0).withColumn("opened_by", F.lit(0).cast("bigint"))
-    ok = None
-    rounds = 0
-    while True:
-        rounds += 1
-        closes_by_id = materialize(
-            new_refs.join(mapping, "borrowing_id")
-            .where(F.col("seq") > F.col("opened_by"))
-            .groupBy("borrowing_id", "opened_by")
-            .agg(F.min(F.struct("seq", "requested_at")).alias("_c"))
-            .select("borrowing_id", "opened_by", F.col("_c.seq").alias("close_seq"), F.col("_c.requested_at").alias("close_at"))
-        )
-        closes = closes_by_id.select(F.col("opened_by").alias("seq"), F.col("close_seq").alias("free_from"))
-        if ok is None:
-            ok = materialize(_chains(valid, start, closes))
-        else:
-            # Only copies whose checkouts gained or lost a mapped id can change their chain.
-            moved = changed.select(F.col("opened_by").alias("seq")).join(valid, "seq").select("book_id").distinct()
-            redo = _chains(valid.join(moved, "book_id", "left_semi"), start.join(moved, "book_id", "left_semi"), closes)
-            ok = materialize(ok.join(moved, "book_id", "left_anti").unionByName(redo))
-        numbered = dense_ids(ok.select("seq"), "seq", first_new, "borrowing_id")
-        new_mapping = materialize(numbered.join(named, "borrowing_id").select("borrowing_id", F.col("seq").alias("opened_by")))
-        changed = materialize(new_mapping.exceptAll(mapping).unionByName(mapping.exceptAll(new_mapping)))
-        mapping = new_mapping
-        if changed.isEmpty():
-            break
+    numbered, closes_by_id, rounds = _new_loans(valid, first, new_refs, first_new)
+    numbered = numbered.select("seq", "borrowing_id")
 
     # Outcomes of checkouts.
     co_out = co.join(numbered, "seq", "left").select(

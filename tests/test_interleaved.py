@@ -68,3 +68,13 @@ def test_copies_with_two_open_loans_wait_for_both(spark):
     rt = spark.createDataFrame([(1, ts(1), 1), (3, ts(1), 2)], SPECS["return_requests"].schema)
     res = check(lib, co, rt)
     assert {r.seq: r.status for r in res.outcomes.collect()} == {1: "ok", 2: "already_on_loan", 3: "ok", 4: "ok"}
+
+
+@pytest.mark.parametrize("returns", [8, 20])
+def test_rounds_follow_the_returns_that_shift_ids(spark, returns):
+    """One copy borrowed and returned in turn, while every return names the loan just opened."""
+    lib = library(spark)
+    co = [(4 * k + 1, ts(1), 21, 2) for k in range(returns + 1)] + [(4 * k + 3, ts(1), 22 + k, 5) for k in range(8)]
+    rt = [(4 * k + 2, ts(2), 112 + k) for k in range(returns)]
+    res = check(lib, spark.createDataFrame(co, SPECS["checkout_requests"].schema), spark.createDataFrame(rt, SPECS["return_requests"].schema))
+    assert res.rounds <= returns + 1
