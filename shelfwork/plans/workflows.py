@@ -93,7 +93,12 @@ def checkout_books(lib: Library, requests: DataFrame, start_after: int | None =
         )
     )
     start = max_key(lib.borrowings, "borrowing_id") if start_after is None else start_after
-    ok = dense_ids(first, "seq", start, "borrowing_id")
+    return lend(checked, first, start)
+
+
+def lend(checked: DataFrame, first: DataFrame, start: int) -> CheckoutResult:
+    """Open a loan for each of the ``first`` requests, and tell what became of all ``checked`` ones."""
+    ok = dense_ids(first.select("seq", "requested_at", "book_id", "reader_id"), "seq", start, "borrowing_id")
     new_loans = conform(
         ok.select(
             "borrowing_id",
@@ -141,6 +146,10 @@ def close_loans(borrowings: DataFrame, closures: DataFrame) -> DataFrame:
     )
 
 
+def return_status(closes: Column) -> Column:
+    return F.when(closes, F.lit("ok")).otherwise(F.lit("no_op"))
+
+
 def return_books(lib: Library, requests: DataFrame) -> ReturnResult:
     """Close the open loans named by return requests.
 
@@ -156,9 +165,7 @@ def return_books(lib: Library, requests: DataFrame) -> ReturnResult:
         .agg(F.min("seq").alias("seq"), F.min_by("requested_at", "seq").alias("requested_at"))
         .select("borrowing_id", "seq", utc_date(F.col("requested_at")).alias("return_date"))
     )
-    outcomes = _mark(reqs.select("seq"), closures, "_ok").select(
-        "seq", F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("no_op")).alias("status")
-    )
+    outcomes = _mark(reqs.select("seq"), closures, "_ok").select("seq", return_status(F.col("_ok")).alias("status"))
     return ReturnResult(outcomes, closures, close_loans(lib.borrowings, closures))
 
 
@@ -171,7 +178,7 @@ class SignupResult:
     new_readers: DataFrame  # readers rows
 
 
-def _stored_reader_fields(reqs: DataFrame) -> DataFrame:
+def stored_reader_fields(reqs: DataFrame) -> DataFrame:
     valid = F.col("full_name").isNotNull() & fits(F.col("full_name"), 100) & fits(F.col("email"), 100) & fits(F.col("phone"), 20)
     return reqs.select(
         "seq",
@@ -192,7 +199,7 @@ def add_readers(lib: Library, requests: DataFrame, taken: DataFrame | None = Non
     empty string does); else ``ok``. ``taken`` may add e-mails claimed elsewhere
     (a column ``email``).
     """
-    reqs = _stored_reader_fields(one_copy(requests, READER_REQUESTS))
+    reqs = stored_reader_fields(one_copy(requests, READER_REQUESTS))
     claimed = lib.readers.select("email")
     if taken is not None:
         claimed = claimed.unionByName(taken.select("email"))
@@ -201,6 +208,11 @@ def add_readers(lib: Library, requests: DataFrame, taken: DataFrame | None = Non
     first = contenders.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("seq").alias("seq"))
     accepted = contenders.join(first.select("seq"), "seq", "left_semi").unionByName(contenders.where(F.col("email").isNull()))
     start = max_key(lib.readers, "reader_id") if start_after is None else start_after
+    return register(checked, accepted, start)
+
+
+def register(checked: DataFrame, accepted: DataFrame, start: int) -> SignupResult:
+    """Add a reader for each ``accepted`` request, and tell what became of all ``checked`` ones."""
     ok = dense_ids(accepted.select("seq", "requested_at", "full_name", "email", "phone"), "seq", start, "reader_id")
     new_readers = conform(ok.withColumn("registration_date", utc_date(F.col("requested_at"))), READERS)
     status = (

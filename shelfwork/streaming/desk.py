@@ -1,32 +1,31 @@
 """The desk's jobs as Structured Streaming queries with exactly-once effects.
 
-Each request log is read as a file stream with its declared schema, in seq
-order (the files of a log arrive in seq order; each micro-batch's requests
-follow all earlier ones). Repeated deliveries are dropped across micro-batches
-and restarts by Spark's stateful ``dropDuplicates`` on ``seq``, whose state is
-committed in the query's checkpoint together with the batch.
-
-Each micro-batch is handed to ``foreachBatch``, which runs the batch job of
-:mod:`shelfwork.plans.workflows` on the tables as left by the earlier batches
-and commits its effects write-once under ``batches/<batch id>/``. When a query
-restarts, Spark replays any batch whose commit it had not recorded with the
-same id and rows; outputs that batch already committed are reused and nothing
-is applied twice. The state a batch sees is read only from batches with a
-smaller id, so a replay sees exactly what the first attempt saw.
-
-For very long logs, run with the RocksDB state store provider so the seen-seq
-state lives on disk rather than in executor memory.
+Each request log is read as a file stream with its declared schema; its files arrive in seq
+order. Who is first to ask for a copy, to return a loan or to use an e-mail is kept in Spark's
+keyed streaming state (``transformWithState``), which starts from the stored tables and is
+committed in the query's checkpoint together with the batch. Names of authors and genres
+are looked up in the tables instead, because later books need their ids.
+
+``foreachBatch`` then numbers new rows in seq order and writes what a micro-batch added to a
+folder of its own, once. When a query restarts, Spark replays any batch whose end it had not
+recorded, with the same id, rows and state; outputs which that batch already committed are
+reused and nothing is applied twice. The last number given out is handed from batch to batch.
+
+Copies and readers are looked up in the stored tables once per micro-batch, so let a
+micro-batch hold many requests where these tables are large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import BooleanType, StructType
 
-from shelfwork.operators.relational import materialize, max_key
+from shelfwork.functions.text import utc_date
+from shelfwork.operators.relational import flag_in, materialize, max_key
 from shelfwork.plans import reports as R
 from shelfwork.plans import traffic as T
 from shelfwork.plans import workflows as W
@@ -35,6 +34,12 @@ from shelfwork.schema import AUTHORS, BOOKS, BORROWINGS, GENRES, READERS, SPECS,
 from shelfwork.sources.store import OutputStore
 from shelfwork.sources.tables import read_library
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+#: Requests that can't claim anything are dealt to so many keys.
+IDLE_KEYS = 64
+
 
 def request_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of requests from Parquet files arriving under ``source`` in seq order."""
@@ -42,126 +47,165 @@ def request_stream(spark: SparkSession, source: str, schema: StructType, files_p
 
 
 def run_until_drained(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, then stop (resumable from ``checkpoint``)."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process everything available now, then stop (resumable from ``checkpoint``).
+
+    Keyed state needs the RocksDB store, which is chosen for this query only.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(_STATE_STORE, before)
+
+
+class FirstClaim(StatefulProcessor):
+    """Marks the request that takes its key: the eligible one with the lowest seq, if the key is free.
+
+    Only one request is held at a time, however many ask for the same key.
+    """
+
+    def __init__(self, names: list[str]) -> None:
+        self.made = Row(*names, "first")
+
+    def init(self, handle) -> None:
+        self.taken = handle.getValueState("taken", "taken boolean")
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.taken.update((True,))
 
-#: So many outputs of consecutive micro-batches are merged into one, so many of those again, and so on.
-MERGE_EVERY = 16
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        best, free = None, not self.taken.exists()
+        for row in rows:
+            if free and row.eligible and (best is None or row.seq <= best.seq):
+                if best is not None and best.seq != row.seq:
+                    yield self.made(*best, False)
+                best = row
+            elif best is None or row.seq != best.seq:
+                yield self.made(*row, False)
+        if best is not None:
+            self.taken.update((True,))
+            yield self.made(*best, True)
 
+    def close(self) -> None:
+        pass
 
-class _BatchedJob:
-    """Shared bookkeeping: committed per-batch outputs under one store.
 
-    Batch ``b`` writes ``batches/<b>/<name>``. Outputs named in ``state`` are read
-    again by later batches; they are merged in levels, so a row is rewritten once
-    per level and a batch reads a number of outputs that grows with the logarithm
-    of its own. ``outcomes`` is written last and marks the batch as done.
+def first_claims(requests: DataFrame, key: str, eligible: Column, taken: DataFrame) -> DataFrame:
+    """Streamed ``requests`` with ``eligible`` and ``first``: whether a request takes its ``key``.
 
-    Files must arrive in seq order. A request at or below the highest settled seq
-    is a repeated delivery and changes nothing; one that was never handled before
-    raises an error, since its turn has passed.
+    ``taken`` (a column ``key``) lists the keys that are taken when the stream starts for the first time.
     """
+    asked = requests.withColumn("eligible", F.coalesce(eligible, F.lit(False)) & F.col(key).isNotNull())
+    idle = F.concat(F.lit("-"), F.pmod("seq", F.lit(IDLE_KEYS)).cast("string"))
+    asked = asked.withColumn("claim", F.when(F.col("eligible"), F.col(key).cast("string")).otherwise(idle))
+    start = taken.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("claim"), F.lit(True).alias("taken")).distinct()
+    return asked.groupBy("claim").transformWithState(
+        FirstClaim(asked.columns), StructType([*asked.schema.fields]).add("first", BooleanType()), "append", "none", start.groupBy("claim")
+    )
+
+
+class _DeskJob:
+    """Shared bookkeeping: what each micro-batch added, in a folder of its own.
 
-    state: tuple[str, ...] = ()
+    ``outcomes`` is written last and marks the batch as done; ``totals`` holds the highest
+    settled seq and the last numbers given out. A request at or below the highest settled
+    seq is a repeated delivery and changes nothing; one that was never handled before raises
+    an error, since its turn has passed.
+    """
+
+    numbered: tuple[str, ...] = ()  # tables that get new rows
 
     def __init__(self, spark: SparkSession, tables: str, out: str):
         self.spark = spark
         self.lib = read_library(spark, tables)
         self.store = OutputStore(spark, f"{out}/state")
         self.checkpoint = f"{out}/checkpoint"
+        self._found: dict[str, str] = {}
 
-    def _done(self, batch_id: int) -> bool:
-        return self.store.has(f"{_folder(0, batch_id)}/outcomes")
+    def contest(self, requests: DataFrame) -> DataFrame:
+        """What keyed state adds to the streamed requests."""
+        return requests
 
-    def _next(self) -> int:
-        """The number of the first batch that isn't done."""
+    def process(self, rows: DataFrame, batch_id: int, totals: dict[str, int]) -> dict[str, DataFrame]:
+        """Outputs of a micro-batch, ``new_<table>`` of numbered tables included."""
+        raise NotImplementedError
+
+    def _path(self, name: str) -> str:
+        if name not in self._found:
+            self._found[name] = self.store.committed_path(name)
+        return self._found[name]
+
+    def _batches(self) -> int:
+        """How many batches are done."""
         begun = self.store.numbered("batches")
-        return begun[-1] + self._done(begun[-1]) if begun else 0
+        return begun[-1] + self.store.has(f"{_folder(begun[-1])}/outcomes") if begun else 0
 
-    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+    def added(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """Output ``name`` of all batches that are done, or of those below ``before``."""
+        paths = [self._path(f"{_folder(b)}/{name}") for b in range(self._batches() if before is None else before)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _earlier(self, name: str, before: int, schema: StructType) -> DataFrame:
-        """Union of state output ``name`` over the batches below ``before``."""
-        return self._read([self.store.committed_path(f"{b}/{name}") for b in _blocks(before)], schema)
-
-    def _all(self, name: str, schema: StructType) -> DataFrame:
-        return self._earlier(name, self._next(), schema)
+    def table(self, name: str) -> DataFrame:
+        """A stored table with all rows that the stream added."""
+        return self.lib.table(name).unionByName(self.added(f"new_{name}", SPECS[name].schema))
 
-    def outcomes(self, schema: StructType) -> DataFrame:
-        """Outcomes of every batch; they are never merged."""
-        return self._read([self.store.committed_path(f"{_folder(0, b)}/outcomes") for b in range(self._next())], schema)
+    def _totals(self, batch_id: int) -> dict[str, int]:
+        if batch_id == 0:
+            return {name: max_key(self.lib.table(name), SPECS[name].key) for name in self.numbered}
+        stored = self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path(f"{_folder(batch_id - 1)}/totals"))
+        return {r.name: r.value for r in stored.collect()}
 
-    def _commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        outcomes = outputs.pop("outcomes")
-        for name, df in outputs.items():
-            self.store.write(f"{_folder(0, batch_id)}/{name}", df)
-        level, size = 1, MERGE_EVERY
-        while (batch_id + 1) % size == 0:
-            start, step = batch_id + 1 - size, size // MERGE_EVERY
-            for name in ("settled", *self.state):
-                parts = [self.store.committed_path(f"{_folder(level - 1, b)}/{name}") for b in range(start, batch_id + 1, step)]
-                merged = self._read(parts, outputs[name].schema)
-                self.store.write(f"{_folder(level, start)}/{name}", merged.coalesce(max(1, merged.rdd.getNumPartitions() // 8)))
-            level, size = level + 1, size * MERGE_EVERY
-        self.store.write(f"{_folder(0, batch_id)}/outcomes", outcomes)
-
-    def _new(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        """The rows not handled by earlier batches, and the highest seq settled so far."""
-        settled = self._earlier("settled", batch_id, SETTLED_SCHEMA).agg(F.max("seq")).first()[0]
+    def _new(self, rows: DataFrame, batch_id: int, settled: int | None) -> DataFrame:
+        """The rows that earlier batches haven't handled."""
         if settled is None:
-            return rows, None
+            return rows
         repeated = rows.where(F.col("seq") <= settled).select("seq")
         low, high = repeated.agg(F.min("seq"), F.max("seq")).first()
         if low is not None:
-            handled = self.outcomes(SETTLED_SCHEMA).where(F.col("seq").between(low, high))
+            handled = self.added("outcomes", SEQ_SCHEMA, batch_id).where(F.col("seq").between(low, high))
             missed = repeated.join(handled, "seq", "left_anti").first()
             if missed:
                 raise ValueError(f"request {missed.seq} arrived after request {settled} was settled; files must arrive in seq order")
-        return rows.where(F.col("seq") > settled), settled
+        return rows.where(F.col("seq") > settled)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self._done(batch_id):
+        folder = _folder(batch_id)
+        if self.store.has(f"{folder}/requests"):  # a replay; the keyed state still has to take in the whole batch
+            batch.write.format("noop").mode("overwrite").save()
+        if self.store.has(f"{folder}/outcomes"):
             return
-        rows, settled = self._new(materialize(batch.dropDuplicates(["seq"])), batch_id)
-        top = rows.agg(F.coalesce(F.max("seq"), F.lit(settled).cast("bigint")).alias("seq"))
-        self._commit(batch_id, {"settled": top} | self.process(rows, batch_id))
-
-    def process(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        raise NotImplementedError
-
-
-def _folder(level: int, start: int) -> str:
-    return f"batches/{start:012d}" if level == 0 else f"merged-{level}/{start:012d}"
-
+        totals = self._totals(batch_id)
+        # Stored first, so that the state behind the batch is asked once.
+        rows = self._new(self.store.write(f"{folder}/requests", batch.dropDuplicates(["seq"])), batch_id, totals.get("seq"))
+        outputs = self.process(rows, batch_id, totals)
+        outcomes = outputs.pop("outcomes")
+        for name, df in outputs.items():
+            self.store.write(f"{folder}/{name}", df)
+        for name in self.numbered:
+            totals[name] = max(totals[name], max_key(self.store.read(f"{folder}/new_{name}"), SPECS[name].key))
+        totals["seq"] = max_key(rows, "seq") or totals.get("seq")
+        self.store.write(f"{folder}/totals", self.spark.createDataFrame([(k, v) for k, v in totals.items() if v is not None], TOTALS_SCHEMA))
+        self.store.write(f"{folder}/outcomes", outcomes)
 
-def _blocks(before: int) -> list[str]:
-    """Folders that together hold the batches below ``before``, the largest first."""
-    size, level = 1, 0
-    while size * MERGE_EVERY <= before:
-        size, level = size * MERGE_EVERY, level + 1
-    found, start = [], 0
-    while start < before:
-        while start + size > before:
-            size, level = size // MERGE_EVERY, level - 1
-        found.append(_folder(level, start))
-        start += size
-    return found
+    def run(self, source: str, schema: StructType) -> None:
+        run_until_drained(self.contest(request_stream(self.spark, source, schema)), self.checkpoint, self.handle)
 
 
-def _asked(table: DataFrame, key: str, batch: DataFrame, batch_key: str | None = None) -> DataFrame:
-    """Rows of ``table`` whose ``key`` occurs in the batch, so that only these are shuffled later."""
-    return table.join(batch.select(F.col(batch_key or key).alias(key)).distinct(), key, "left_semi").select(table.columns)
+def _folder(batch_id: int) -> str:
+    return f"batches/{batch_id:012d}"
 
 
-SETTLED_SCHEMA = columns("seq BIGINT")
+SEQ_SCHEMA = columns("seq BIGINT")
+TOTALS_SCHEMA = columns("name STRING, value BIGINT")
+CLOSURE_SCHEMA = columns("borrowing_id BIGINT, seq BIGINT, return_date DATE")
 OUTCOME_SCHEMAS = {
     "checkout": columns("seq BIGINT, status STRING, borrowing_id BIGINT"),
     "return": columns("seq BIGINT, status STRING"),
@@ -170,186 +214,126 @@ OUTCOME_SCHEMAS = {
 }
 
 
-class CheckoutStream(_BatchedJob):
-    """Checkout requests as they arrive; loans appended once per ok."""
-
-    state = ("new_loans",)
+class CheckoutStream(_DeskJob):
+    """Checkout requests as they arrive; state: the copies that are out."""
 
-    def __init__(self, spark, tables, out):
-        super().__init__(spark, tables, out)
-        self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
-        self.base_max = max_key(self.lib.borrowings, "borrowing_id")
+    numbered = ("borrowings",)
 
-    def process(self, batch, batch_id):
-        opened = self._earlier("new_loans", batch_id, BORROWINGS.schema)
-        start = max(self.base_max, max_key(opened, "borrowing_id"))
-        lib = self.lib.with_tables(
-            books=_asked(self.lib.books, "book_id", batch),
-            readers=_asked(self.lib.readers, "reader_id", batch),
-            borrowings=_asked(self.base_open.unionByName(opened), "book_id", batch),
-        )
-        res = W.checkout_books(lib, batch, start_after=start)
-        return {"new_loans": res.new_loans, "outcomes": res.outcomes}
-
-    def loans(self) -> DataFrame:
-        """The loan table: the stored loans plus every loan the stream opened."""
-        return self.lib.borrowings.unionByName(self._all("new_loans", BORROWINGS.schema))
+    def contest(self, requests):
+        known = flag_in(flag_in(requests, self.lib.books, "book_id", "_book"), self.lib.readers, "reader_id", "_reader")
+        return first_claims(known, "book_id", F.col("_book") & F.col("_reader"), W.open_loans_of(self.lib.borrowings))
 
+    def process(self, rows, batch_id, totals):
+        res = W.lend(rows, rows.where("first"), totals["borrowings"])
+        return {"new_borrowings": res.new_loans, "outcomes": res.outcomes}
 
-class ReturnStream(_BatchedJob):
-    """Return requests as they arrive; each open loan closed once."""
 
-    state = ("closures",)
+class ReturnStream(_DeskJob):
+    """Return requests as they arrive; state: the loans that the stream has closed."""
 
-    def __init__(self, spark, tables, out):
-        super().__init__(spark, tables, out)
-        self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
+    def contest(self, requests):
+        known = flag_in(requests, W.open_loans_of(self.lib.borrowings), "borrowing_id", "_open")
+        return first_claims(known, "borrowing_id", F.col("_open"), self.lib.borrowings.limit(0))
 
-    def process(self, batch, batch_id):
-        closed = self._earlier("closures", batch_id, columns("borrowing_id BIGINT, seq BIGINT, return_date DATE"))
-        named = _asked(self.base_open, "borrowing_id", batch)
-        still_open = named.join(closed.select("borrowing_id"), "borrowing_id", "left_anti")
-        res = W.return_books(self.lib.with_tables(borrowings=still_open), batch)
-        return {"closures": res.closures, "outcomes": res.outcomes}
+    def process(self, rows, batch_id, totals):
+        closures = rows.where("first").select("borrowing_id", "seq", utc_date(F.col("requested_at")).alias("return_date"))
+        return {"closures": closures, "outcomes": rows.select("seq", W.return_status(F.col("first")).alias("status"))}
 
     def loans(self) -> DataFrame:
-        """The loan table with every closure of the stream merged in."""
-        closed = self._all("closures", columns("borrowing_id BIGINT, seq BIGINT, return_date DATE"))
-        return W.close_loans(self.lib.borrowings, closed)
+        """The loan table with every closure of the stream."""
+        return W.close_loans(self.lib.borrowings, self.added("closures", CLOSURE_SCHEMA))
 
 
-class SignupStream(_BatchedJob):
-    """Sign-ups as they arrive; an e-mail is taken once across all batches."""
+class SignupStream(_DeskJob):
+    """Sign-ups as they arrive; state: the e-mails in use."""
 
-    state = ("new_readers",)
+    numbered = ("readers",)
 
-    def __init__(self, spark, tables, out):
-        super().__init__(spark, tables, out)
-        self.base_emails = materialize(self.lib.readers.select("email").where(F.col("email").isNotNull()).distinct())
-        self.base_max = max_key(self.lib.readers, "reader_id")
+    def contest(self, requests):
+        return first_claims(W.stored_reader_fields(requests), "email", F.col("_valid"), self.lib.readers)
 
-    def process(self, batch, batch_id):
-        added = self._earlier("new_readers", batch_id, READERS.schema)
-        start = max(self.base_max, max_key(added, "reader_id"))
-        lib = self.lib.with_tables(readers=_asked(self.base_emails, "email", batch))
-        res = W.add_readers(lib, batch, taken=_asked(added.select("email"), "email", batch), start_after=start)
+    def process(self, rows, batch_id, totals):
+        res = W.register(rows, rows.where(F.col("first") | F.col("_valid") & F.col("email").isNull()), totals["readers"])
         return {"new_readers": res.new_readers, "outcomes": res.outcomes}
 
-    def readers(self) -> DataFrame:
-        return self.lib.readers.unionByName(self._all("new_readers", READERS.schema))
 
-
-class BookIntakeStream(_BatchedJob):
+class BookIntakeStream(_DeskJob):
     """New copies as they arrive; an author or genre is created on first use only."""
 
-    state = ("new_authors", "new_genres", "new_books")
-
-    def __init__(self, spark, tables, out):
-        super().__init__(spark, tables, out)
-        self.base_max = {name: max_key(self.lib.table(name), SPECS[name].key) for name in ("authors", "genres", "books")}
+    numbered = ("authors", "genres", "books")
 
-    def process(self, batch, batch_id):
-        made = {s.name: self._earlier(f"new_{s.name}", batch_id, s.schema) for s in (AUTHORS, GENRES, BOOKS)}
-        starts = {name: max(self.base_max[name], max_key(df, SPECS[name].key)) for name, df in made.items()}
-        lib = self.lib.with_tables(
-            authors=self.lib.authors.unionByName(made["authors"]), genres=self.lib.genres.unionByName(made["genres"])
-        )
-        res = W.add_books(lib, batch, start_after=starts)
+    def process(self, rows, batch_id, totals):
+        made = {s.name: self.lib.table(s.name).unionByName(self.added(f"new_{s.name}", s.schema, batch_id)) for s in (AUTHORS, GENRES)}
+        res = W.add_books(self.lib.with_tables(**made), rows, start_after=totals)
         return {"new_authors": res.new_authors, "new_genres": res.new_genres, "new_books": res.new_books, "outcomes": res.outcomes}
 
-    def table(self, name: str) -> DataFrame:
-        spec = SPECS[name]
-        return self.lib.table(name).unionByName(self._all(f"new_{name}", spec.schema))
-
 
-class OpenLoansLive(_BatchedJob):
-    """Checkouts and returns as one stream; the open-loan listing kept current.
+class OpenLoansLive(_DeskJob):
+    """Checkouts and returns as one stream; the open loans kept as a table.
 
-    Each batch writes only the loans it opened and closed. Titles and names are
-    joined when the listing is read.
+    Every micro-batch writes the open loans it leaves, at most one or two for each copy, and
+    the next one starts from them. Titles and names are joined when the listing is read.
     """
 
-    state = ("opened", "closed")
-
-    def __init__(self, spark, tables, out):
-        super().__init__(spark, tables, out)
-        self.base_open = materialize(W.open_loans_of(self.lib.borrowings))
-        self.base_max = max_key(self.lib.borrowings, "borrowing_id")
-
-    def process(self, batch, batch_id):
-        opened = self._earlier("opened", batch_id, BORROWINGS.schema)
-        closed = self._earlier("closed", batch_id, CLOSED_SCHEMA)
-        known = self.base_open.unionByName(opened)
-        concerned = _asked(known, "book_id", batch).unionByName(_asked(known, "borrowing_id", batch)).dropDuplicates(["borrowing_id"])
-        lib = self.lib.with_tables(
-            books=_asked(self.lib.books, "book_id", batch),
-            readers=_asked(self.lib.readers, "reader_id", batch),
-            borrowings=materialize(concerned.join(closed, "borrowing_id", "left_anti")),
-        )
-        co = batch.where(F.col("kind") == "checkout").select("seq", "requested_at", "book_id", "reader_id")
-        rt = batch.where(F.col("kind") == "return").select("seq", "requested_at", "borrowing_id")
-        res = interleaved_desk_log(lib, co, rt, start_after=max(self.base_max, max_key(opened, "borrowing_id")))
-        return {"opened": res.opened, "closed": res.closes.select("borrowing_id"), "outcomes": res.outcomes}
+    numbered = ("borrowings",)
 
-    def listing(self) -> DataFrame:
-        known = self.base_open.unionByName(self._all("opened", BORROWINGS.schema))
-        still_open = known.join(self._all("closed", CLOSED_SCHEMA), "borrowing_id", "left_anti")
-        return R.open_loans(self.lib.with_tables(borrowings=still_open))
+    def _open(self, batches: int) -> DataFrame:
+        if batches == 0:
+            return W.open_loans_of(self.lib.borrowings)
+        return self.spark.read.schema(BORROWINGS.schema).parquet(self._path(f"{_folder(batches - 1)}/open_loans"))
 
+    def process(self, rows, batch_id, totals):
+        known = self._open(batch_id)
+        co = rows.where(F.col("kind") == "checkout").select("seq", "requested_at", "book_id", "reader_id")
+        rt = rows.where(F.col("kind") == "return").select("seq", "requested_at", "borrowing_id")
+        res = interleaved_desk_log(self.lib.with_tables(borrowings=known), co, rt, start_after=totals["borrowings"])
+        return {"new_borrowings": res.opened, "open_loans": W.open_loans_of(res.borrowings), "outcomes": res.outcomes}
 
-CLOSED_SCHEMA = columns("borrowing_id BIGINT")
+    def listing(self) -> DataFrame:
+        return R.open_loans(self.lib.with_tables(borrowings=self._open(self._batches())))
 
 
-class TrafficWindows(_BatchedJob):
+class TrafficWindows(_DeskJob):
     """Hourly desk traffic from the merged stream, late requests apart."""
 
-    state = ("top", "counts")
-
-    def process(self, batch, batch_id):
-        tops = self._earlier("top", batch_id, columns("top TIMESTAMP"))
-        prior_max = tops.agg(F.max("top")).first()[0]
-        rows = batch.select("kind", "seq", "requested_at")
-        flagged = T.late_flags(rows, prior_max=F.lit(prior_max).cast("timestamp") if prior_max is not None else None)
-        return {
-            "top": rows.agg(F.max("requested_at").alias("top")),
-            "counts": T.hourly_counts(flagged),
-            "outcomes": rows.select("seq"),
-        }
+    def process(self, rows, batch_id, totals):
+        rows = rows.select("kind", "seq", "requested_at")
+        top = totals.get("latest")
+        flagged = T.late_flags(rows, prior_max=None if top is None else F.timestamp_micros(F.lit(top)))
+        latest = rows.agg(F.max(F.unix_micros("requested_at"))).first()[0]
+        totals["latest"] = max((t for t in (top, latest) if t is not None), default=None)
+        return {"counts": T.hourly_counts(flagged), "outcomes": rows.select("seq")}
 
     def windows(self) -> DataFrame:
-        counts = self._all("counts", columns("kind STRING, window_start TIMESTAMP, requests BIGINT, late BIGINT"))
+        counts = self.added("counts", columns("kind STRING, window_start TIMESTAMP, requests BIGINT, late BIGINT"))
         return counts.groupBy("kind", "window_start").agg(
             F.sum("requests").cast("bigint").alias("requests"), F.sum("late").cast("bigint").alias("late")
         )
 
 
-def _run(job: _BatchedJob, source: str, schema: StructType) -> None:
-    run_until_drained(request_stream(job.spark, source, schema), job.checkpoint, job.handle)
-
-
 def checkout_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     """Run the checkout stream over ``source`` until drained; return all outcomes."""
     job = CheckoutStream(spark, tables, out)
-    _run(job, source, SPECS["checkout_requests"].schema)
-    return job.outcomes(OUTCOME_SCHEMAS["checkout"])
+    job.run(source, SPECS["checkout_requests"].schema)
+    return job.added("outcomes", OUTCOME_SCHEMAS["checkout"])
 
 
 def return_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     job = ReturnStream(spark, tables, out)
-    _run(job, source, SPECS["return_requests"].schema)
-    return job.outcomes(OUTCOME_SCHEMAS["return"])
+    job.run(source, SPECS["return_requests"].schema)
+    return job.added("outcomes", OUTCOME_SCHEMAS["return"])
 
 
 def signup_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     job = SignupStream(spark, tables, out)
-    _run(job, source, SPECS["reader_requests"].schema)
-    return job.outcomes(OUTCOME_SCHEMAS["reader"])
+    job.run(source, SPECS["reader_requests"].schema)
+    return job.added("outcomes", OUTCOME_SCHEMAS["reader"])
 
 
 def book_intake_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     job = BookIntakeStream(spark, tables, out)
-    _run(job, source, SPECS["book_requests"].schema)
-    return job.outcomes(OUTCOME_SCHEMAS["book"])
+    job.run(source, SPECS["book_requests"].schema)
+    return job.added("outcomes", OUTCOME_SCHEMAS["book"])
 
 
 #: Schema of a merged checkout-and-return stream.
@@ -363,11 +347,11 @@ TRAFFIC_SCHEMA = columns("kind STRING, seq BIGINT, requested_at TIMESTAMP")
 
 def open_loans_live(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     job = OpenLoansLive(spark, tables, out)
-    _run(job, source, LOAN_DESK_SCHEMA)
+    job.run(source, LOAN_DESK_SCHEMA)
     return job.listing()
 
 
 def desk_traffic_windows(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
     job = TrafficWindows(spark, tables, out)
-    _run(job, source, TRAFFIC_SCHEMA)
+    job.run(source, TRAFFIC_SCHEMA)
     return job.windows()

@@ -8,6 +8,7 @@ from shelfwork.plans import traffic as T
 from shelfwork.plans import workflows as W
 from shelfwork.plans.interleaved import interleaved_desk_log
 from shelfwork.plans.reports import open_loans
+from shelfwork.schema import SPECS
 from shelfwork.sources.tables import read_library, read_table
 from shelfwork.streaming import desk as S
 
@@ -61,7 +62,7 @@ def test_rerun_after_finish_changes_nothing(spark, scratch):
     again = sorted(tuple(r) for r in S.checkout_stream(spark, FOLDER, f"{source}/part-*", f"{scratch}/job").collect())
     assert first == again
     job = S.CheckoutStream(spark, FOLDER, f"{scratch}/job")
-    loans = job.loans()
+    loans = job.table("borrowings")
     assert loans.groupBy("borrowing_id").count().where("count > 1").join(
         read_table(spark, FOLDER, "borrowings").select("borrowing_id").distinct(), "borrowing_id", "left_anti"
     ).count() == 0
@@ -91,24 +92,25 @@ def test_traffic_stream_equals_batch(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_many_batches_with_merged_state_and_a_stop_within_a_commit(spark, scratch, monkeypatch):
-    monkeypatch.setattr(S, "MERGE_EVERY", 3)
-    reqs = read_table(spark, FOLDER, "return_requests")
-    _arrive(reqs, f"{scratch}/in", 0, 11, parts=11)
+def test_many_batches_and_a_stop_within_a_commit(spark, scratch, monkeypatch):
+    reqs = read_table(spark, FOLDER, "checkout_requests")
+    _arrive(reqs, f"{scratch}/in", 0, 6, parts=6)
     write = S.OutputStore.write
 
     def stop_once(store, name, df):
-        if name == f"{S._folder(2, 0)}/closures":
+        if name == f"{S._folder(3)}/totals":
             monkeypatch.setattr(S.OutputStore, "write", write)
             raise RuntimeError("stopped")
         return write(store, name, df)
 
     monkeypatch.setattr(S.OutputStore, "write", stop_once)
     with pytest.raises(Exception, match="stopped"):
-        S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
-    got = S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
-    expected = W.return_books(read_library(spark, FOLDER), reqs).outcomes
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+        S.checkout_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    got = S.checkout_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
+    expected = W.checkout_books(read_library(spark, FOLDER), reqs)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.outcomes.collect())
+    added = S.CheckoutStream(spark, FOLDER, f"{scratch}/job").added("new_borrowings", SPECS["borrowings"].schema)
+    assert sorted(map(str, added.collect())) == sorted(map(str, expected.new_loans.collect()))
 
 
 def test_requests_out_of_order_are_refused(spark, scratch):
@@ -119,13 +121,3 @@ def test_requests_out_of_order_are_refused(spark, scratch):
     reqs.where(F.col("seq") <= middle).coalesce(1).write.parquet(f"{scratch}/in/part-1")
     with pytest.raises(Exception, match="seq order"):
         S.return_stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job")
-
-
-@pytest.mark.parametrize("before", [0, 1, 15, 16, 17, 272, 4099])
-def test_blocks_cover_every_batch_once(before):
-    covered = []
-    for block in S._blocks(before):
-        folder, start = block.split("/")
-        size = S.MERGE_EVERY ** (int(folder[7:]) if folder != "batches" else 0)
-        covered += range(int(start), int(start) + size)
-    assert covered == list(range(before)) and len(S._blocks(before)) <= 64
