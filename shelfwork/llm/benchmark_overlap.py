@@ -11,8 +11,9 @@ occurrence is, so most positions are skipped. Where the shift is 0, the bytes se
 a bucket of patterns, and direct comparison confirms each of them.
 
 Patterns reach the tasks by broadcast in blocks of at most ``block_chars`` characters of
-benchmark text, one pass for each block, so a larger benchmark means more passes and
-not more memory. An item longer than a block is a block of its own.
+benchmark text, one pass for each block. What a pass found is stored before the next one
+begins, so a larger benchmark means more passes and not more memory. An item longer than a
+block is a block of its own.
 
 Null and empty texts have no words and are not contaminated. Items without words, or
 without an id, match nothing. Repeated items count once per ``item_id``. Empty tables
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.tables import set_aside
+from shelfwork.llm.tables import set_aside, stored
 from shelfwork.llm.words import slices
 
 WINDOW = 13
@@ -126,8 +127,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     out = docs.withColumns({
         "n_words": F.lit(0).cast("long"), "hit_words": F.array().cast("array<long>"), "hit_items": F.array().cast("array<string>"),
     })
-    for items in _blocks(benchmark, block_chars):
+    for k, items in enumerate(_blocks(benchmark, block_chars)):
         known = context.broadcast(items)
+        if k:
+            out = stored(out, "benchmark-hits")
 
         def scan(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             tables = pattern_tables(known.value, window)
