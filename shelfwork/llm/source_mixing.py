@@ -1,11 +1,10 @@
 """Mixing sources to target weights out of fixed-length blocks of words.
 
 Every source's documents are laid end to end and cut into blocks of (nearly) equal
-length. The mix is a sequence of slots, dealt into output shards. A shard's share
-of each source is a multinomial draw, held to the sources' totals: all slots of
-all sources form one deck, the deck is shuffled by a pseudorandom permutation and
-cut into shards. The n-th slot of a source takes the block that the source's own
-permutation gives for n, so every block is used once before any is used again.
+length. The mix is a sequence of slots, dealt into output shards: every slot draws its shard
+from seeded random numbers, so a shard's numbers of slots by source are a multinomial draw,
+held to the sources' totals. The n-th slot of a source takes the block that the source's own
+pseudorandom permutation gives for n, so every block is used once before any is used again.
 Slots and blocks meet in a join on the block's index.
 
 Targets: the sources share ``oversample`` times all words by their weights; a
@@ -28,7 +27,7 @@ from shelfwork.llm.tables import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source is laid out in this many groups of documents, each ordered on its own.
 LAYOUT_GROUPS = 1024
-#: Deck positions that one row of the deal table covers.
+#: Slots that one row of the deal table covers.
 _PAGE = 1 << 16
 #: A block index moves by one of these primes; their product exceeds any block count.
 _STEPS = (1000003, 1000033, 1000037)
@@ -82,20 +81,24 @@ def targets(sources: DataFrame, weights: tuple[int, ...], oversample: float, rep
 
 
 def deal(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
-    """The mix as slots: shard, position, source, block index, and the part of the block that is used."""
+    """The mix as slots: shard, position, source, block index, and the part of the block that is used.
+
+    A shard has ``shard_slots`` slots on average.
+    """
     spark = sources.sparkSession
     exact = F.col("target") * F.col("blocks") / F.col("source_size")
     decks = sources.where("target > 0").withColumn("_slots", F.ceil(F.round(exact, 9))).withColumn("_exact", exact)
     order = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     decks = stored(decks.withColumn("_first", F.coalesce(F.sum("_slots").over(order), F.lit(0))), "source-decks")
     total = decks.agg(F.coalesce(F.sum("_slots"), F.lit(0))).first()[0]
-    slots = spark.range(total).withColumn("_card", _permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed)))
+    shards = F.lit(max(1, -(-total // shard_slots)))
+    slots = spark.range(total).withColumn("_page", F.floor(F.col("id") / _PAGE)).withColumn("shard", F.pmod(F.xxhash64("id", F.lit(seed)), shards))
     pages = decks.withColumn("_page", F.explode(F.sequence(F.floor(F.col("_first") / _PAGE), F.floor((F.col("_first") + F.col("_slots") - 1) / _PAGE))))
-    dealt = slots.withColumn("_page", F.floor(F.col("_card") / _PAGE)).join(pages, "_page")
-    dealt = dealt.where((F.col("_card") >= F.col("_first")) & (F.col("_card") < F.col("_first") + F.col("_slots")))
-    turn = F.col("_card") - F.col("_first")
+    dealt = slots.join(pages, "_page").where((F.col("id") >= F.col("_first")) & (F.col("id") < F.col("_first") + F.col("_slots")))
+    turn = F.col("id") - F.col("_first")
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id")
     return dealt.select(
-        F.floor(F.col("id") / shard_slots).alias("shard"), (F.col("id") % shard_slots).alias("position"), "source",
+        "shard", (F.row_number().over(shuffled) - 1).cast("long").alias("position"), "source",
         _permuted(turn % F.col("blocks"), F.col("blocks"), F.concat_ws(":", F.lit(str(seed)), "source")).alias("block"),
         F.least(F.lit(1.0), F.col("_exact") - turn).alias("part"),
     )

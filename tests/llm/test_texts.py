@@ -96,6 +96,15 @@ def test_mix_meets_targets(spark, docs, empty):
     assert source_mixing.mixing_report(empty).count() == 0
 
 
+def test_shards_draw_from_every_source(spark):
+    sizes = {"a": 300_000, "b": 150_000, "c": 50_001}  # in blocks of one word each
+    sources = spark.createDataFrame([(s, n, n, float(n)) for s, n in sizes.items()], "source string, source_size long, blocks long, target double")
+    slots = source_mixing.deal(sources, shard_slots=4096, seed=1).groupBy("shard", "source").count().toPandas().pivot(index="shard", columns="source", values="count")
+    assert len(slots) == 123 and slots.sum().to_dict() == sizes
+    for source, size in sizes.items():  # independent draws spread by about the root of their mean
+        assert 0.8 < slots[source].std() / (size / 123) ** 0.5 < 1.2
+
+
 def test_mixed_texts_hold_the_taken_words(unique_docs):
     taken = {r.doc_id: r.taken for r in source_mixing.mixing_report(unique_docs).collect() if r.taken}
     words = defaultdict(int)
