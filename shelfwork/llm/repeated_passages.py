@@ -6,11 +6,12 @@ with a smaller ``doc_id``, or earlier in the same one) is removed; the first occ
 stays. Windows are judged on the input, not on what is left.
 
 Equal windows contain the same pairs of words, and so the same minimiser: the pair with the
-smallest hash. Consecutive windows that share a minimiser (a super-k-mer) travel as one
+smallest hash, where pairs that are common in the collection come after all others. A pair
+that occurs everywhere so isn't the minimiser of all windows around it. Consecutive windows that share a minimiser (a super-k-mer) travel as one
 packed string to the minimiser's bucket; there the windows are sorted, which brings equal
 ones together, and all but the first are marked. Equal strings of one batch are settled
 before the shuffle: only their first occurrence travels, so a passage that a third of all
-documents share sends a few strings a task.
+documents share sends a few strings a task. Texts without repeats are not shuffled at all.
 
 Null and empty texts have no words. Texts shorter than a window lose nothing. Rows that
 repeat both id and text are one document: they are judged alike and don't remove each other.
@@ -27,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm import bloom
 from shelfwork.llm.tables import stored
 from shelfwork.llm.words import hash_words, mix64, runs, slices
 
 WINDOW = 20
 #: Bytes of text for each bucket.
 BUCKET_BYTES = 4 << 20
+#: Pairs of words are counted in so many cells by hash; a cell is common if it holds this many times the average.
+CELLS, COMMON = 1 << 16, 16
 _FIRST_ID = -(1 << 63)
 _LISTS = ("ids", "rows", "starts", "done_ids", "done_rows", "done_from", "done_to")
 _TRAVEL = "bucket long, size long, packed binary, " + ", ".join(f"{name} array<long>" for name in _LISTS)
@@ -49,11 +53,34 @@ def smallest_in_reach(x: np.ndarray, reach: int) -> np.ndarray:
     return x
 
 
-def super_kmers(hashes: np.ndarray, first: np.ndarray, window: int):
+def _cell(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(48)).astype(np.int64)
+
+
+def common_cells(docs: DataFrame) -> np.ndarray:
+    """For each cell of word pairs, whether it is common in ``docs``. Any answer gives right results, this one even buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found += np.bincount(_cell(runs(hash_words(part["text"])[0], 2)), minlength=CELLS)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["cell", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "word-pair-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = np.zeros(CELLS, bool)
+    common[[r.cell for r in counts.where(F.col("n") * CELLS > COMMON * total).collect()]] = True  # under CELLS / COMMON rows
+    return common
+
+
+def super_kmers(hashes: np.ndarray, first: np.ndarray, window: int, common: np.ndarray):
     """Document, first window, number of windows and minimiser of every super-k-mer."""
     if len(hashes) < window:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    least = smallest_in_reach(runs(hashes, 2), window - 1)
+    pairs = runs(hashes, 2)
+    least = smallest_in_reach(pairs >> np.uint64(1) | common[_cell(pairs)].astype(np.uint64) << np.uint64(63), window - 1)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     whole = owner[: len(least)] == owner[window - 1 :]
     fresh = np.r_[True, (least[1:] != least[:-1]) | (owner[1 : len(least)] != owner[: len(least) - 1])]
@@ -64,11 +91,11 @@ def super_kmers(hashes: np.ndarray, first: np.ndarray, window: int):
     return owner[at], at, many, least[at]
 
 
-def _packed(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[dict]:
+def _packed(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], window: int, buckets: int, common: np.ndarray) -> Iterator[dict]:
     """Rows of ``_TRAVEL`` for some texts (words between single blanks); ``ids`` and ``rows`` together name a document."""
     array = pa.array(texts, pa.binary()).cast(pa.large_string())
     hashes, first, begins = hash_words(array)
-    owner, at, many, least = super_kmers(hashes, first, window)
+    owner, at, many, least = super_kmers(hashes, first, window, common)
     if not len(at):
         return
     raw = b"".join(texts)
@@ -161,21 +188,27 @@ def _named(docs: DataFrame) -> DataFrame:
     return known.unionByName(stored(unnamed, "rows-without-id"))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (all columns) with ``kept_text`` (remaining words, single blanks), ``n_words`` and ``n_removed``."""
-    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+def _sent(named: DataFrame, window: int) -> DataFrame:
+    """The packed strings that all texts send to their buckets."""
+    total = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 1 + total // BUCKET_BYTES
+    common = named.sparkSession.sparkContext.broadcast(common_cells(named))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 12 << 20):
-                for row in _packed(part["_id"].to_numpy(), part["_row"].to_numpy(), _words(part["text"]), window, buckets):
+                for row in _packed(part["_id"].to_numpy(), part["_row"].to_numpy(), _words(part["text"]), window, buckets, common.value):
                     yield pa.RecordBatch.from_pylist([row], _ARROW)
 
+    return named.select("_id", "_row", "text").mapInArrow(pack, _TRAVEL)
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` (all columns) with ``kept_text`` (remaining words, single blanks), ``n_words`` and ``n_removed``."""
     named = _named(docs)
-    packed = named.select("_id", "_row", "text").mapInArrow(pack, _TRAVEL)
-    ranges = packed.groupBy("bucket").applyInArrow(lambda table: repeated_ranges(table, window), "id long, row long, from long, to long")
-    removed = stored(ranges, "repeated-ranges").groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("from", "to")).alias("_removed"))
+    ranges = _sent(named, window).groupBy("bucket").applyInArrow(lambda table: repeated_ranges(table, window), "id long, row long, from long, to long")
+    ranges = stored(ranges, "repeated-ranges").select(F.col("id").alias("_id"), F.col("row").alias("_row"), F.struct("from", "to").alias("_range"))
+    removed = ranges.groupBy("_id", "_row").agg(F.collect_set("_range").alias("_removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +229,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     names = docs.columns
     schema = docs.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return named.join(removed, ["_id", "_row"], "left").drop("_id", "_row").mapInArrow(cut, schema)
+    bitmaps = bloom.bitmaps_for(ranges.count())
+    name = F.xxhash64("_id", "_row")
+    likely = bloom.flag(named, name, bloom.build(ranges, name, bitmaps), bitmaps, "_likely")
+    whole = likely.where("not _likely").drop("_likely").withColumn("_removed", F.lit(None).cast(removed.schema["_removed"].dataType))
+    cuts = likely.where("_likely").drop("_likely").join(removed, ["_id", "_row"], "left")
+    return whole.unionByName(cuts).drop("_id", "_row").mapInArrow(cut, schema)
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from odd_documents import docs, empty, prose, unique_docs
 
 from shelfwork.llm import exact_duplicates, repeated_passages, similar_texts
 from shelfwork.llm.graph import components
+from shelfwork.llm.words import hash_words, runs
 
 SPACE = "[\x20\x09-\x0D]"
 
@@ -101,6 +103,19 @@ def test_passages_of_rows_that_share_an_id(spark):
         assert found == Counter([(None, a, a), (None, a, ""), (None, b, b), (1, a, ""), (2, c, c), (2, c, c), (3, c, ""), (3, d, d)])
 
 
+def test_a_common_pair_of_words_makes_no_large_bucket(spark, monkeypatch):
+    # Of many made-up pairs, the one with the smallest hash stands in every window of every text.
+    pairs = [f"pa{k} pb{k}" for k in range(3000)]
+    common = pairs[int(np.argmin([runs(hash_words(pa.array([p]))[0], 2)[0] for p in pairs]))]
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"{common} " + " ".join(f"w{k}" for k in rng.integers(0, 10**6, 12)) for _ in range(30)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 1 << 15)
+    sent = repeated_passages._sent(repeated_passages._named(table), 20).groupBy("bucket").sum("size").toPandas()["sum(size)"]
+    assert len(sent) > 10 and sent.max() < 3 * sent.mean()
+    assert Counter(map(tuple, repeated_passages.repeated_passage_report(table).collect())) == brute_passages(table.collect())
+
+
 def test_empty_tables(empty):
     assert exact_duplicates.duplicate_report(empty).count() == 0
     assert similar_texts.similarity_report(empty).count() == 0
