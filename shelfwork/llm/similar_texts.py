@@ -120,31 +120,42 @@ def _index(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest index of its group, by exact similarity of all pairs that share a token."""
+    """For each set the smallest index of its group, by exact similarity.
+
+    Linked sets share one of their rarest tokens, so only sets that do are compared, and a token
+    that all of them hold brings no two together. Sets known to be in one group aren't compared.
+    """
     sizes = np.array([len(s) for s in sets])
-    tokens = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(tokens, kind="stable")
-    fresh = np.r_[True, np.diff(tokens[order]) != 0]
-    starts = np.flatnonzero(fresh)
-    rank = np.empty(len(tokens), np.int64)
-    rank[order] = np.cumsum(fresh) - 1
-    ends, posted = np.r_[starts[1:], len(tokens)], owner[order]
-    common = ends - starts > 1
-    root = np.arange(len(sets))
-    at = 0
-    for k, size in enumerate(sizes):
-        own = rank[at : at + size]
-        at += size
-        own = own[common[own]]
-        if not len(own):
-            continue
-        both = np.bincount(np.concatenate([posted[a:b] for a, b in zip(starts[own], ends[own])]), minlength=k + 1)[:k]
-        near = np.flatnonzero(100 * both >= percent * (sizes[:k] + size - both))
-        if len(near):
-            groups = np.unique(np.append(root[near], root[k]))
-            if len(groups) > 1:
-                root[np.isin(root, groups)] = groups[0]
+    _, tokens, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    tokens = tokens[np.lexsort((tokens, uses[tokens], owner))]  # set by set, the rarest first
+    ends = np.r_[0, np.cumsum(sizes)]
+    leading = np.flatnonzero(np.arange(len(tokens)) - ends[owner] < _prefix(sizes, percent)[owner])
+    leading = leading[np.argsort(tokens[leading], kind="stable")]
+    posted, token = owner[leading], tokens[leading]  # of each token, the sets that it leads, in order
+    root, own = np.arange(len(sets)), np.zeros(len(uses), bool)
+    follows = np.flatnonzero(np.r_[False, token[1:] == token[:-1]])
+    first = np.searchsorted(token, token[follows])
+    order = np.argsort(posted[follows], kind="stable")
+    follows, first = follows[order], first[order]
+    for at in np.split(np.arange(len(follows)), np.flatnonzero(np.diff(posted[follows])) + 1) if len(follows) else ():
+        k = posted[follows[at[0]]]
+        near = np.unique(np.concatenate([posted[a:b] for a, b in zip(first[at], follows[at])]))
+        near = near[100 * np.minimum(sizes[near], sizes[k]) >= percent * np.maximum(sizes[near], sizes[k])]
+        mine = tokens[ends[k] : ends[k + 1]]
+        own[mine] = True
+        while len(near):
+            both = np.count_nonzero(own[tokens[ends[near[0]] : ends[near[0] + 1]]])
+            if 100 * both < percent * (sizes[near[0]] + sizes[k] - both):
+                near = near[1:]
+                continue
+            low, high = sorted((root[near[0]], root[k]))
+            if high == k:
+                root[k] = low
+            else:
+                root[root == high] = low
+            near = near[root[near] != root[k]]
+        own[mine] = False
     return root
 
 

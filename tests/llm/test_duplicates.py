@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,28 @@ def test_linked_joins_groups_through_a_later_set():
     assert similar_texts.linked(sets, 85).tolist() == [0, 0, 0, 3]
 
 
+def test_linked_equals_comparison_of_all_pairs():
+    rng = np.random.default_rng(2)
+    for percent in (50, 80, 85):
+        bases = [rng.choice(400, rng.integers(1, 40), replace=False) for _ in range(12)]
+        sets = [np.unique(np.where(rng.random(len(b)) < 0.1, rng.integers(0, 400, len(b)), b)).astype(np.uint64) for b in bases for _ in range(15)]
+        root = list(range(len(sets)))
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                both = len(np.intersect1d(x, y))
+                if 100 * both >= percent * (len(x) + len(y) - both):
+                    low, high = sorted((root[a], root[b]))
+                    root = [low if r == high else r for r in root]
+        assert similar_texts.linked(sets, percent).tolist() == root
+
+
+def test_a_phrase_in_every_text_does_not_pair_them():
+    sets = [np.array([k, k + 1, 7_000_000, 8_000_000], np.uint64) for k in range(0, 200_000, 2)]
+    began = process_time()
+    assert (similar_texts.linked(sets, 80) == np.arange(len(sets))).all()
+    assert process_time() - began < 30  # all pairs would take hours
+
+
 def brute_passages(rows):
     """Words, removed words and digest of every row; equal rows with an id are one document."""
     seen, found = set(), {}
