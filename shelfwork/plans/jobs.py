@@ -23,6 +23,7 @@ from shelfwork.plans import loading as L
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
 from shelfwork.plans.circulation import unmet_demand
+from shelfwork.plans.housekeeping import close_stale_loans
 from shelfwork.plans.interleaved import interleaved_desk_log
 from shelfwork.plans.merging import merge_authors
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES, SPECS
@@ -208,6 +209,16 @@ def merge_authors_job(spark: SparkSession, tables: str, out: str | None = None)
     return store.read("merged")
 
 
+def close_stale_loans_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Close loans whose copy was lent again; write the loan table; return the closed loans."""
+    store = _store(spark, "close_stale_loans", out)
+    if not store.has("closed"):
+        loans, stale = close_stale_loans(read_library(spark, tables).borrowings)
+        store.write("tables/borrowings", loans)
+        store.write("closed", stale)
+    return store.read("closed")
+
+
 # ---------------------------------------------------------------- loading and audit
 
 

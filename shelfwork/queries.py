@@ -148,3 +148,7 @@ def also_borrowed(spark: SparkSession, tables: str, top: int = 10, min_readers:
 
 def circulation_history(spark: SparkSession, tables: str) -> DataFrame:
     return C.circulation_history(read_library(spark, tables))
+
+
+def surplus_copies(spark: SparkSession, tables: str) -> DataFrame:
+    return C.surplus_copies(read_library(spark, tables))

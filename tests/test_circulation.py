@@ -1,5 +1,6 @@
 """Reading suggestions, lending by month, unmet demand and merged authors."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from library_fixture import library
 
 from shelfwork.plans import circulation as C
 from shelfwork.plans import jobs
+from shelfwork.plans.housekeeping import STALE_LOANS_SQL, close_stale_loans
 from shelfwork.plans.merging import MERGE_AUTHORS_SQL, merge_authors
 from shelfwork.sources.tables import read_library, read_table
 
@@ -84,3 +86,30 @@ def test_merge_job_writes_both_tables(spark, scratch):
     assert not gone & {r.author_id for r in store.read("tables/authors").collect()}
     assert not gone & {r.author_id for r in store.read("tables/books").collect()}
     assert store.read("tables/books").count() == read_library(spark, folder).books.count()
+
+
+@pytest.mark.parametrize("folder", [scale_dir("sf0.001"), odd_dir()], ids=["sf0.001", "odd"])
+def test_surplus_copies_match_reference_sql(spark, folder):
+    got = C.surplus_copies(read_library(spark, folder)).collect()
+    assert got and canon(got) == canon(duck(folder).sql(C.SURPLUS_COPIES_SQL).fetchall())
+
+
+def test_copies_out_on_the_same_day(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    books = [(k, "a", 1, 1, 1, 1, None) for k in (1, 2, 3, 4)] + [(5, None, None, 1, 1, 1, None), (6, None, None, 1, 1, 1, None)]
+    loans = [
+        (1, 1, 1, day(1), day(5), True), (2, 1, 1, day(3), day(9), True),  # one copy on two loans
+        (3, 2, 1, day(5), day(4), True), (4, 3, 1, day(9), None, None),  # out on their first day only
+        (5, 4, 1, day(10), None, False), (6, 5, 1, day(1), day(1), True), (7, 6, 1, None, None, False),
+    ]
+    found = C.surplus_copies(library(spark, books=books, borrowings=loans)).collect()
+    assert canon(found) == canon([("a", 1, 4, 2), (None, None, 2, 1)])
+
+
+@pytest.mark.parametrize("folder", [scale_dir("sf0.001"), odd_dir()], ids=["sf0.001", "odd"])
+def test_stale_loans_are_closed_once(spark, folder, scratch):
+    got = jobs.close_stale_loans_job(spark, folder, scratch).collect()
+    assert got and canon(got) == canon(duck(folder).sql(STALE_LOANS_SQL).fetchall())
+    table = jobs.OutputStore(spark, scratch).read("tables/borrowings")
+    assert table.count() == read_library(spark, folder).borrowings.select("borrowing_id").distinct().count()
+    assert close_stale_loans(table)[1].count() == 0
