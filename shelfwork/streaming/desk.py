@@ -25,12 +25,12 @@ from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import BooleanType, StructType
 
 from shelfwork.functions.text import utc_date
-from shelfwork.operators.relational import flag_in, materialize, max_key
+from shelfwork.operators.relational import flag_in, max_key
 from shelfwork.plans import reports as R
 from shelfwork.plans import traffic as T
 from shelfwork.plans import workflows as W
 from shelfwork.plans.interleaved import interleaved_desk_log
-from shelfwork.schema import AUTHORS, BOOKS, BORROWINGS, GENRES, READERS, SPECS, columns
+from shelfwork.schema import AUTHORS, BORROWINGS, GENRES, SPECS, columns
 from shelfwork.sources.store import OutputStore
 from shelfwork.sources.tables import read_library
 
