@@ -1,15 +1,18 @@
 """Column functions for text rules, dates and search patterns.
 
-All of them build JVM-side expressions from ``pyspark.sql.functions``, so they
-stay inside whole-stage code generation.
+All of them but ``comparable`` build JVM-side expressions from ``pyspark.sql.functions``,
+so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -42,3 +45,14 @@ def contains_pattern(term: str) -> str:
     Spark's default.
     """
     return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "%_\\" else m[1], f"%{term}%", flags=re.DOTALL)
+
+
+@F.pandas_udf(StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form, for which Spark has no function."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def comparable(text: str) -> Column:
+    """Lower case, composed, without outer spaces and with runs of spaces as one."""
+    return F.trim(F.regexp_replace(_composed(F.lower(text)), " +", " "))

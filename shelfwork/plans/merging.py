@@ -2,37 +2,23 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from shelfwork.functions.text import comparable
 from shelfwork.operators.relational import child_counts, materialize
 from shelfwork.sources.tables import Library
 
 
-@F.pandas_udf(StringType())
-def _composed(text: pd.Series) -> pd.Series:
-    """Text in composed Unicode form, for which Spark has no function."""
-    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
-
-
-def _comparable(text: str) -> Column:
-    """Lower case, composed, without outer spaces and with runs of spaces as one."""
-    return F.trim(F.regexp_replace(_composed(F.lower(text)), " +", " "))
-
-
 def merge_authors(lib: Library) -> tuple[Library, DataFrame]:
     """Keep one row per person, give it all their books, remove the other rows.
 
     Rows are one person when name, birth year and country are known and equal,
-    names and countries compared by ``_comparable``; an empty name equals nothing.
+    names and countries compared by ``comparable``; an empty name equals nothing.
     The lowest id stays. Returns the new tables and one row per removed author:
     ``author_id``, ``kept_author_id``, ``books_moved``.
     """
-    known = lib.authors.select("author_id", _comparable("name").alias("name"), "birth_year", _comparable("country").alias("country"))
+    known = lib.authors.select("author_id", comparable("name").alias("name"), "birth_year", comparable("country").alias("country"))
     known = materialize(known.where(F.col("name") != "").dropna())
     person = ["name", "birth_year", "country"]
     repeated = known.groupBy(person).agg(F.min("author_id").alias("kept_author_id"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)

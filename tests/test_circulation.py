@@ -19,10 +19,10 @@ def rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("many_books", [500, 20, 0], ids=["few-cards", "many-cards", "cards-only"])
-def test_suggestions_do_not_depend_on_what_counts_as_a_busy_card(spark, many_books):
+@pytest.mark.parametrize("many_books, busiest", [(500, 8), (20, 8), (5, 0), (0, 30)], ids=["few-cards", "many-cards", "blocks-only", "small-blocks"])
+def test_suggestions_do_not_depend_on_what_counts_as_a_busy_card(spark, many_books, busiest):
     folder = scale_dir("sf0.001")
-    got = C.also_borrowed(read_library(spark, folder), many_books=many_books).collect()
+    got = C.also_borrowed(read_library(spark, folder), many_books=many_books, busiest=busiest).collect()
     assert canon(got) == canon(duck(folder).sql(C.ALSO_BORROWED_SQL).fetchall())
 
 
