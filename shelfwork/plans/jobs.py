@@ -22,6 +22,7 @@ from shelfwork.operators import integrity as I
 from shelfwork.plans import loading as L
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
+from shelfwork.plans.archive import archive_returns, start_history
 from shelfwork.plans.circulation import unmet_demand
 from shelfwork.plans.housekeeping import close_stale_loans
 from shelfwork.plans.interleaved import interleaved_desk_log
@@ -219,6 +220,21 @@ def close_stale_loans_job(spark: SparkSession, tables: str, out: str | None = No
     return store.read("closed")
 
 
+def archive_loans_job(spark: SparkSession, tables: str, out: str | None = None, batch: int = 1) -> DataFrame:
+    """Move the loans that the return log closes to the history; return loans by month.
+
+    The first batch divides the loan table into history and current loans. Later return logs
+    are applied to the same ``out`` with the next ``batch`` number.
+    """
+    store = _store(spark, "archive_loans", out)
+    if not store.has(f"report/{batch}"):
+        lib = read_library(spark, tables)
+        if batch == 1:
+            start_history(store, lib.borrowings)
+        store.write(f"report/{batch}", archive_returns(store, lib, read_table(spark, tables, "return_requests"), batch))
+    return store.read(f"report/{batch}")
+
+
 # ---------------------------------------------------------------- loading and audit
 
 

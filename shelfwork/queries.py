@@ -16,6 +16,8 @@ from shelfwork.plans import estimates as E
 from shelfwork.plans import reports as R
 from shelfwork.plans.loading import apply_defaults as _apply_defaults
 from shelfwork.plans.loading import assign_ids as _assign_ids
+from shelfwork.plans.recommending import reader_suggestions as _reader_suggestions
+from shelfwork.plans.spelling import misspelled_authors as _misspelled_authors
 from shelfwork.functions.text import utc_date
 from shelfwork.operators.relational import one_copy
 from shelfwork.schema import CHECKOUT_REQUESTS, READER_REQUESTS
@@ -152,3 +154,11 @@ def circulation_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def surplus_copies(spark: SparkSession, tables: str) -> DataFrame:
     return C.surplus_copies(read_library(spark, tables))
+
+
+def reader_suggestions(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    return _reader_suggestions(read_library(spark, tables), top)
+
+
+def misspelled_authors(spark: SparkSession, tables: str, max_edits: int = 2) -> DataFrame:
+    return _misspelled_authors(read_library(spark, tables), read_table(spark, tables, "book_requests"), max_edits)

@@ -70,12 +70,16 @@ class OutputStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Commit ``df`` as ``name`` unless already committed; return the stored rows."""
+    def write(self, name: str, df: DataFrame, folders: str | None = None) -> DataFrame:
+        """Commit ``df`` as ``name`` unless already committed; return the stored rows.
+
+        ``folders`` names a column whose values get a folder each, so readers open only the ones they need.
+        """
         if not self.has(name):
             attempts = self._attempts(name)
             k = (attempts[-1] + 1) if attempts else 0
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/attempt-{k}")
+            rows = df.hint("rebalance", folders).write.partitionBy(folders) if folders else df.write
+            rows.mode("errorifexists").parquet(f"{self.root}/{name}/attempt-{k}")
         return self.read(name, df.schema)
 
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
