@@ -224,7 +224,8 @@ def archive_loans_job(spark: SparkSession, tables: str, out: str | None = None,
     """Move the loans that the return log closes to the history; return loans by month.
 
     The first batch divides the loan table into history and current loans. Later return logs
-    are applied to the same ``out`` with the next ``batch`` number.
+    are applied to the same ``out`` with the next ``batch`` number, and close loans that are
+    still current there; loans begun since the first batch are not taken in.
     """
     store = _store(spark, "archive_loans", out)
     if not store.has(f"report/{batch}"):
