@@ -44,7 +44,8 @@ def misspelled_authors(lib: Library, requests: DataFrame, max_edits: int = 2) ->
 
     left = offered.select("offered").distinct().withColumn("rest", F.explode(_remainders(F.col("offered"), max_edits)))
     right = known.select("known").distinct().withColumn("rest", F.explode(_remainders(F.col("known"), max_edits)))
-    pairs = left.join(right, "rest").select("offered", "known").distinct()
+    # A name has hundreds of remainders. Spark's estimate leaves that out and would broadcast them.
+    pairs = left.join(right.hint("merge"), "rest").select("offered", "known").distinct()
     pairs = pairs.withColumn("edits", F.levenshtein("offered", "known", max_edits)).where(F.col("edits") >= 0)
     nearest = pairs.withColumn("_fewest", F.min("edits").over(Window.partitionBy("offered"))).where(F.col("edits") == F.col("_fewest"))
     return nearest.join(offered, "offered").join(known, "known").select("offered_name", "known_name", "edits")

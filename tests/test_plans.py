@@ -5,6 +5,7 @@ from conftest import scale_dir
 from shelfwork.operators.integrity import row_violations
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
+from shelfwork.plans.spelling import misspelled_authors
 from shelfwork.schema import LIBRARY_TABLES
 from shelfwork.sources.tables import read_library, read_table
 
@@ -38,3 +39,9 @@ def test_rules_about_single_rows_take_one_scan(spark):
     lib = read_library(spark, scale_dir("sf0.001"))
     for spec in LIBRARY_TABLES:
         assert _plan(row_violations(lib.table(spec.name), spec)).count("FileScan") == 1
+
+
+def test_remainders_of_names_are_not_broadcast(spark):
+    folder = scale_dir("sf0.001")
+    plan = _plan(misspelled_authors(read_library(spark, folder), read_table(spark, folder, "book_requests")))
+    assert "SortMergeJoin [rest" in plan and "BroadcastHashJoin [rest" not in plan
