@@ -3,10 +3,11 @@
 from conftest import scale_dir
 
 from shelfwork.operators.integrity import row_violations
+from shelfwork.operators.relational import one_copy
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
 from shelfwork.plans.spelling import misspelled_authors
-from shelfwork.schema import LIBRARY_TABLES
+from shelfwork.schema import BORROWINGS, LIBRARY_TABLES
 from shelfwork.sources.tables import read_library, read_table
 
 
@@ -41,6 +42,11 @@ def test_rules_about_single_rows_take_one_scan(spark):
         assert _plan(row_violations(lib.table(spec.name), spec)).count("FileScan") == 1
 
 
+def test_copies_are_dropped_without_a_hash_table_of_all_loans(spark):
+    lib = read_library(spark, scale_dir("sf0.001"))
+    assert "HashAggregate" not in _plan(one_copy(lib.borrowings, BORROWINGS))
+
+
 def test_remainders_of_names_are_not_broadcast(spark):
     folder = scale_dir("sf0.001")
     plan = _plan(misspelled_authors(read_library(spark, folder), read_table(spark, folder, "book_requests")))
