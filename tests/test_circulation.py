@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import sequential_model as M
 from conftest import canon, duck, odd_dir, scale_dir
@@ -113,3 +114,15 @@ def test_stale_loans_are_closed_once(spark, folder, scratch):
     table = jobs.OutputStore(spark, scratch).read("tables/borrowings")
     assert table.count() == read_library(spark, folder).borrowings.select("borrowing_id").distinct().count()
     assert close_stale_loans(table)[1].count() == 0
+
+
+def test_pairs_of_books_are_counted_in_turns(spark, monkeypatch):
+    """Many small turns and blocks give what one gives."""
+    loans = read_library(spark, scale_dir("sf0.001"))
+    whole = canon(C.also_borrowed(loans).collect())
+    monkeypatch.setattr(C, "_BLOCK_BOOKS", 500)
+    assert whole and canon(C.also_borrowed(loans, many_books=7).collect()) == whole
+    lists = pa.table({"a": [[1, 2], [1], [3]], "b": [[1, 2, 3], [1, 2], [3, 1]], "cards": [[0, 0, 1], [0, 0], [1, 0]]})
+    for at_once in (1, 100):
+        monkeypatch.setattr(C, "_PAIRS_AT_ONCE", at_once)
+        assert C.best_of_block(lists, 1, 2).to_pylist() == [{"book_id": 1, "other_book_id": 2, "common_readers": 2}]
