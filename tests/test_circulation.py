@@ -9,6 +9,7 @@ import sequential_model as M
 from conftest import canon, duck, odd_dir, scale_dir
 from library_fixture import library
 
+from shelfwork.operators import pairs as P
 from shelfwork.plans import circulation as C
 from shelfwork.plans import jobs
 from shelfwork.plans.housekeeping import STALE_LOANS_SQL, close_stale_loans
@@ -120,9 +121,9 @@ def test_pairs_of_books_are_counted_in_turns(spark, monkeypatch):
     """Many small turns and blocks give what one gives."""
     loans = read_library(spark, scale_dir("sf0.001"))
     whole = canon(C.also_borrowed(loans).collect())
-    monkeypatch.setattr(C, "_BLOCK_BOOKS", 500)
+    monkeypatch.setattr(P, "BLOCK_MEMBERS", 500)
     assert whole and canon(C.also_borrowed(loans, many_books=7).collect()) == whole
     lists = pa.table({"a": [[1, 2], [1], [3]], "b": [[1, 2, 3], [1, 2], [3, 1]], "cards": [[0, 0, 1], [0, 0], [1, 0]]})
     for at_once in (1, 100):
-        monkeypatch.setattr(C, "_PAIRS_AT_ONCE", at_once)
+        monkeypatch.setattr(P, "PAIRS_AT_ONCE", at_once)
         assert C.best_of_block(lists, 1, 2).to_pylist() == [{"book_id": 1, "other_book_id": 2, "common_readers": 2}]
