@@ -10,9 +10,11 @@ Words are counted in partitions by word, which return to every slice of texts th
 the words it has. The pair counts live in partitions by history. A slice sends each partition
 the pairs it has, packed, with their words' own counts and the places they come from. The
 partition counts all slices' pairs, then scores every occurrence: the pair if it is known,
-else the backoff weight times the word's own probability. A history with more than ``SPLIT``
-occurrences is divided by classes of the next word: P(w|h) = P(class|h) P(w|h, class), so no
-task holds all that follows a very common word. Each partition fits its own discounts.
+else the backoff weight times the word's own probability. What follows a history with more than
+``SPLIT`` occurrences is divided among partitions by the next word, so no task holds all that
+follows a very common word. Between counting and scoring, the partitions' sums are added up: the
+numbers of pairs with each count, from which the discounts come, and the sums of each divided
+history. So a pair's probability doesn't depend on how the pairs are divided.
 
 A word's own probability is its exact share of the training tokens, with room for as many
 unknown words as there are words seen once; an unknown word counts like one of these.
@@ -40,8 +42,10 @@ from shelfwork.llm.words import hash_words, mix64, slices
 SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 SPLIT = 2_000_000
-#: The hash space's cells, of which the classes of words are made.
-CELLS = 1 << 16
+#: The most parts into which a history's followers are divided.
+PARTS = 1 << 16
+#: Katz's discounts apply to pairs with counts up to this one.
+DISCOUNTED = 5
 _START, _END = np.uint64(0x5151515151515151), np.uint64(0xE0E0E0E0E0E0E0E0)
 _ROW = "bucket long, slice long, kind string, size long, packed binary"
 _NAMES = ["bucket", "slice", "kind", "size", "packed"]
@@ -125,8 +129,7 @@ def _count_words(table: pa.Table) -> pa.Table:
         out.append(_row(0, number, "tally", piece=bucket, counts=counts[own_place]))
         own, many = np.repeat(own_place, a["uses"]), len(a["train"])
         out.append(_row(0, number, "base", logs=np.bincount(a["text"], logs[own], many), known=np.bincount(a["text"][counts[own] > 0], minlength=many).astype(np.uint32)))
-    cell, inverse = np.unique(_cell(words, CELLS), return_inverse=True)
-    out.append(_row(0, -1, "counts", cell=cell, uses=np.bincount(inverse, counts), total=int(counts.sum()), types=int((counts > 0).sum()), once=int((counts == 1).sum())))
+    out.append(_row(0, -1, "counts", total=int(counts.sum()), types=int((counts > 0).sum()), once=int((counts == 1).sum())))
     return _rows(out)
 
 
@@ -137,15 +140,9 @@ class WordTotals:
         self.total, self.types, once = (sum(a[k] for a in found) for k in ("total", "types", "once"))
         self.unknown = max(once, 1)
         self.scale = self.total + self.unknown
-        self.uses = np.zeros(CELLS)
-        for a in found:
-            self.uses[a["cell"]] += a["uses"]
 
-    def classes(self, many: int) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each class of words, and its room for unknown words; a word's class is its cell modulo ``many``."""
-        own = np.arange(CELLS) % many
-        room = np.bincount(own, minlength=many) * (self.unknown / CELLS)
-        return (np.bincount(own, self.uses, many) + room) / self.scale, room
+    def own_probability(self, counts: np.ndarray) -> np.ndarray:
+        return np.maximum(counts, 1) / self.scale
 
 
 def _send_slices(batches) -> Iterator[pa.RecordBatch]:
@@ -167,11 +164,12 @@ def _send_pairs(sliced: pa.Table, tallies: pa.Table, buckets: int, split: int) -
     first = np.r_[True, ends[:-1]]
     before = np.where(first, _START, np.r_[_START, tokens[:-1]])
     uses = np.where(first, own_count[-1], np.r_[0, own_count[:-1]])  # there are as many starts as ends
-    classes = np.minimum(1 + uses // split, CELLS)
-    own_class = _cell(tokens, CELLS) % classes
-    history = mix64(before + own_class.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    parts = np.minimum(1 + uses // split, PARTS)
+    own_part = _cell(tokens, PARTS) % parts
+    history = mix64(before + own_part.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    whole = np.where(parts > 1, mix64(before), np.uint64(0))
     order = np.lexsort((tokens, history))
-    history, tokens, text, classes, own_class, uses, own_count = (x[order] for x in (history, tokens, text, classes, own_class, uses, own_count))
+    history, tokens, text, whole, own_count = (x[order] for x in (history, tokens, text, whole, own_count))
     bucket = (history % np.uint64(buckets)).astype(np.int64)
     rows = []
     for own in _by_bucket(bucket):
@@ -180,17 +178,16 @@ def _send_pairs(sliced: pa.Table, tallies: pa.Table, buckets: int, split: int) -
         new_pair = new_history | np.r_[True, w[1:] != w[:-1]]
         pair_at, history_at = np.flatnonzero(new_pair), np.flatnonzero(new_history)
         rows.append(_row(
-            bucket[own[0]], number, "pairs", histories=h[history_at], classes=classes[own][history_at].astype(np.uint32), own_class=own_class[own][history_at].astype(np.uint32),
-            followed=uses[own][history_at], pairs=np.diff(np.searchsorted(pair_at, np.r_[history_at, len(h)])).astype(np.uint32),
+            bucket[own[0]], number, "pairs", histories=h[history_at], whole=whole[own][history_at], pairs=np.diff(np.searchsorted(pair_at, np.r_[history_at, len(h)])).astype(np.uint32),
             words=np.ascontiguousarray(w[pair_at].view(np.uint8).reshape(-1, 8)[:, :6]), word_counts=own_count[own][pair_at],
             uses=np.diff(np.r_[pair_at, len(h)]).astype(np.uint32), text=text[own].astype(np.uint32), train=train,
         ))
     return _rows(rows)
 
 
-def discounts(counts: np.ndarray, most: int = 5) -> np.ndarray:
-    """Katz's factors for counts 0 to ``most`` (1 above), from the numbers of pairs with each count."""
-    n = np.bincount(np.minimum(counts, most + 2), minlength=most + 3).astype(float)
+def discounts(counts: np.ndarray, many: np.ndarray | None = None, most: int = DISCOUNTED) -> np.ndarray:
+    """Katz's factors for counts 0 to ``most`` (1 above), from the pairs' ``counts`` or from how ``many`` pairs have each of them."""
+    n = np.bincount(np.minimum(counts, most + 2), many, most + 3).astype(float)
     factors = np.ones(most + 2)
     spare = (most + 1) * n[most + 1] / n[1] if n[1] else 1.0
     flat = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
@@ -200,28 +197,25 @@ def discounts(counts: np.ndarray, most: int = 5) -> np.ndarray:
     return factors
 
 
-def pair_probabilities(counts, group, word_counts, classes, own_class, followed, words: WordTotals) -> np.ndarray:
-    """P(w|h) of distinct pairs: training ``counts``, history ``group`` and the word's own count; the rest per history."""
-    mass, room = np.empty(len(classes)), np.empty(len(classes))
-    for k in np.unique(classes):
-        own = classes == k
-        mass[own], room[own] = (x[own_class[own]] for x in words.classes(int(k)))
-    lower = np.where(word_counts > 0, word_counts, np.minimum(room, 1)[group]) / words.scale / mass[group]
-    total = np.bincount(group, counts, len(classes))
-    factors = discounts(counts[counts > 0])
-    held = counts * factors[np.minimum(counts, len(factors) - 1)] / np.maximum(total, 1)[group]
-    taken = np.bincount(group, held, len(classes))
+def history_sums(counts, group, many: int, lower, factors) -> np.ndarray:
+    """For each history: its pairs' training uses, these after discounts, and the own probabilities of the words seen after it."""
+    kept = counts * factors[np.minimum(counts, len(factors) - 1)]
+    return np.stack([np.bincount(group, x, many) for x in (counts, kept, np.where(counts > 0, lower, 0))])
+
+
+def pair_probabilities(counts, group, lower, sums, factors) -> np.ndarray:
+    """P(w|h) of distinct pairs: training ``counts``, history ``group``, the word's own probability, and the histories' sums."""
+    total, kept, seen_lower = sums
+    taken = kept / np.maximum(total, 1)
     left = np.where(total > 0, np.maximum(1 - taken, 1 / (total + 1)), 1.0)
-    seen_lower = np.bincount(group, np.where(counts > 0, lower, 0), len(classes))
     backoff = left / np.maximum(1 - seen_lower, 1e-12)
-    known = held * ((1 - left) / np.maximum(taken, 1e-300))[group]
-    of_class = np.where(classes > 1, (total + mass) / (followed + 1), 1.0)
-    return np.where(counts > 0, known, backoff[group] * lower) * of_class[group]
+    share = (1 - left) / np.maximum(kept, 1e-300)
+    return np.where(counts > 0, counts * factors[np.minimum(counts, len(factors) - 1)] * share[group], backoff[group] * lower)
 
 
-def _score_pairs(table: pa.Table, words: WordTotals) -> pa.Table:
-    loaded = [(s, a) for s, _, a in _loaded(table)]
-    each = lambda name: np.concatenate([a[name] for _, a in loaded])
+def _distinct_pairs(loaded: list[dict]):
+    """A partition's histories (the wholes that they are parts of, else 0) and distinct pairs: history, count and word's own count; and each use's pair."""
+    each = lambda name: np.concatenate([a[name] for a in loaded])
     histories, first, group_of = np.unique(each("histories"), return_index=True, return_inverse=True)
     group = np.repeat(group_of, each("pairs"))
     word = np.zeros((len(group), 8), np.uint8)
@@ -229,13 +223,45 @@ def _score_pairs(table: pa.Table, words: WordTotals) -> pa.Table:
     word = word.view(np.uint64).ravel()
     _, chosen, pair = np.unique(mix64(histories[group] ^ mix64(word + np.uint64(1))), return_index=True, return_inverse=True)
     counts, at, places = np.zeros(len(chosen), np.int64), 0, []
-    for _, a in loaded:
+    for a in loaded:
         own = np.repeat(pair[at : at + len(a["uses"])], a["uses"])
         at += len(a["uses"])
         places.append(own)
         counts += np.bincount(own[a["train"][a["text"]]], minlength=len(chosen))
-    found = pair_probabilities(counts, group[chosen], each("word_counts")[chosen], *(each(n)[first].astype(np.int64) for n in ("classes", "own_class", "followed")), words)
-    logs = np.log10(found)
+    return each("whole")[first], group[chosen], counts, each("word_counts")[chosen], places
+
+
+def _count_pairs(table: pa.Table, words: WordTotals) -> pa.Table:
+    """What other partitions need to know of one's pairs: how many have each count, and the sums of divided histories, by count."""
+    whole, group, counts, word_counts, _ = _distinct_pairs([a for _, _, a in _loaded(table)])
+    many = np.bincount(np.minimum(counts[counts > 0], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    divided = np.flatnonzero(whole)
+    own = whole[group] > 0
+    group, counts, lower = np.searchsorted(divided, group[own]), counts[own], words.own_probability(word_counts[own])
+    kinds = DISCOUNTED + 2
+    uses = np.bincount(group * kinds + np.minimum(counts, kinds - 1), counts, len(divided) * kinds).reshape(-1, kinds)
+    seen_lower = np.bincount(group, np.where(counts > 0, lower, 0), len(divided))
+    return _rows([_row(0, table["bucket"][0].as_py(), "sums", many=many, whole=whole[divided], uses=uses, lower=seen_lower)])
+
+
+def _add_sums(table: pa.Table) -> pa.Table:
+    """The discounts for every partition, with the sums of those whole histories of which it has parts."""
+    loaded = sorted(((bucket, a) for bucket, _, a in _loaded(table)), key=lambda x: x[0])
+    factors = discounts(np.arange(DISCOUNTED + 3), sum(a["many"] for _, a in loaded))
+    _, place = np.unique(np.concatenate([a["whole"] for _, a in loaded]), return_inverse=True)
+    uses, lower = (np.concatenate([a[name] for _, a in loaded]) for name in ("uses", "lower"))
+    sums = np.stack([np.bincount(place, x) for x in (uses.sum(1), uses @ factors, lower)])
+    own = np.split(place, np.cumsum([len(a["whole"]) for _, a in loaded])[:-1])
+    return _rows([_row(bucket, 0, "sums", factors=factors, sums=sums[:, p]) for (bucket, _), p in zip(loaded, own)])
+
+
+def _score_pairs(table: pa.Table, added: pa.Table, words: WordTotals) -> pa.Table:
+    loaded, ((_, _, known),) = [(s, a) for s, _, a in _loaded(table)], _loaded(added)
+    whole, group, counts, word_counts, places = _distinct_pairs([a for _, a in loaded])
+    lower = words.own_probability(word_counts)
+    sums = history_sums(counts, group, len(whole), lower, known["factors"])
+    sums[:, whole > 0] = known["sums"]
+    logs = np.log10(pair_probabilities(counts, group, lower, sums, known["factors"]))
     return _rows([_row(0, s, "model", logs=np.bincount(a["text"], logs[own], len(a["train"])).astype(np.float32)) for (s, a), own in zip(loaded, places)])
 
 
@@ -262,7 +288,8 @@ def score_texts(docs: DataFrame, split: int = SPLIT) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(words)
     sliced, tallies = docs.mapInArrow(_send_slices, _ROW), counted.where("kind = 'tally'")
     pairs = sliced.groupBy("slice").cogroup(tallies.groupBy("slice")).applyInArrow(lambda a, b: _send_pairs(a, b, buckets, split), _ROW)
-    scored = pairs.groupBy("bucket").applyInArrow(lambda t: _score_pairs(t, known.value), _ROW)
+    sums = pairs.groupBy("bucket").applyInArrow(lambda t: _count_pairs(t, known.value), _ROW).groupBy("bucket").applyInArrow(_add_sums, _ROW)
+    scored = pairs.groupBy("bucket").cogroup(sums.groupBy("bucket")).applyInArrow(lambda a, b: _score_pairs(a, b, known.value), _ROW)
     total, types = words.total, words.types
     return counted.where("kind in ('texts', 'base')").unionByName(scored).groupBy("slice").applyInArrow(
         lambda t: _finish(t, total, types),

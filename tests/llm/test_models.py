@@ -7,6 +7,7 @@ from math import exp, log10
 
 import numpy as np
 from odd_documents import DATA, docs, empty
+from pyspark.sql import functions as F
 
 from shelfwork.llm import language_id, language_model, sequence_tagger, toxicity
 
@@ -89,26 +90,36 @@ def test_scores_back_off_to_exact_word_counts(spark):
         left = max(1 - sum(held.values()), 1 / (total + 1))
         return held[w] * (1 - left) / sum(held.values()) if w in after else left * own(w) / (1 - sum(map(own, after)))
 
-    for r in language_model.score_texts(table).collect():
-        assert abs(r.score - sum(log10(probability(*p)) for p in pairs((learned + fresh)[r.doc_id]))) < 1e-3
-    assert language_model.score_texts(table, split=3).where("score < 0").count() == table.count()
+    for split in (language_model.SPLIT, 3):  # dividing what follows common words changes no probability
+        found = language_model.score_texts(table, split=split).collect()
+        assert len(found) == table.count()
+        for r in found:
+            assert r.score < 0 and abs(r.score - sum(log10(probability(*p)) for p in pairs((learned + fresh)[r.doc_id]))) < 1e-3
+
+
+def test_scores_are_the_same_in_any_number_of_partitions(docs, monkeypatch):
+    table = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    once = {r.doc_id: r.score for r in language_model.score_texts(table).collect()}
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 1000)
+    found = {r.doc_id: r.score for r in language_model.score_texts(table, split=20).collect()}
+    assert found.keys() == once.keys() and all(abs(found[k] - once[k]) <= 1e-5 * abs(once[k]) for k in once)
 
 
 def test_probabilities_after_a_word_sum_to_one():
     rng = np.random.default_rng(2)
     words = np.unique(rng.integers(0, 1 << 63, 300).astype(np.uint64))
     counts = rng.integers(1, 40, len(words))
-    cell, inverse = np.unique(language_model._cell(words, language_model.CELLS), return_inverse=True)
-    table = language_model.WordTotals([{"cell": cell, "uses": np.bincount(inverse, counts), "total": counts.sum(), "types": len(words), "once": (counts == 1).sum()}])
-    unknown = table.unknown / table.scale
-    assert abs((counts / table.scale).sum() + unknown - 1) < 1e-9
+    table = language_model.WordTotals([{"total": counts.sum(), "types": len(words), "once": (counts == 1).sum()}])
+    own, unknown = table.own_probability(counts), table.unknown / table.scale
+    assert abs(own.sum() + unknown - 1) < 1e-9
     pairs = np.where(rng.random(len(words)) < 0.2, rng.integers(1, 9, len(words)), 0)
-    for many in (1, 3):  # undivided, and divided by classes
-        own_class = language_model._cell(words, language_model.CELLS) % many
-        group, each = own_class, np.arange(many)
-        found = language_model.pair_probabilities(pairs, group, counts, np.full(many, many), each, np.full(many, pairs.sum()), table)
-        backoff = [(found / counts)[(pairs == 0) & (group == k)][0] for k in each]
-        assert found.min() > 0 and abs(found.sum() + np.dot(backoff, table.classes(many)[1]) - 1) < 1e-9
+    factors = language_model.discounts(pairs[pairs > 0])
+    for many in (1, 3):  # undivided, and divided into parts that share their sums
+        group = language_model._cell(words, language_model.PARTS) % many
+        parts = language_model.history_sums(pairs, group, many, own, factors)
+        found = language_model.pair_probabilities(pairs, group, own, np.repeat(parts.sum(1, keepdims=True), many, 1), factors)
+        backoff = (found / own)[pairs == 0]
+        assert found.min() > 0 and np.ptp(backoff) < 1e-9 and abs(found.sum() + backoff[0] * unknown - 1) < 1e-9
 
 
 def test_toxicity_training_equals_a_plain_loop():
