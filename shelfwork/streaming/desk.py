@@ -2,8 +2,9 @@
 
 Each request log is read as a file stream with its declared schema; its files arrive in seq
 order. Who is first to ask for a copy, to return a loan or to use an e-mail is kept in Spark's
-keyed streaming state (``transformWithState``), which starts from the stored tables and is
-committed in the query's checkpoint together with the batch. Names of authors and genres
+keyed streaming state (``transformWithState``), which is committed in the query's checkpoint
+together with the batch. What the stored tables have taken already is looked up by joins, since
+state for each of their rows would take far longer to build. Names of authors and genres
 are looked up in the tables instead, because later books need their ids.
 
 ``foreachBatch`` then numbers new rows in seq order and writes what a micro-batch added to a
@@ -78,9 +79,6 @@ class FirstClaim(StatefulProcessor):
     def init(self, handle) -> None:
         self.taken = handle.getValueState("taken", "taken boolean")
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.taken.update((True,))
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         best, free = None, not self.taken.exists()
         for row in rows:
@@ -98,17 +96,13 @@ class FirstClaim(StatefulProcessor):
         pass
 
 
-def first_claims(requests: DataFrame, key: str, eligible: Column, taken: DataFrame) -> DataFrame:
-    """Streamed ``requests`` with ``eligible`` and ``first``: whether a request takes its ``key``.
-
-    ``taken`` (a column ``key``) lists the keys that are taken when the stream starts for the first time.
-    """
+def first_claims(requests: DataFrame, key: str, eligible: Column) -> DataFrame:
+    """Streamed ``requests`` with ``eligible`` and ``first``: whether a request takes its ``key``."""
     asked = requests.withColumn("eligible", F.coalesce(eligible, F.lit(False)) & F.col(key).isNotNull())
     idle = F.concat(F.lit("-"), F.pmod("seq", F.lit(IDLE_KEYS)).cast("string"))
     asked = asked.withColumn("claim", F.when(F.col("eligible"), F.col(key).cast("string")).otherwise(idle))
-    start = taken.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("claim"), F.lit(True).alias("taken")).distinct()
     return asked.groupBy("claim").transformWithState(
-        FirstClaim(asked.columns), StructType([*asked.schema.fields]).add("first", BooleanType()), "append", "none", start.groupBy("claim")
+        FirstClaim(asked.columns), StructType([*asked.schema.fields]).add("first", BooleanType()), "append", "none"
     )
 
 
@@ -215,13 +209,14 @@ OUTCOME_SCHEMAS = {
 
 
 class CheckoutStream(_DeskJob):
-    """Checkout requests as they arrive; state: the copies that are out."""
+    """Checkout requests as they arrive; state: the copies that the stream has lent."""
 
     numbered = ("borrowings",)
 
     def contest(self, requests):
         known = flag_in(flag_in(requests, self.lib.books, "book_id", "_book"), self.lib.readers, "reader_id", "_reader")
-        return first_claims(known, "book_id", F.col("_book") & F.col("_reader"), W.open_loans_of(self.lib.borrowings))
+        known = flag_in(known, W.open_loans_of(self.lib.borrowings), "book_id", "_out")
+        return first_claims(known, "book_id", F.col("_book") & F.col("_reader") & ~F.col("_out"))
 
     def process(self, rows, batch_id, totals):
         res = W.lend(rows, rows.where("first"), totals["borrowings"])
@@ -233,7 +228,7 @@ class ReturnStream(_DeskJob):
 
     def contest(self, requests):
         known = flag_in(requests, W.open_loans_of(self.lib.borrowings), "borrowing_id", "_open")
-        return first_claims(known, "borrowing_id", F.col("_open"), self.lib.borrowings.limit(0))
+        return first_claims(known, "borrowing_id", F.col("_open"))
 
     def process(self, rows, batch_id, totals):
         closures = rows.where("first").select("borrowing_id", "seq", utc_date(F.col("requested_at")).alias("return_date"))
@@ -245,12 +240,13 @@ class ReturnStream(_DeskJob):
 
 
 class SignupStream(_DeskJob):
-    """Sign-ups as they arrive; state: the e-mails in use."""
+    """Sign-ups as they arrive; state: the e-mails that the stream has registered."""
 
     numbered = ("readers",)
 
     def contest(self, requests):
-        return first_claims(W.stored_reader_fields(requests), "email", F.col("_valid"), self.lib.readers)
+        known = flag_in(W.stored_reader_fields(requests), self.lib.readers, "email", "_taken")
+        return first_claims(known, "email", F.col("_valid") & ~F.col("_taken"))
 
     def process(self, rows, batch_id, totals):
         res = W.register(rows, rows.where(F.col("first") | F.col("_valid") & F.col("email").isNull()), totals["readers"])
