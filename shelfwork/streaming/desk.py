@@ -189,8 +189,8 @@ class _DeskJob:
         self.store.write(f"{folder}/totals", self.spark.createDataFrame([(k, v) for k, v in totals.items() if v is not None], TOTALS_SCHEMA))
         self.store.write(f"{folder}/outcomes", outcomes)
 
-    def run(self, source: str, schema: StructType) -> None:
-        run_until_drained(self.contest(request_stream(self.spark, source, schema)), self.checkpoint, self.handle)
+    def run(self, source: str, schema: StructType, files_per_batch: int) -> None:
+        run_until_drained(self.contest(request_stream(self.spark, source, schema, files_per_batch)), self.checkpoint, self.handle)
 
 
 def _folder(batch_id: int) -> str:
@@ -307,28 +307,32 @@ class TrafficWindows(_DeskJob):
         )
 
 
-def checkout_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
-    """Run the checkout stream over ``source`` until drained; return all outcomes."""
+def checkout_stream(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the checkout stream over ``source`` until drained; return all outcomes.
+
+    Where each delivery comes as several files, written in parallel and so in no order, ``files_per_batch``
+    must be their number.
+    """
     job = CheckoutStream(spark, tables, out)
-    job.run(source, SPECS["checkout_requests"].schema)
+    job.run(source, SPECS["checkout_requests"].schema, files_per_batch)
     return job.added("outcomes", OUTCOME_SCHEMAS["checkout"])
 
 
-def return_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
+def return_stream(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     job = ReturnStream(spark, tables, out)
-    job.run(source, SPECS["return_requests"].schema)
+    job.run(source, SPECS["return_requests"].schema, files_per_batch)
     return job.added("outcomes", OUTCOME_SCHEMAS["return"])
 
 
-def signup_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
+def signup_stream(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     job = SignupStream(spark, tables, out)
-    job.run(source, SPECS["reader_requests"].schema)
+    job.run(source, SPECS["reader_requests"].schema, files_per_batch)
     return job.added("outcomes", OUTCOME_SCHEMAS["reader"])
 
 
-def book_intake_stream(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
+def book_intake_stream(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     job = BookIntakeStream(spark, tables, out)
-    job.run(source, SPECS["book_requests"].schema)
+    job.run(source, SPECS["book_requests"].schema, files_per_batch)
     return job.added("outcomes", OUTCOME_SCHEMAS["book"])
 
 
@@ -341,13 +345,13 @@ LOAN_DESK_SCHEMA = columns(
 TRAFFIC_SCHEMA = columns("kind STRING, seq BIGINT, requested_at TIMESTAMP")
 
 
-def open_loans_live(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
+def open_loans_live(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     job = OpenLoansLive(spark, tables, out)
-    job.run(source, LOAN_DESK_SCHEMA)
+    job.run(source, LOAN_DESK_SCHEMA, files_per_batch)
     return job.listing()
 
 
-def desk_traffic_windows(spark: SparkSession, tables: str, source: str, out: str) -> DataFrame:
+def desk_traffic_windows(spark: SparkSession, tables: str, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     job = TrafficWindows(spark, tables, out)
-    job.run(source, TRAFFIC_SCHEMA)
+    job.run(source, TRAFFIC_SCHEMA, files_per_batch)
     return job.windows()
