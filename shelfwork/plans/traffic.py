@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.relational import materialize, one_copy
 from shelfwork.schema import REQUEST_LOGS
+from shelfwork.session import shuffle_partitions
 
 _MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_MICROS = 24 * _MICROS_PER_HOUR
@@ -54,8 +55,7 @@ def late_flags(log: DataFrame, prior_max: Column | None = None, partitions: int
     ``prior_max`` is the largest ``requested_at`` seen before this log (for a
     stream: before this micro-batch); null when nothing came before.
     """
-    spark = log.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(log.sparkSession)
     staged = materialize(log.repartitionByRange(n, "seq").withColumn("_part", F.spark_partition_id()))
     tops = staged.groupBy("_part").agg(F.max("requested_at").alias("_top"))
     before = tops.select(
