@@ -150,15 +150,18 @@ def return_status(closes: Column) -> Column:
     return F.when(closes, F.lit("ok")).otherwise(F.lit("no_op"))
 
 
-def return_books(lib: Library, requests: DataFrame) -> ReturnResult:
+def return_books(lib: Library, requests: DataFrame, closed: DataFrame | None = None) -> ReturnResult:
     """Close the open loans named by return requests.
 
     A request is ok when it names a loan whose ``returned`` is false and no
     earlier request closed it; it sets ``returned`` and the UTC day of the
-    request as ``return_date``. Every other request is ``no_op``.
+    request as ``return_date``. Every other request is ``no_op``. ``closed`` may name
+    loans closed since ``lib`` was stored (a column ``borrowing_id``).
     """
     reqs = one_copy(requests, RETURN_REQUESTS).select("seq", "requested_at", "borrowing_id")
     open_ids = open_loans_of(lib.borrowings).select("borrowing_id")
+    if closed is not None:
+        open_ids = open_ids.join(closed.select("borrowing_id"), "borrowing_id", "left_anti")
     eligible = reqs.join(open_ids, "borrowing_id", "left_semi")
     closures = materialize(
         eligible.groupBy("borrowing_id")

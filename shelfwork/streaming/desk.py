@@ -1,32 +1,29 @@
 """The desk's jobs as Structured Streaming queries with exactly-once effects.
 
 Each request log is read as a file stream with its declared schema; its files arrive in seq
-order. Who is first to ask for a copy, to return a loan or to use an e-mail is kept in Spark's
-keyed streaming state (``transformWithState``), which is committed in the query's checkpoint
-together with the batch. What the stored tables have taken already is looked up by joins, since
-state for each of their rows would take far longer to build. Names of authors and genres
-are looked up in the tables instead, because later books need their ids.
-
-``foreachBatch`` then numbers new rows in seq order and writes what a micro-batch added to a
-folder of its own, once. When a query restarts, Spark replays any batch whose end it had not
-recorded, with the same id, rows and state; outputs which that batch already committed are
-reused and nothing is applied twice. The last number given out is handed from batch to batch.
-
-Copies and readers are looked up in the stored tables once per micro-batch, so let a
-micro-batch hold many requests where these tables are large.
+order. ``foreachBatch`` handles a micro-batch with the plans of the batch jobs
+(:mod:`shelfwork.plans.workflows`), on the stored tables together with what earlier micro-batches
+added to them. Who was first to ask for a copy, to return a loan or to use an e-mail is so told by
+joins and aggregations, whose cost for each request is far below that of keyed state.
+
+What a micro-batch added is written to a folder of its own, once. When a query restarts, Spark
+replays any batch whose end it had not recorded, with the same id and rows; outputs which that
+batch already committed are reused and nothing is applied twice. The last number given out is
+handed from batch to batch.
+
+Tables are looked up once per micro-batch, so let a micro-batch hold many requests where they
+are large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from shelfwork.functions.text import utc_date
-from shelfwork.operators.relational import flag_in, max_key
+from shelfwork.operators.relational import materialize, max_key
 from shelfwork.plans import reports as R
 from shelfwork.plans import traffic as T
 from shelfwork.plans import workflows as W
@@ -35,12 +32,6 @@ from shelfwork.schema import AUTHORS, BORROWINGS, GENRES, SPECS, columns
 from shelfwork.sources.store import OutputStore
 from shelfwork.sources.tables import read_library
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-#: Requests that can't claim anything are dealt to so many keys.
-IDLE_KEYS = 64
-
 
 def request_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of requests from Parquet files arriving under ``source`` in seq order."""
@@ -48,62 +39,14 @@ def request_stream(spark: SparkSession, source: str, schema: StructType, files_p
 
 
 def run_until_drained(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, then stop (resumable from ``checkpoint``).
-
-    Keyed state needs the RocksDB store, which is chosen for this query only.
-    """
-    conf = stream.sparkSession.conf
-    before = conf.get(_STATE_STORE)
-    conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = (
-            stream.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        conf.set(_STATE_STORE, before)
-
-
-class FirstClaim(StatefulProcessor):
-    """Marks the request that takes its key: the eligible one with the lowest seq, if the key is free.
-
-    Only one request is held at a time, however many ask for the same key.
-    """
-
-    def __init__(self, names: list[str]) -> None:
-        self.made = Row(*names, "first")
-
-    def init(self, handle) -> None:
-        self.taken = handle.getValueState("taken", "taken boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        best, free = None, not self.taken.exists()
-        for row in rows:
-            if free and row.eligible and (best is None or row.seq <= best.seq):
-                if best is not None and best.seq != row.seq:
-                    yield self.made(*best, False)
-                best = row
-            elif best is None or row.seq != best.seq:
-                yield self.made(*row, False)
-        if best is not None:
-            self.taken.update((True,))
-            yield self.made(*best, True)
-
-    def close(self) -> None:
-        pass
-
-
-def first_claims(requests: DataFrame, key: str, eligible: Column) -> DataFrame:
-    """Streamed ``requests`` with ``eligible`` and ``first``: whether a request takes its ``key``."""
-    asked = requests.withColumn("eligible", F.coalesce(eligible, F.lit(False)) & F.col(key).isNotNull())
-    idle = F.concat(F.lit("-"), F.pmod("seq", F.lit(IDLE_KEYS)).cast("string"))
-    asked = asked.withColumn("claim", F.when(F.col("eligible"), F.col(key).cast("string")).otherwise(idle))
-    return asked.groupBy("claim").transformWithState(
-        FirstClaim(asked.columns), StructType([*asked.schema.fields]).add("first", BooleanType()), "append", "none"
+    """Process everything available now, then stop (resumable from ``checkpoint``)."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
 
 
 class _DeskJob:
@@ -124,12 +67,8 @@ class _DeskJob:
         self.checkpoint = f"{out}/checkpoint"
         self._found: dict[str, str] = {}
 
-    def contest(self, requests: DataFrame) -> DataFrame:
-        """What keyed state adds to the streamed requests."""
-        return requests
-
     def process(self, rows: DataFrame, batch_id: int, totals: dict[str, int]) -> dict[str, DataFrame]:
-        """Outputs of a micro-batch, ``new_<table>`` of numbered tables included."""
+        """Outputs of a micro-batch, ``new_<table>`` of numbered tables included. ``rows`` may hold copies."""
         raise NotImplementedError
 
     def _path(self, name: str) -> str:
@@ -145,11 +84,11 @@ class _DeskJob:
     def added(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Output ``name`` of all batches that are done, or of those below ``before``."""
         paths = [self._path(f"{_folder(b)}/{name}") for b in range(self._batches() if before is None else before)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table with all rows that the stream added."""
-        return self.lib.table(name).unionByName(self.added(f"new_{name}", SPECS[name].schema))
+    def table(self, name: str, before: int | None = None) -> DataFrame:
+        """A stored table with all rows that the stream added, or those of batches below ``before``."""
+        return self.lib.table(name).unionByName(self.added(f"new_{name}", SPECS[name].schema, before))
 
     def _totals(self, batch_id: int) -> dict[str, int]:
         if batch_id == 0:
@@ -172,13 +111,10 @@ class _DeskJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         folder = _folder(batch_id)
-        if self.store.has(f"{folder}/requests"):  # a replay; the keyed state still has to take in the whole batch
-            batch.write.format("noop").mode("overwrite").save()
         if self.store.has(f"{folder}/outcomes"):
             return
         totals = self._totals(batch_id)
-        # Stored first, so that the state behind the batch is asked once.
-        rows = self._new(self.store.write(f"{folder}/requests", batch.dropDuplicates(["seq"])), batch_id, totals.get("seq"))
+        rows = self._new(self.store.write(f"{folder}/requests", batch), batch_id, totals.get("seq"))
         outputs = self.process(rows, batch_id, totals)
         outcomes = outputs.pop("outcomes")
         for name, df in outputs.items():
@@ -190,7 +126,7 @@ class _DeskJob:
         self.store.write(f"{folder}/outcomes", outcomes)
 
     def run(self, source: str, schema: StructType, files_per_batch: int) -> None:
-        run_until_drained(self.contest(request_stream(self.spark, source, schema, files_per_batch)), self.checkpoint, self.handle)
+        run_until_drained(request_stream(self.spark, source, schema, files_per_batch), self.checkpoint, self.handle)
 
 
 def _folder(batch_id: int) -> str:
@@ -209,30 +145,23 @@ OUTCOME_SCHEMAS = {
 
 
 class CheckoutStream(_DeskJob):
-    """Checkout requests as they arrive; state: the copies that the stream has lent."""
+    """Checkout requests as they arrive; a copy that the stream has lent stays out."""
 
     numbered = ("borrowings",)
 
-    def contest(self, requests):
-        known = flag_in(flag_in(requests, self.lib.books, "book_id", "_book"), self.lib.readers, "reader_id", "_reader")
-        known = flag_in(known, W.open_loans_of(self.lib.borrowings), "book_id", "_out")
-        return first_claims(known, "book_id", F.col("_book") & F.col("_reader") & ~F.col("_out"))
-
     def process(self, rows, batch_id, totals):
-        res = W.lend(rows, rows.where("first"), totals["borrowings"])
+        lib = self.lib.with_tables(borrowings=self.table("borrowings", batch_id))
+        res = W.checkout_books(lib, rows, start_after=totals["borrowings"])
         return {"new_borrowings": res.new_loans, "outcomes": res.outcomes}
 
 
 class ReturnStream(_DeskJob):
-    """Return requests as they arrive; state: the loans that the stream has closed."""
-
-    def contest(self, requests):
-        known = flag_in(requests, W.open_loans_of(self.lib.borrowings), "borrowing_id", "_open")
-        return first_claims(known, "borrowing_id", F.col("_open"))
+    """Return requests as they arrive; a loan that the stream has closed is closed for good."""
 
     def process(self, rows, batch_id, totals):
-        closures = rows.where("first").select("borrowing_id", "seq", utc_date(F.col("requested_at")).alias("return_date"))
-        return {"closures": closures, "outcomes": rows.select("seq", W.return_status(F.col("first")).alias("status"))}
+        closed = self.added("closures", CLOSURE_SCHEMA, batch_id)
+        res = W.return_books(self.lib, rows, closed=closed)
+        return {"closures": res.closures, "outcomes": res.outcomes}
 
     def loans(self) -> DataFrame:
         """The loan table with every closure of the stream."""
@@ -240,16 +169,12 @@ class ReturnStream(_DeskJob):
 
 
 class SignupStream(_DeskJob):
-    """Sign-ups as they arrive; state: the e-mails that the stream has registered."""
+    """Sign-ups as they arrive; an e-mail that the stream has registered is taken."""
 
     numbered = ("readers",)
 
-    def contest(self, requests):
-        known = flag_in(W.stored_reader_fields(requests), self.lib.readers, "email", "_taken")
-        return first_claims(known, "email", F.col("_valid") & ~F.col("_taken"))
-
     def process(self, rows, batch_id, totals):
-        res = W.register(rows, rows.where(F.col("first") | F.col("_valid") & F.col("email").isNull()), totals["readers"])
+        res = W.add_readers(self.lib.with_tables(readers=self.table("readers", batch_id)), rows, start_after=totals["readers"])
         return {"new_readers": res.new_readers, "outcomes": res.outcomes}
 
 
@@ -259,7 +184,7 @@ class BookIntakeStream(_DeskJob):
     numbered = ("authors", "genres", "books")
 
     def process(self, rows, batch_id, totals):
-        made = {s.name: self.lib.table(s.name).unionByName(self.added(f"new_{s.name}", s.schema, batch_id)) for s in (AUTHORS, GENRES)}
+        made = {s.name: self.table(s.name, batch_id) for s in (AUTHORS, GENRES)}
         res = W.add_books(self.lib.with_tables(**made), rows, start_after=totals)
         return {"new_authors": res.new_authors, "new_genres": res.new_genres, "new_books": res.new_books, "outcomes": res.outcomes}
 
@@ -279,7 +204,7 @@ class OpenLoansLive(_DeskJob):
         return self.spark.read.schema(BORROWINGS.schema).parquet(self._path(f"{_folder(batches - 1)}/open_loans"))
 
     def process(self, rows, batch_id, totals):
-        known = self._open(batch_id)
+        known = self._open(batch_id) if batch_id else materialize(self._open(0))
         co = rows.where(F.col("kind") == "checkout").select("seq", "requested_at", "book_id", "reader_id")
         rt = rows.where(F.col("kind") == "return").select("seq", "requested_at", "borrowing_id")
         res = interleaved_desk_log(self.lib.with_tables(borrowings=known), co, rt, start_after=totals["borrowings"])
@@ -293,7 +218,7 @@ class TrafficWindows(_DeskJob):
     """Hourly desk traffic from the merged stream, late requests apart."""
 
     def process(self, rows, batch_id, totals):
-        rows = rows.select("kind", "seq", "requested_at")
+        rows = rows.select("kind", "seq", "requested_at").dropDuplicates(["seq"])
         top = totals.get("latest")
         flagged = T.late_flags(rows, prior_max=None if top is None else F.timestamp_micros(F.lit(top)))
         latest = rows.agg(F.max(F.unix_micros("requested_at"))).first()[0]

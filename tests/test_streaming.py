@@ -1,5 +1,7 @@
 """Streaming desk jobs equal their batch jobs, across stops, restarts and redeliveries."""
 
+from pathlib import Path
+
 import pytest
 from conftest import scale_dir
 from pyspark.sql import functions as F
@@ -113,6 +115,13 @@ def test_many_batches_and_a_stop_within_a_commit(spark, scratch, monkeypatch):
     assert sorted(map(str, added.collect())) == sorted(map(str, expected.new_loans.collect()))
 
 
+@pytest.mark.parametrize("log,stream", [("checkout_requests", S.checkout_stream), ("return_requests", S.return_stream)])
+def test_requests_keep_no_state_of_their_own(spark, scratch, log, stream):
+    _arrive(read_table(spark, FOLDER, log), f"{scratch}/in", 0, 1)
+    assert stream(spark, FOLDER, f"{scratch}/in/part-*", f"{scratch}/job").count() > 0
+    assert not any(Path(scratch, "job/checkpoint").glob("state/*"))
+
+
 def test_requests_out_of_order_are_refused(spark, scratch):
     reqs = read_table(spark, FOLDER, "return_requests")
     middle = reqs.agg(F.percentile_approx("seq", 0.5)).first()[0]
