@@ -114,7 +114,7 @@ def interleaved_desk_log(
     # Returns of loans that existed before the log: the first one closes an open loan.
     rt = materialize(one_copy(return_requests, RETURN_REQUESTS).select("seq", "requested_at", "borrowing_id"))
     open_now = open_loans_of(loans).select("borrowing_id", "book_id")
-    old_closes = (
+    old_closes = materialize(
         rt.join(open_now.select("borrowing_id"), "borrowing_id", "left_semi")
         .groupBy("borrowing_id")
         .agg(F.min(F.struct("seq", "requested_at")).alias("_c"))
