@@ -6,6 +6,8 @@ from shelfwork.operators.integrity import row_violations
 from shelfwork.operators.relational import one_copy
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
+from shelfwork.plans.circulation import surplus_copies
+from shelfwork.plans.housekeeping import stale_loans
 from shelfwork.plans.spelling import misspelled_authors
 from shelfwork.schema import BORROWINGS, LIBRARY_TABLES
 from shelfwork.sources.tables import read_library, read_table
@@ -47,6 +49,12 @@ def test_copies_are_dropped_without_a_hash_table_of_all_loans(spark):
     assert "HashAggregate" not in _plan(one_copy(lib.borrowings, BORROWINGS))
 
 
+def test_loans_of_a_copy_are_compared_without_sorting_all_loans_by_id(spark):
+    lib = read_library(spark, scale_dir("sf0.001"))
+    for df in (stale_loans(lib.borrowings), surplus_copies(lib)):
+        assert "hashpartitioning(borrowing_id" not in _plan(df)
+
+
 def test_remainders_of_names_are_not_broadcast(spark):
     folder = scale_dir("sf0.001")
     plan = _plan(misspelled_authors(read_library(spark, folder), read_table(spark, folder, "book_requests")))
