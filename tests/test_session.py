@@ -29,6 +29,12 @@ def test_larger_tables_get_more_partitions(settings, monkeypatch):
     assert sorted(map(tuple, approx_top_books(lib).collect())) == counts
 
 
+def test_small_partitions_are_joined_up_to_a_few_megabytes(settings, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 10_000)
+    read_table(settings, scale_dir("sf0.01"), "borrowings")
+    assert settings.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4m"
+
+
 def test_sizes_set_by_the_user_stay(settings, monkeypatch):
     settings.conf.set("spark.sql.files.maxPartitionBytes", "5m")
     monkeypatch.setattr(session, "PARTITION_BYTES", 10_000)
