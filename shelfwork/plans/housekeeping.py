@@ -19,6 +19,7 @@ def stale_loans(borrowings: DataFrame) -> DataFrame:
     """
     loans = borrowings.where(F.col("book_id").isNotNull() & F.col("borrow_date").isNotNull())
     loans = loans.select("borrowing_id", "book_id", "borrow_date", "returned", F.trunc("borrow_date", "month").alias("month"))
+    loans = loans.repartition("book_id", "month")  # once, for the first loans of months and the next loans within them
     by_month = Window.partitionBy("book_id").orderBy("month")
     months = loans.groupBy("book_id", "month").agg(F.min("borrow_date").alias("_first"))
     months = months.select("book_id", "month", F.lead("_first").over(by_month).alias("_later"))

@@ -49,6 +49,15 @@ def test_copies_are_dropped_without_a_hash_table_of_all_loans(spark):
     assert "HashAggregate" not in _plan(one_copy(lib.borrowings, BORROWINGS))
 
 
+def test_rows_are_dealt_out_before_they_are_compared(spark):
+    """A scan's task reads whole row groups, which may hold millions of loans, so it must not sort or group them."""
+    loans = read_library(spark, scale_dir("sf0.001")).borrowings
+    for df in (one_copy(loans, BORROWINGS), stale_loans(loans)):
+        for above in _plan(df).split("FileScan")[:-1]:
+            scanning = above.rsplit("Exchange", 1)[1]
+            assert not any(step in scanning for step in ("Sort", "Aggregate", "Window"))
+
+
 def test_loans_of_a_copy_are_compared_without_sorting_all_loans_by_id(spark):
     lib = read_library(spark, scale_dir("sf0.001"))
     for df in (stale_loans(lib.borrowings), surplus_copies(lib)):
