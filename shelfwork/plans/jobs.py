@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.text import utc_date
 from shelfwork.operators import deletes as D
 from shelfwork.operators import integrity as I
+from shelfwork.operators.relational import distinct_rows
 from shelfwork.plans import loading as L
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
@@ -324,7 +325,7 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
     for name, spec in SPECS.items():
         df = read_table(spark, tables, name)
         counts = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct = distinct_rows(df).agg(F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(
             counts.unionByName(distinct, allowMissingColumns=True)
             .agg(F.max("rows").alias("rows"), F.max("distinct_rows").alias("distinct_rows"))

@@ -3,7 +3,7 @@
 from conftest import scale_dir
 
 from shelfwork.operators.integrity import row_violations
-from shelfwork.operators.relational import one_copy
+from shelfwork.operators.relational import distinct_rows, one_copy
 from shelfwork.plans import reports as R
 from shelfwork.plans import workflows as W
 from shelfwork.plans.circulation import surplus_copies
@@ -52,7 +52,7 @@ def test_copies_are_dropped_without_a_hash_table_of_all_loans(spark):
 def test_rows_are_dealt_out_before_they_are_compared(spark):
     """A scan's task reads whole row groups, which may hold millions of loans, so it must not sort or group them."""
     loans = read_library(spark, scale_dir("sf0.001")).borrowings
-    for df in (one_copy(loans, BORROWINGS), stale_loans(loans)):
+    for df in (one_copy(loans, BORROWINGS), distinct_rows(loans), stale_loans(loans)):
         for above in _plan(df).split("FileScan")[:-1]:
             scanning = above.rsplit("Exchange", 1)[1]
             assert not any(step in scanning for step in ("Sort", "Aggregate", "Window"))
